@@ -20,22 +20,24 @@ from cardsentry.operators.ranking import running_totals
 SWEEP_STEPS = tuple(range(2, 19))  # thresholds k / 20: 0.10, 0.15, ..., 0.90
 
 
-def _pos_neg(label: str = "is_fraud"):
-    return (F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
-            F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("bigint").alias("neg"))
+def _pos_neg(label: str = "is_fraud", count_col: str | None = None):
+    one = F.col(count_col) if count_col else F.lit(1)
+    return (F.sum(F.when(F.col(label) == 1, one).otherwise(0)).cast("bigint").alias("pos"),
+            F.sum(F.when(F.col(label) == 1, 0).otherwise(one)).cast("bigint").alias("neg"))
 
 
 def score_table(scored: DataFrame, by: Sequence[str] = (), score: str = "risk_score",
-                label: str = "is_fraud") -> DataFrame:
-    """Fraud and normal counts per distinct score (and group)."""
-    return scored.where(F.col(score).isNotNull()).groupBy(*by, score).agg(*_pos_neg(label))
+                label: str = "is_fraud", count_col: str | None = None) -> DataFrame:
+    """Fraud and normal counts per distinct score (and group); ``count_col`` gives the
+    number of rows each input row stands for."""
+    return scored.where(F.col(score).isNotNull()).groupBy(*by, score).agg(*_pos_neg(label, count_col))
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = "risk_score",
-            label: str = "is_fraud", n_buckets: int = 256) -> DataFrame:
+            label: str = "is_fraud", n_buckets: int = 256, count_col: str | None = None) -> DataFrame:
     """Exact ROC AUC per group: ``by..., n_pos, n_neg, auc`` (null when a class is empty)."""
     by = list(by)
-    table = score_table(scored, by, score, label)
+    table = score_table(scored, by, score, label, count_col)
     cum = running_totals(table, [score], ["neg"], by, n_buckets=n_buckets)
     # Normals strictly below this score, plus half of those tied with it.
     below = F.col("cum_neg") - F.col("neg")
@@ -86,14 +88,17 @@ def roc_curve(scored: DataFrame, score: str = "risk_score", label: str = "is_fra
 
 
 def confusion_counts(scored: DataFrame, threshold: float = 0.5, by: Sequence[str] = (),
-                     score: str = "risk_score", label: str = "is_fraud") -> DataFrame:
+                     score: str = "risk_score", label: str = "is_fraud",
+                     count_col: str | None = None) -> DataFrame:
     """TN, FP, FN, TP per group as columns ``tn, fp, fn, tp``."""
     pred = score_above(score, threshold)
     actual = F.col(label) == 1
-    agg = [F.count_if(~actual & ~pred).cast("bigint").alias("tn"),
-           F.count_if(~actual & pred).cast("bigint").alias("fp"),
-           F.count_if(actual & ~pred).cast("bigint").alias("fn"),
-           F.count_if(actual & pred).cast("bigint").alias("tp")]
+    one = F.col(count_col) if count_col else F.lit(1)
+
+    def cell(cond):
+        return F.coalesce(F.sum(F.when(cond, one).otherwise(0)), F.lit(0)).cast("bigint")
+    agg = [cell(~actual & ~pred).alias("tn"), cell(~actual & pred).alias("fp"),
+           cell(actual & ~pred).alias("fn"), cell(actual & pred).alias("tp")]
     rows = scored.where(F.col(score).isNotNull())
     return rows.groupBy(*by).agg(*agg) if by else rows.agg(*agg)
 
