@@ -325,11 +325,11 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = EXPLORATION_VARIABLE
     cells = []
     for a, b, key in pairs:
         denom = F.col(f"sa{key}") * F.col(f"sb{key}")
-        r = F.when(denom > 0, F.col(f"c{key}") / denom)
         if a == b:
             r = F.when(denom > 0, F.lit(1.0))
         else:
-            r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+            # Clamp rounding overshoot; a null (undefined) r stays null.
+            r = F.when(denom > 0, F.least(F.greatest(F.col(f"c{key}") / denom, F.lit(-1.0)), F.lit(1.0)))
         cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
         if a != b:
             cells.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
