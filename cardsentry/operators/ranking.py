@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Most rows an offsets table may have and still be broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 200_000
 
 
 def seeded_hash(seed: int, *cols) -> Column:
@@ -54,17 +54,48 @@ def quantile_buckets(df: DataFrame, col: str, n_buckets: int, accuracy: int = 10
     return _bucket_of(F.col(col).cast("double"), bounds)
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    # The offsets table has one row per (group, bucket); broadcast it only when its row
-    # count, checked here, is within the bound.  Otherwise the join shuffles normally.
-    return F.broadcast(df) if df.count() <= max_rows else df
+def score_buckets(score: str, n_buckets: int = 4096) -> Column:
+    """Equal-width buckets of a score in [0, 1] (values outside fall in the end buckets)."""
+    x = F.col(score).cast("double")
+    return F.least(F.greatest(F.floor(x * n_buckets), F.lit(0)), F.lit(n_buckets - 1)).cast("int")
+
+
+def _offsets(per_bucket: DataFrame, parts: Sequence[str], value_cols: Sequence[str]) -> DataFrame | None:
+    """Per-bucket starting offsets and group totals as a small DataFrame, or None when
+    the bucket table is too large to hold on the driver.
+
+    The bucket table has one row per (group, bucket); it is collected only after its
+    size is checked, prefix sums are taken on the driver, and the result is broadcast
+    with that proven size.
+    """
+    limited = per_bucket.limit(MAX_BROADCAST_ROWS + 1).collect()
+    if len(limited) > MAX_BROADCAST_ROWS:
+        return None
+    rows = sorted(limited, key=lambda r: (tuple((r[p] is None, r[p]) for p in parts), r["_bucket"]))
+    out, running, totals = [], {}, {}
+    for r in rows:
+        g = tuple(r[p] for p in parts)
+        totals.setdefault(g, [0] * len(value_cols))
+        for i, v in enumerate(value_cols):
+            totals[g][i] += r[f"_bt_{v}"] or 0
+    for r in rows:
+        g = tuple(r[p] for p in parts)
+        run = running.setdefault(g, [0] * len(value_cols))
+        out.append((*g, r["_bucket"], *run, *totals[g]))
+        for i, v in enumerate(value_cols):
+            run[i] += r[f"_bt_{v}"] or 0
+    fields = [per_bucket.schema[p] for p in parts] + [per_bucket.schema["_bucket"]]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    schema += "".join(f", `_off_{v}` bigint" for v in value_cols)
+    schema += "".join(f", `total_{v}` bigint" for v in value_cols)
+    return per_bucket.sparkSession.createDataFrame(out, schema)
 
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str],
                    partition_cols: Sequence[str] = (), bucket: Column | None = None,
                    n_buckets: int = 256) -> DataFrame:
     """Add ``cum_<v>`` (sum of v over rows up to and including this one, in order) and
-    ``total_<v>`` (sum over the partition group) for each value column.
+    ``total_<v>`` (sum over the partition group) for each integer value column.
 
     ``order_cols`` must order the rows of a group totally.  ``bucket`` must rise with the
     order; by default it comes from quantiles of the first order column.
@@ -73,15 +104,18 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequenc
     if bucket is None:
         bucket = quantile_buckets(df, order_cols[0], n_buckets)
     b = df.withColumn("_bucket", bucket)
-    per_bucket = b.groupBy(*parts, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in value_cols])
-    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*parts)
-    offsets = per_bucket.select(
-        *parts, "_bucket",
-        *[F.coalesce(F.sum(f"_bt_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
-        *[F.sum(f"_bt_{v}").over(whole).alias(f"total_{v}") for v in value_cols],
-    )
-    joined = b.join(_maybe_broadcast(offsets, MAX_BROADCAST_ROWS), [*parts, "_bucket"])
+    per_bucket = b.groupBy(*parts, "_bucket").agg(*[F.sum(v).cast("bigint").alias(f"_bt_{v}") for v in value_cols])
+    offsets = _offsets(per_bucket, parts, value_cols)
+    if offsets is not None:
+        joined = b.join(F.broadcast(offsets), [*parts, "_bucket"])
+    else:
+        before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        whole = Window.partitionBy(*parts)
+        big = per_bucket.select(
+            *parts, "_bucket",
+            *[F.coalesce(F.sum(f"_bt_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
+            *[F.sum(f"_bt_{v}").over(whole).alias(f"total_{v}") for v in value_cols])
+        joined = b.join(big, [*parts, "_bucket"])
     within = (Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = joined

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.functions.scores import score_bin
+from cardsentry.functions.scores import score_above, score_bin
 from cardsentry.operators import cleaning as C
 from cardsentry.operators import evaluation as E
 from cardsentry.operators import scoring as S
@@ -116,9 +116,23 @@ def sample_rows_for_plot(spark: SparkSession, data_dir: str, n: int = 2000, seed
     return S.sample_rows(scored_rows(spark, data_dir), n, seed).select("txn_id", "risk_score", "amount", "is_fraud")
 
 
+def _small_result(df: DataFrame) -> DataFrame:
+    """Compute a result of a few rows now and hand it back as a local DataFrame."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def _auc(spark: SparkSession, data_dir: str, by=()) -> DataFrame:
+    # The per-score table is computed once and reused by both passes of the exact AUC.
+    table = E.score_table(evaluation_rows(spark, data_dir), by).persist()
+    try:
+        return _small_result(E.auc_from_table(table, by))
+    finally:
+        table.unpersist()
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of the current scores in the study period."""
-    return E.roc_auc(evaluation_rows(spark, data_dir))
+    return _auc(spark, data_dir)
 
 
 _AUC_CTE = """
@@ -137,7 +151,7 @@ ROC_AUC_SQL = with_clean(_AUC_CTE.format(by="", part="1", group=""), scored=True
 
 def roc_auc_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC per study year."""
-    return E.roc_auc(evaluation_rows(spark, data_dir), by=["year"])
+    return _auc(spark, data_dir, ["year"])
 
 
 ROC_AUC_BY_YEAR_SQL = with_clean(_AUC_CTE.format(by="year,", part="year", group="GROUP BY year"), scored=True)
@@ -247,13 +261,24 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     covered = latest.groupBy("txn_id").agg(F.count_distinct("model_name").alias("_m")).where(F.col("_m") == n_models)
     common = clean.join(covered.select("txn_id"), "txn_id")
     rows = common.join(latest, "txn_id")
-    auc = E.roc_auc(rows, by=["model_name"]).select("model_name", F.col("auc"))
-    counts = E.confusion_counts(rows, 0.5, by=["model_name"])
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    return (counts.join(auc, "model_name")
-            .select("model_name", (F.col("tn") + fp + fn + tp).cast("bigint").alias("n"), "auc",
-                    F.coalesce(F.try_divide(tp.cast("double"), (tp + fn).cast("double")), F.lit(0.0)).alias("fraud_recall"),
-                    F.coalesce(F.try_divide(tp.cast("double"), (tp + fp).cast("double")), F.lit(0.0)).alias("fraud_precision")))
+    # One row per (model, distinct score) serves both the AUC and the 0.5 cut.
+    table = E.score_table(rows, ["model_name"]).persist()
+    try:
+        auc = E.auc_from_table(table, ["model_name"]).select("model_name", "auc")
+        above = score_above("risk_score", 0.5)
+        counts = table.groupBy("model_name").agg(
+            F.sum(F.when(above, F.col("pos")).otherwise(0)).alias("tp"),
+            F.sum(F.when(above, F.col("neg")).otherwise(0)).alias("fp"),
+            F.sum(F.when(above, 0).otherwise(F.col("pos"))).alias("fn"),
+            F.sum(F.when(above, 0).otherwise(F.col("neg"))).alias("tn"))
+        tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+        out = (counts.join(auc, "model_name")
+               .select("model_name", (F.col("tn") + fp + fn + tp).cast("bigint").alias("n"), "auc",
+                       F.coalesce(F.try_divide(tp.cast("double"), (tp + fn).cast("double")), F.lit(0.0)).alias("fraud_recall"),
+                       F.coalesce(F.try_divide(tp.cast("double"), (tp + fp).cast("double")), F.lit(0.0)).alias("fraud_precision")))
+        return _small_result(out)
+    finally:
+        table.unpersist()
 
 
 COMPARE_MODELS_SQL = with_clean("""
