@@ -38,7 +38,7 @@ class BoostConfig:
     max_iter: int = 300
     step_size: float = 0.05
     max_depth: int = 5
-    max_bins: int = 255
+    max_bins: int = 64
     seed: int = 42
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 

@@ -312,3 +312,33 @@ SELECT 'auc' AS metric, auc AS value, 0.90::DOUBLE AS target, coalesce(auc > 0.9
 UNION ALL SELECT 'fraud_recall', r1, 0.90::DOUBLE, r1 > 0.90 FROM f
 UNION ALL SELECT 'fraud_precision', p1, 0.50::DOUBLE, p1 > 0.50 FROM f
 """, scored=True)
+
+
+def monthly_score_drift(spark: SparkSession, data_dir: str, cutoff: float = S.ALERT_CUTOFF) -> DataFrame:
+    """Per study month: scored rows, mean champion score, share of alerts (score at least
+    the cutoff) and the exact AUC within the month, to watch ranking quality drift."""
+    from cardsentry.functions.scores import score_at_least
+    rows = evaluation_rows(spark, data_dir).persist()
+    try:
+        table = E.score_table(rows, ["year", "month"]).persist()
+        auc = E.auc_from_table(table, ["year", "month"], n_buckets=1024).select("year", "month", "auc")
+        stats = rows.groupBy("year", "month").agg(
+            F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("risk_score").alias("mean_score"),
+            (F.count_if(score_at_least("risk_score", cutoff)) / F.count(F.lit(1))).alias("alert_share"))
+        out = stats.join(auc, ["year", "month"]).select(
+            F.format_string("%04d-%02d", "year", "month").alias("period"), "n", "mean_score", "alert_share", "auc")
+        result = _small_result(out)
+        table.unpersist()
+        return result
+    finally:
+        rows.unpersist()
+
+
+MONTHLY_SCORE_DRIFT_SQL = with_clean(_AUC_CTE.format(by="year, month,", part="year, month",
+                                                     group="GROUP BY year, month").replace(
+    "SELECT year, month, sum(pos)::BIGINT AS n_pos", ", a AS (SELECT year, month, sum(pos)::BIGINT AS n_pos", 1)
+    .rstrip() + """)
+SELECT printf('%04d-%02d', e.year, e.month) AS period, count(*)::BIGINT AS n, avg(e.risk_score) AS mean_score,
+       count(*) FILTER (WHERE e.score_dec >= 0.7)::DOUBLE / count(*) AS alert_share, any_value(a.auc) AS auc
+FROM evaluation e JOIN a USING (year, month) GROUP BY e.year, e.month
+""", scored=True)

@@ -201,9 +201,41 @@ def _metrics_row(spark: SparkSession, info: dict) -> DataFrame:
 METRIC_KEYS = ("n_train", "n_test", "auc", "fraud_precision", "fraud_recall")
 
 
-def _sample_model(spark: SparkSession, data_dir: str, cfg: M.BoostConfig, name: str, path: str | None = None):
+SAMPLE_MODELS = {"fraud": M.FRAUD_PIPELINE, "serving": M.SERVING_MODEL}
+FEED_MODELS = {"champion": M.CHAMPION, "challenger": M.CHALLENGER}
+
+
+def _together(spark: SparkSession, jobs: list) -> None:
+    """Run load-or-train calls side by side.  A boosted-tree fit on a small sample is a
+    chain of one-task jobs, so concurrent fits use the cores one fit leaves idle."""
+    from concurrent.futures import ThreadPoolExecutor
+    from cardsentry.sources.models import model_exists
+    missing = [(path, fn) for path, fn in jobs if not model_exists(spark, path)]
+    if len(missing) < 2:
+        return
+    with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+        for f in [pool.submit(fn) for _, fn in missing]:
+            f.result()
+
+
+def _ensure_sample_models(spark: SparkSession, data_dir: str) -> None:
+    _together(spark, [(model_path(spark, n, data_dir, cfg),
+                       (lambda n=n, cfg=cfg: _sample_model(spark, data_dir, cfg, n, ensure=False)))
+                      for n, cfg in SAMPLE_MODELS.items()])
+
+
+def _ensure_feed_models(spark: SparkSession, data_dir: str) -> None:
+    _together(spark, [(model_path(spark, n, data_dir, cfg),
+                       (lambda n=n, cfg=cfg: feed_model(spark, data_dir, cfg, n, ensure=False)))
+                      for n, cfg in FEED_MODELS.items()])
+
+
+def _sample_model(spark: SparkSession, data_dir: str, cfg: M.BoostConfig, name: str, path: str | None = None,
+                  ensure: bool = True):
     """Load or train a model on the modelling sample.  Test metrics are saved beside the
     model, so a job that loads it can still report them."""
+    if ensure and path is None and SAMPLE_MODELS.get(name) == cfg:
+        _ensure_sample_models(spark, data_dir)
     path = path or model_path(spark, name, data_dir, cfg)
 
     def train():
@@ -247,7 +279,7 @@ def serving_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, st
 def load_or_train_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Start the scoring service: load the model at ``path`` (by default the shared
     serving model) or train and save it once."""
-    _, action, info, _ = _sample_model(spark, data_dir, M.SERVING_MODEL, "serving", path)
+    _, action, info, _ = _sample_model(spark, data_dir, M.SERVING_MODEL, "serving", path, ensure=False)
     return spark.createDataFrame([(action, info.get("auc") if action == "trained" else None)],
                                  "action string, auc_test double")
 
@@ -299,7 +331,12 @@ def _train_on_split(spark: SparkSession, data_dir: str, cfg: M.BoostConfig):
     return M.fit(train, cfg), {}
 
 
-def feed_model(spark: SparkSession, data_dir: str, cfg: M.BoostConfig, name: str) -> tuple[PipelineModel, str]:
+def feed_model(spark: SparkSession, data_dir: str, cfg: M.BoostConfig, name: str,
+               ensure: bool = True) -> tuple[PipelineModel, str]:
+    """The champion or challenger fitted on the train split, trained once if missing
+    (the two are fitted side by side)."""
+    if ensure and FEED_MODELS.get(name) == cfg:
+        _ensure_feed_models(spark, data_dir)
     path = model_path(spark, name, data_dir, cfg)
     model, _, _ = load_or_train(spark, path, lambda: _train_on_split(spark, data_dir, cfg))
     return model, path

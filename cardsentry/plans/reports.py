@@ -424,3 +424,19 @@ GROUP BY merchant_name ORDER BY frauds DESC, merchant_name LIMIT 10
 def amount_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate amount percentiles with a bounded rank error."""
     return approx_percentiles(_study(spark, data_dir, ["amount"]), "amount", [0.01, 0.25, 0.5, 0.75, 0.99])
+
+
+def merchant_fraud_rate(spark: SparkSession, data_dir: str, k: int = 10, min_volume: int = 50) -> DataFrame:
+    """Merchants with the highest fraud rate among those with more than ``min_volume``
+    study-period transactions (volume, frauds, rate), ties by merchant name."""
+    study = _study(spark, data_dir, ["merchant_name", "is_fraud"])
+    per = R.fraud_rate_by(study, ["merchant_name"], total_name="volume")
+    return (per.where(F.col("volume") > min_volume)
+            .orderBy(F.desc("rate_pct"), F.asc("merchant_name")).limit(k))
+
+
+MERCHANT_FRAUD_RATE_SQL = with_clean("""
+SELECT merchant_name, count(*)::BIGINT AS volume, sum(is_fraud)::BIGINT AS frauds,
+       100.0::DOUBLE * sum(is_fraud) / count(*) AS rate_pct
+FROM study GROUP BY merchant_name HAVING count(*) > 50 ORDER BY rate_pct DESC, merchant_name LIMIT 10
+""")
