@@ -73,10 +73,16 @@ def split_copies(collapsed: DataFrame, key_cols: Sequence[str], test_size: float
             .drop("_h", "cum__mult", "total__mult"))
 
 
-def class_weights(rows: DataFrame, how: str, mult: str | None = None, label: str = "is_fraud") -> dict[int, float]:
-    """Per-class training weight from class sizes (counted in rows, copies included)."""
+def class_counts(rows: DataFrame, mult: str | None = None, label: str = "is_fraud") -> dict[int, int]:
+    """Rows per class (copies included), brought to the driver: one number per class."""
     n_expr = F.sum(mult) if mult else F.count(F.lit(1))
-    counts = {int(r[label]): int(r["n"]) for r in rows.groupBy(label).agg(n_expr.alias("n")).collect()}
+    return {int(r[label]): int(r["n"]) for r in rows.groupBy(label).agg(n_expr.alias("n")).collect()}
+
+
+def class_weights(rows: DataFrame, how: str, mult: str | None = None, label: str = "is_fraud",
+                  counts: dict[int, int] | None = None) -> dict[int, float]:
+    """Per-class training weight from class sizes (counted in rows, copies included)."""
+    counts = counts if counts is not None else class_counts(rows, mult, label)
     if len(counts) < 2 or min(counts.values()) == 0:
         raise ValueError("training needs rows of both classes")
     if how == "balanced":
@@ -108,15 +114,29 @@ def usable_rows(rows: DataFrame, fs: FeatureSet) -> DataFrame:
     return derive_features(rows).where(~null_inputs(fs))
 
 
+# Training rows per partition: each boosting round runs several Spark jobs over the
+# training set, so tiny sets train fastest in one partition and large ones spread out.
+ROWS_PER_TRAINING_PARTITION = 500_000
+
+
+def training_partitions(spark: SparkSession, n_rows: int) -> int:
+    cap = max(1, spark.sparkContext.defaultParallelism * 2)
+    return max(1, min(cap, -(-n_rows // ROWS_PER_TRAINING_PARTITION)))
+
+
 def fit(rows: DataFrame, cfg: BoostConfig, label: str = "is_fraud", mult: str | None = None) -> PipelineModel:
     """Fit the pipeline on labelled rows (``mult`` counts copies of a row)."""
     fs = FEATURE_SETS[cfg.feature_set]
     base = rows.where(F.col(label).isNotNull())
-    weights = class_weights(base, cfg.weights, mult, label)
+    counts = class_counts(base, mult, label)
+    weights = class_weights(base, cfg.weights, mult, label, counts)
     train = base.select(*[c for c in base.columns if not c.startswith("_") or c == mult],
                         F.col(label).cast("double").alias("_label"),
                         weight_column(weights, label, mult).alias("_weight"))
-    usable = usable_rows(train, fs).persist()
+    parts = training_partitions(rows.sparkSession, sum(counts.values()))
+    # A shuffle into the chosen partition count, so the stages before it keep their own
+    # parallelism.
+    usable = usable_rows(train, fs).repartition(parts).persist()
     try:
         return build_pipeline(cfg).fit(usable)
     finally:

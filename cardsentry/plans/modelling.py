@@ -378,7 +378,18 @@ def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_model(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Five-fold cross-validated AUC of the champion configuration (folds refitted in
-    parallel), with mean and population standard deviation."""
+    parallel), with mean and population standard deviation.  The result is saved beside
+    the models and reused by later calls with the same input and settings."""
+    from cardsentry.sources.models import model_exists
+    path = model_path(spark, f"cv{k}-{seed}", data_dir, M.CHAMPION)
+    if not model_exists(spark, path):
+        rows = _cross_validate(spark, data_dir, k, seed)
+        spark.createDataFrame(rows, "fold int, auc double, mean_auc double, std_auc double") \
+            .coalesce(1).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).orderBy("fold")
+
+
+def _cross_validate(spark: SparkSession, data_dir: str, k: int, seed: int) -> list[tuple]:
     from cardsentry.operators.evaluation import roc_auc
     train = split_rows(spark, data_dir).where(F.col("split") == "train").drop("split")
     folded = SA.stratified_folds(train, k, seed).persist()
@@ -394,8 +405,7 @@ def cross_validate_model(spark: SparkSession, data_dir: str, k: int = 5, seed: i
     defined = [a for a in aucs if a is not None]
     mean = sum(defined) / len(defined) if defined else None
     std = (sum((a - mean) ** 2 for a in defined) / len(defined)) ** 0.5 if defined else None
-    return spark.createDataFrame([(f, a, mean, std) for f, a in enumerate(aucs)],
-                                 "fold int, auc double, mean_auc double, std_auc double")
+    return [(f, a, mean, std) for f, a in enumerate(aucs)]
 
 
 def holdout_model_evaluation(spark: SparkSession, data_dir: str, n_normal: int = 200_000,
