@@ -410,7 +410,7 @@ def _cross_validate(spark: SparkSession, data_dir: str, k: int, seed: int) -> li
 
 def holdout_model_evaluation(spark: SparkSession, data_dir: str, n_normal: int = 200_000,
                              seed: int = 42) -> DataFrame:
-    """The notebook's modelling run: rebalance the study period, split over distinct
+    """The hold-out modelling run: rebalance the study period, split over distinct
     transactions, train the balanced and positive-weighted configurations and report
     both on the same test rows."""
     rows = SA.rebalance(modelling_source_rows(spark, data_dir), n_normal, seed).drop("position")
