@@ -102,10 +102,13 @@ def weight_column(weights: dict[int, float], label: str = "is_fraud", mult: str
 
 
 def build_pipeline(cfg: BoostConfig) -> Pipeline:
+    """Derived inputs, encoders and the boosted trees.  The trees checkpoint their
+    per-row state every 10 rounds (into the session's checkpoint folder), so a lost
+    executor never replays hundreds of rounds of lineage."""
     fs = FEATURE_SETS[cfg.feature_set]
     gbt = GBTClassifier(featuresCol="features", labelCol="_label", weightCol="_weight",
                         maxIter=cfg.max_iter, stepSize=cfg.step_size, maxDepth=cfg.max_depth,
-                        maxBins=cfg.max_bins, seed=cfg.seed, cacheNodeIds=True, **cfg.extra)
+                        maxBins=cfg.max_bins, seed=cfg.seed, checkpointInterval=10, **cfg.extra)
     return Pipeline(stages=[FraudFeatures(), *encoder_stages(fs), gbt])
 
 

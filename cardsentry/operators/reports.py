@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsentry.functions import parsing as P
-from cardsentry.operators.quantiles import describe_amounts, exact_percentiles, value_histogram
+from cardsentry.operators.quantiles import describe_amounts, value_histogram
 
 DEFAULT_RANGES = ((2010, 2019), (2012, 2019), (2015, 2019))
 
@@ -71,7 +71,6 @@ def amount_bounds(df: DataFrame, q: float = 0.99) -> tuple[float | None, float |
 
 def filter_options(study: DataFrame) -> DataFrame:
     """Filter choices: distinct years and channels, the amount minimum and 99th percentile."""
-    spark = study.sparkSession
     years = study.select(F.lit("year").alias("dimension"), F.col("year").cast("string").alias("value"),
                          F.lit(None).cast("double").alias("number")).where(F.col("value").isNotNull()).distinct()
     channels = (study.where(F.col("use_chip").isNotNull())
@@ -86,7 +85,6 @@ def filter_options(study: DataFrame) -> DataFrame:
         F.struct(F.lit("amount_p99").alias("dimension"), F.lit(None).cast("string").alias("value"),
                  F.col("hi").alias("number")),
     )))
-    del spark
     return years.unionByName(channels).unionByName(amounts)
 
 
@@ -381,5 +379,3 @@ def top_merchants(study: DataFrame, k: int = 10) -> DataFrame:
             .orderBy(F.desc("frauds"), F.asc("merchant_name")).limit(k))
 
 
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)

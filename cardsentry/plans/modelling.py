@@ -19,7 +19,7 @@ from cardsentry.operators import cleaning as C
 from cardsentry.operators import modelling as M
 from cardsentry.operators import sampling as SA
 from cardsentry.operators import scoring as S
-from cardsentry.operators.features import FEATURE_SETS, derive_features
+from cardsentry.operators.features import derive_features
 from cardsentry.session import fresh_work_dir, work_dir
 from cardsentry.sources import files
 from cardsentry.sources.models import load_model, load_or_train, save_model

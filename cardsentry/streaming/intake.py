@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsentry.operators import requests as Q
 from cardsentry.operators.scoring import DECISION_THRESHOLD, decide
