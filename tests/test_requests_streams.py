@@ -62,3 +62,30 @@ def test_intake_drops_redeliveries_across_batches_and_restarts(spark):
     bad = [(r.request_id, r.reasons) for r in I.read_quarantine(spark, f"{root}/sink").collect()]
     assert valid == [1, 3]
     assert bad == [(2, ["body_invalid"])]
+
+
+def test_stream_responses_equal_batch_scores(spark):
+    import dataclasses
+
+    from cardsentry.operators import modelling as M
+    from cardsentry.operators.scoring import decide
+    from tests.test_models import _sample
+
+    model = M.fit(_sample(spark), dataclasses.replace(M.SERVING_MODEL, max_iter=5, max_bins=32))
+    root = tempfile.mkdtemp(prefix="scoring-")
+    src = os.path.join(root, "src")
+    bodies = [
+        '{"Amount": 250, "Hour": 11, "Year": 2019, "Month": 6, "Day": 15, "Use_Chip": "Online Transaction"}',
+        '{"Amount": "12.5", "Hour": 23, "Year": 2020, "Month": 1, "Day": 2, "Use_Chip": "Chip Transaction", "Errors": "Bad CVV"}',
+        '{"Amount": 3, "Hour": 2, "Year": 2018, "Month": 3, "Day": 4, "Use_Chip": "Swipe Transaction", "Errors": ""}',
+        '{"Amount": 3, "Year": 2018}',
+    ]
+    _write(spark, src, [(i, T0, b) for i, b in enumerate(bodies)], "a")
+    q = I.run_intake(spark, src + "/*", f"{root}/sink", f"{root}/ckpt", model=model)
+    q.awaitTermination()
+    streamed = {r.request_id: (r.score_risque, r.decision) for r in I.read_responses(spark, f"{root}/sink").collect()}
+    valid = I.read_valid(spark, f"{root}/sink")
+    batch = decide(M.fraud_probability(model.transform(valid)), keep=("request_id",))
+    expected = {r.request_id: (r.score_risque, r.decision) for r in batch.collect()}
+    assert streamed == expected and sorted(streamed) == [0, 1, 2]
+    assert all(0.0 <= s <= 1.0 for s, _ in streamed.values())
