@@ -64,7 +64,7 @@ def split_copies(collapsed: DataFrame, key_cols: Sequence[str], test_size: float
     class, and the first round(test_size x class rows) rows of that order are test.
     Adds ``_test`` and ``_train`` (copies of the row on each side)."""
     keyed = collapsed.withColumn("_h", seeded_hash(seed, *key_cols))
-    cum = running_totals(keyed, ["_h", *key_cols], ["_mult"], [label], bucket=F.shiftright(F.col("_h"), 52))
+    cum = running_totals(keyed, ["_h", *key_cols], ["_mult"], [label], bucket=F.shiftright(F.col("_h"), 48))
     n_test = F.round(F.lit(str(test_size)).cast("decimal(12,8)") * F.col("total__mult"), 0).cast("bigint")
     start = F.col("cum__mult") - F.col("_mult")
     test = F.greatest(F.lit(0), F.least(F.col("_mult"), n_test - start))

@@ -125,7 +125,7 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequenc
 
 
 def hash_rank(df: DataFrame, id_col: str, seed: int, partition_cols: Sequence[str] = (),
-              bits: int = 12) -> DataFrame:
+              bits: int = 16) -> DataFrame:
     """Add ``_rank`` (0-based position in a seeded random order within each group) and
     ``_group_size``.  The order is by ``xxhash64(seed, id)`` then ``id``, so it does not
     depend on partitioning.  ``id_col`` should be unique within a group."""
