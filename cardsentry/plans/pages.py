@@ -54,19 +54,31 @@ def _scored_view(spark: SparkSession, data_dir: str, view: DataFrame) -> DataFra
     return view.join(scores, "txn_id")
 
 
-def dashboard_view(spark: SparkSession, data_dir: str, years=(), lo=None, hi=None, channels=None):
-    """Clean rows of every year (the baseline) and the filtered study view."""
-    cols = ["year", "month", "hour", "amount", "use_chip", "merchant_name", "merchant_state", "mcc",
-            "errors", "is_fraud"]
-    clean = C.clean_transactions(read_card_feed(spark, data_dir), cols).persist(StorageLevel.MEMORY_AND_DISK)
+PAGE_COLUMNS = ["txn_id", "year", "month", "hour", "amount", "use_chip", "merchant_name", "merchant_state", "mcc",
+                "errors", "is_fraud"]
+
+
+def dashboard_view(spark: SparkSession, data_dir: str, years=(), lo=None, hi=None, channels=None,
+                   clean: DataFrame | None = None):
+    """Clean rows of every year (the baseline) and the filtered study view.
+
+    With ``clean`` given (for example the ingested clean table, already de-duplicated
+    and partitioned by year) it is used as it is; otherwise the raw feed is cleaned once
+    and kept for the refresh.
+    """
+    if clean is None:
+        clean = C.clean_transactions(read_card_feed(spark, data_dir), PAGE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        clean = clean.select(*PAGE_COLUMNS)
     view = R.apply_filters(C.study_rows(clean), years, lo, hi, channels).persist(StorageLevel.MEMORY_AND_DISK)
     return clean, view
 
 
-def executive_page(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def executive_page(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   clean: DataFrame | None = None) -> DataFrame:
     """Class shares, monthly trend, headline figures, yearly delta, financial impact and
     the champion scorecard over the dashboard's default view."""
-    clean, view = dashboard_view(spark, data_dir)
+    clean, view = dashboard_view(spark, data_dir, clean=clean)
     scored = _scored_view(spark, data_dir, view)
     panels = [
         long_panel("class_distribution", R.class_distribution(view), ["is_fraud"], ["n", "pct"]),
@@ -82,10 +94,11 @@ def executive_page(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _write_page(spark, "executive-page", panels, [view, clean], out_dir)
 
 
-def fraud_analysis_page(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fraud_analysis_page(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        clean: DataFrame | None = None) -> DataFrame:
     """Amount box figures (clipped at 500), yearly trend, rates by channel and hour, and
     the top error combinations over the default view."""
-    clean, view = dashboard_view(spark, data_dir)
+    clean, view = dashboard_view(spark, data_dir, clean=clean)
     panels = [
         long_panel("amount_box", R.amount_box_stats(view, cap=500), ["is_fraud"],
                    ["n", "q1", "median", "q3", "mean", "lower_whisker", "upper_whisker", "n_outliers"]),
@@ -97,9 +110,10 @@ def fraud_analysis_page(spark: SparkSession, data_dir: str, out_dir: str | None
     return _write_page(spark, "fraud-analysis-page", panels, [view, clean], out_dir)
 
 
-def merchant_profile_page(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merchant_profile_page(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          clean: DataFrame | None = None) -> DataFrame:
     """Riskiest categories, merchants with most frauds and frauds per state."""
-    clean, view = dashboard_view(spark, data_dir)
+    clean, view = dashboard_view(spark, data_dir, clean=clean)
     panels = [
         long_panel("top_mcc", R.top_mcc(view), ["mcc"], ["volume", "frauds", "rate_pct"]),
         long_panel("top_merchants", R.top_merchants(view), ["merchant_name"], ["frauds"]),
@@ -108,10 +122,11 @@ def merchant_profile_page(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _write_page(spark, "merchant-page", panels, [view, clean], out_dir)
 
 
-def explorer_page(spark: SparkSession, data_dir: str, pattern: str = "^-9", out_dir: str | None = None) -> DataFrame:
+def explorer_page(spark: SparkSession, data_dir: str, pattern: str = "^-9", out_dir: str | None = None,
+                  clean: DataFrame | None = None) -> DataFrame:
     """Alert figures, score histogram, top 20 risky rows, the plot sample and a merchant
     search over scored rows of the default view."""
-    clean, view = dashboard_view(spark, data_dir)
+    clean, view = dashboard_view(spark, data_dir, clean=clean)
     scored = _scored_view(spark, data_dir, view).persist(StorageLevel.MEMORY_AND_DISK)
     hist = scored.groupBy("is_fraud", score_bin("risk_score", 50).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     panels = [
@@ -125,11 +140,12 @@ def explorer_page(spark: SparkSession, data_dir: str, pattern: str = "^-9", out_
     return _write_page(spark, "explorer-page", panels, [scored, view, clean], out_dir)
 
 
-def model_performance_page(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_performance_page(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           clean: DataFrame | None = None) -> DataFrame:
     """ROC curve, confusion matrix and threshold sweep of the logged champion scores,
     plus the refitted champion's feature importance and cross-validated AUC."""
     from cardsentry.plans import modelling as PM
-    clean, view = dashboard_view(spark, data_dir)
+    clean, view = dashboard_view(spark, data_dir, clean=clean)
     scored = _scored_view(spark, data_dir, view).persist(StorageLevel.MEMORY_AND_DISK)
     model, path = PM.feed_model(spark, data_dir, M.CHAMPION, "champion")
     panels = [
