@@ -8,6 +8,7 @@ the end run on aggregated rows only.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -306,32 +307,42 @@ def exploration_variables(study: DataFrame) -> DataFrame:
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = EXPLORATION_VARIABLES) -> DataFrame:
     """Pearson r for every ordered pair over rows where both are non-null; null for a
-    constant column or fewer than two rows.  One aggregate computes every pair."""
+    constant column or fewer than two rows.
+
+    One pass collects sufficient statistics (count, sums, sums of products, min and max)
+    per null pattern of the variables: a handful of groups, however many rows.  Each
+    pair then adds up the patterns where both of its variables are present, which gives
+    exactly the pairwise-complete rows, and r follows from those sums on the driver.
+    """
     cols = list(cols)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa = F.when(both, F.col(a))
-            xb = F.when(both, F.col(b))
-            key = f"{i}_{cols.index(b)}"
-            aggs += [F.covar_samp(xa, xb).alias(f"c{key}"), F.stddev_samp(xa).alias(f"sa{key}"),
-                     F.stddev_samp(xb).alias(f"sb{key}")]
-            pairs.append((a, b, key))
-    stats = df.agg(*aggs)
-    cells = []
-    for a, b, key in pairs:
-        denom = F.col(f"sa{key}") * F.col(f"sb{key}")
-        if a == b:
-            r = F.when(denom > 0, F.lit(1.0))
-        else:
-            # Clamp rounding overshoot; a null (undefined) r stays null.
-            r = F.when(denom > 0, F.least(F.greatest(F.col(f"c{key}") / denom, F.lit(-1.0)), F.lit(1.0)))
-        cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return stats.select(F.inline(F.array(*cells)))
+    k = len(cols)
+    pattern = F.concat(*[F.when(F.col(c).isNull(), F.lit("0")).otherwise(F.lit("1")) for c in cols])
+    x = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(x[i]).alias(f"s{i}") for i in range(k)]
+    aggs += [F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(cols)]
+    aggs += [F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(cols)]
+    aggs += [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+    # At most 2^k groups (one per null pattern): a bounded table for the driver.
+    stats = [r.asDict() for r in df.groupBy(pattern.alias("_pattern")).agg(*aggs).collect()]
+    rows = []
+    for i in range(k):
+        for j in range(i, k):
+            part = [g for g in stats if g["_pattern"][i] == "1" and g["_pattern"][j] == "1"]
+            n = float(sum(g["n"] for g in part))
+            sa, sb = sum(g[f"s{i}"] for g in part), sum(g[f"s{j}"] for g in part)
+            saa, sbb = sum(g[f"p{i}_{i}"] for g in part), sum(g[f"p{j}_{j}"] for g in part)
+            sab = sum(g[f"p{i}_{j}"] for g in part)
+            varies_a = part and max(g[f"hi{i}"] for g in part) > min(g[f"lo{i}"] for g in part)
+            varies_b = part and max(g[f"hi{j}"] for g in part) > min(g[f"lo{j}"] for g in part)
+            var_a, var_b = n * saa - sa * sa, n * sbb - sb * sb
+            r = None
+            if n >= 2 and varies_a and varies_b and var_a > 0 and var_b > 0:
+                r = 1.0 if i == j else max(-1.0, min(1.0, (n * sab - sa * sb) / math.sqrt(var_a * var_b)))
+            rows.append((cols[i], cols[j], r))
+            if i != j:
+                rows.append((cols[j], cols[i], r))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def label_correlation(df: DataFrame, cols: Sequence[str] = EXPLORATION_VARIABLES,
