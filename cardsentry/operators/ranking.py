@@ -3,8 +3,9 @@
 A window over a whole table (``Window.partitionBy()``), or over a class column where one
 class holds almost every row, sends everything to one task.  These helpers split the
 ordered rows into buckets instead: per-bucket totals form a small table (groups x buckets
-rows), whose prefix sums give each bucket its starting offset; a window then runs only
-inside each bucket, in parallel.  The result equals the global window exactly.
+rows, computed once and size-checked), whose prefix sums give each bucket its starting
+offset; a window then runs only inside each bucket, in parallel.  The result equals the
+global window exactly.
 
 Buckets come either from the top bits of a uniform 64-bit hash (for seeded random
 orders) or from approximate quantiles of the ordering column (for scores).
@@ -60,35 +61,32 @@ def score_buckets(score: str, n_buckets: int = 4096) -> Column:
     return F.least(F.greatest(F.floor(x * n_buckets), F.lit(0)), F.lit(n_buckets - 1)).cast("int")
 
 
-def _offsets(per_bucket: DataFrame, parts: Sequence[str], value_cols: Sequence[str]) -> DataFrame | None:
-    """Per-bucket starting offsets and group totals as a small DataFrame, or None when
-    the bucket table is too large to hold on the driver.
+def _materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a small table once: checkpointed into the shared checkpoint folder when the
+    session has one (so it survives a lost executor), else kept in memory and disk."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
 
-    The bucket table has one row per (group, bucket); it is collected only after its
-    size is checked, prefix sums are taken on the driver, and the result is broadcast
-    with that proven size.
+
+def _offsets(per_bucket: DataFrame, parts: Sequence[str], value_cols: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Per-bucket starting offsets and group totals, and whether the table may be
+    broadcast.
+
+    The bucket table has one row per (group, bucket).  It is computed once, its row count
+    is checked, and the prefix sums are a window over that small table (a single task
+    when there are no groups, which the size check bounds).
     """
-    limited = per_bucket.limit(MAX_BROADCAST_ROWS + 1).collect()
-    if len(limited) > MAX_BROADCAST_ROWS:
-        return None
-    rows = sorted(limited, key=lambda r: (tuple((r[p] is None, r[p]) for p in parts), r["_bucket"]))
-    out, running, totals = [], {}, {}
-    for r in rows:
-        g = tuple(r[p] for p in parts)
-        totals.setdefault(g, [0] * len(value_cols))
-        for i, v in enumerate(value_cols):
-            totals[g][i] += r[f"_bt_{v}"] or 0
-    for r in rows:
-        g = tuple(r[p] for p in parts)
-        run = running.setdefault(g, [0] * len(value_cols))
-        out.append((*g, r["_bucket"], *run, *totals[g]))
-        for i, v in enumerate(value_cols):
-            run[i] += r[f"_bt_{v}"] or 0
-    fields = [per_bucket.schema[p] for p in parts] + [per_bucket.schema["_bucket"]]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    schema += "".join(f", `_off_{v}` bigint" for v in value_cols)
-    schema += "".join(f", `total_{v}` bigint" for v in value_cols)
-    return per_bucket.sparkSession.createDataFrame(out, schema)
+    small = _materialize_small(per_bucket)
+    n_rows = small.count()
+    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*parts)
+    offsets = small.select(
+        *parts, "_bucket",
+        *[F.coalesce(F.sum(f"_bt_{v}").over(before), F.lit(0)).cast("bigint").alias(f"_off_{v}") for v in value_cols],
+        *[F.sum(f"_bt_{v}").over(whole).cast("bigint").alias(f"total_{v}") for v in value_cols],
+    )
+    return offsets, n_rows <= MAX_BROADCAST_ROWS
 
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str],
@@ -105,17 +103,8 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequenc
         bucket = quantile_buckets(df, order_cols[0], n_buckets)
     b = df.withColumn("_bucket", bucket)
     per_bucket = b.groupBy(*parts, "_bucket").agg(*[F.sum(v).cast("bigint").alias(f"_bt_{v}") for v in value_cols])
-    offsets = _offsets(per_bucket, parts, value_cols)
-    if offsets is not None:
-        joined = b.join(F.broadcast(offsets), [*parts, "_bucket"])
-    else:
-        before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        whole = Window.partitionBy(*parts)
-        big = per_bucket.select(
-            *parts, "_bucket",
-            *[F.coalesce(F.sum(f"_bt_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
-            *[F.sum(f"_bt_{v}").over(whole).alias(f"total_{v}") for v in value_cols])
-        joined = b.join(big, [*parts, "_bucket"])
+    offsets, small = _offsets(per_bucket, parts, value_cols)
+    joined = b.join(F.broadcast(offsets) if small else offsets, [*parts, "_bucket"])
     within = (Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = joined

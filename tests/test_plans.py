@@ -42,4 +42,9 @@ def test_score_filter_is_pushed_to_the_scan(spark, small_dir):
 def test_exact_ranks_never_use_a_whole_table_window(spark, small_dir):
     plan = _plan(sampling.stratified_split(spark, small_dir))
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows and all("windowspecdefinition(is_fraud" in w and "_bucket" in w for w in windows)
+    # Row-level windows run per (class, bucket); the only other window runs over the
+    # small per-bucket table, ordered by bucket.
+    row_level = [w for w in windows if "windowspecdefinition(is_fraud" in w and ", _bucket" in w.split("ASC")[0]]
+    per_bucket = [w for w in windows if w not in row_level]
+    assert row_level
+    assert all("sum(_bt_" in w for w in per_bucket)
