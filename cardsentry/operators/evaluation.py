@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.scores import SCORE_DECIMAL, as_decimal, score_above, score_bin
-from cardsentry.operators.ranking import running_totals, score_buckets
+from cardsentry.operators.ranking import materialize, running_totals
 
 SWEEP_STEPS = tuple(range(2, 19))  # thresholds k / 20: 0.10, 0.15, ..., 0.90
 
@@ -34,18 +34,19 @@ def score_table(scored: DataFrame, by: Sequence[str] = (), score: str = "risk_sc
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = "risk_score",
-            label: str = "is_fraud", n_buckets: int = 4096, count_col: str | None = None) -> DataFrame:
+            label: str = "is_fraud", n_buckets: int = 1024, count_col: str | None = None) -> DataFrame:
     """Exact ROC AUC per group: ``by..., n_pos, n_neg, auc`` (null when a class is empty)."""
     by = list(by)
-    table = score_table(scored, by, score, label, count_col)
+    table = materialize(score_table(scored, by, score, label, count_col))
     return auc_from_table(table, by, score, n_buckets)
 
 
 def auc_from_table(table: DataFrame, by: Sequence[str] = (), score: str = "risk_score",
-                   n_buckets: int = 4096) -> DataFrame:
-    """Exact AUC from a table of ``by..., score, pos, neg`` (one row per distinct score)."""
+                   n_buckets: int = 1024) -> DataFrame:
+    """Exact AUC from a table of ``by..., score, pos, neg`` (one row per distinct score).
+    Scores are bucketed by quantiles of the table, so crowded scores still spread."""
     by = list(by)
-    cum = running_totals(table, [score], ["neg"], by, bucket=score_buckets(score, n_buckets))
+    cum = running_totals(table, [score], ["neg"], by, n_buckets=n_buckets)
     # Normals strictly below this score, plus half of those tied with it.
     below = F.col("cum_neg") - F.col("neg")
     contrib = F.col("pos").cast("double") * (below.cast("double") + F.col("neg").cast("double") / 2)
@@ -77,11 +78,11 @@ def roc_auc_binned(scored: DataFrame, bins: int = 1000, score: str = "risk_score
 
 
 def roc_curve(scored: DataFrame, score: str = "risk_score", label: str = "is_fraud",
-              n_buckets: int = 4096) -> DataFrame:
+              n_buckets: int = 1024) -> DataFrame:
     """False and true positive rates when flagging scores at or above each distinct score,
     plus a starting point (threshold null, 0, 0)."""
-    table = score_table(scored, (), score, label)
-    cum = running_totals(table, [score], ["pos", "neg"], (), bucket=score_buckets(score, n_buckets))
+    table = materialize(score_table(scored, (), score, label))
+    cum = running_totals(table, [score], ["pos", "neg"], (), n_buckets=n_buckets)
     # Rows at or above t = all rows - rows strictly below t.
     pos_ge = F.col("total_pos") - F.col("cum_pos") + F.col("pos")
     neg_ge = F.col("total_neg") - F.col("cum_neg") + F.col("neg")

@@ -8,7 +8,8 @@ offset; a window then runs only inside each bucket, in parallel.  The result equ
 global window exactly.
 
 Buckets come either from the top bits of a uniform 64-bit hash (for seeded random
-orders) or from approximate quantiles of the ordering column (for scores).
+orders) or from approximate quantiles of the ordering column (for scores), so no bucket
+holds much more than its share however the values crowd.
 """
 
 from __future__ import annotations
@@ -44,25 +45,31 @@ def _bucket_of(x: Column, splits: Sequence[float]) -> Column:
     return build(0, len(splits))
 
 
-def quantile_buckets(df: DataFrame, col: str, n_buckets: int, accuracy: int = 10000) -> Column:
-    """A bucket expression for ``col`` from approximate quantiles, so buckets hold about
-    equal numbers of rows.  Only ``n_buckets - 1`` boundary values reach the driver."""
+def quantile_buckets(df: DataFrame, col: str, n_buckets: int, accuracy: int = 10000):
+    """Buckets of ``col`` from approximate quantiles, so buckets hold about equal numbers
+    of rows however the values crowd.  Only ``n_buckets - 1`` boundary values reach the
+    driver.  Returns a CASE expression for a few buckets, else a function adding
+    ``_bucket`` with Spark ML's ``Bucketizer`` (a binary search on the JVM)."""
     probs = [i / n_buckets for i in range(1, n_buckets)]
     row = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, accuracy).alias("b")).first()
-    bounds = sorted({float(v) for v in (row["b"] or []) if v is not None})
+    bounds = sorted({float(v) for v in (row["b"] or []) if v is not None and v == v})
     if not bounds:
         return F.lit(0)
-    return _bucket_of(F.col(col).cast("double"), bounds)
+    if len(bounds) <= 64:
+        return _bucket_of(F.col(col).cast("double"), bounds)
 
+    def add(frame: DataFrame) -> DataFrame:
+        from pyspark.ml.feature import Bucketizer
+        value = frame.withColumn("_bucket_value", F.col(col).cast("double"))
+        splits = [float("-inf"), *bounds, float("inf")]
+        out = Bucketizer(splits=splits, inputCol="_bucket_value", outputCol="_bucket_d",
+                         handleInvalid="keep").transform(value)
+        return out.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_bucket_value", "_bucket_d")
+    return add
 
-def score_buckets(score: str, n_buckets: int = 4096) -> Column:
-    """Equal-width buckets of a score in [0, 1] (values outside fall in the end buckets)."""
-    x = F.col(score).cast("double")
-    return F.least(F.greatest(F.floor(x * n_buckets), F.lit(0)), F.lit(n_buckets - 1)).cast("int")
 
-
-def _materialize_small(df: DataFrame) -> DataFrame:
-    """Compute a small table once: checkpointed into the shared checkpoint folder when the
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a table once: checkpointed into the shared checkpoint folder when the
     session has one (so it survives a lost executor), else kept in memory and disk."""
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
@@ -77,7 +84,7 @@ def _offsets(per_bucket: DataFrame, parts: Sequence[str], value_cols: Sequence[s
     is checked, and the prefix sums are a window over that small table (a single task
     when there are no groups, which the size check bounds).
     """
-    small = _materialize_small(per_bucket)
+    small = materialize(per_bucket)
     n_rows = small.count()
     before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*parts)
@@ -90,18 +97,18 @@ def _offsets(per_bucket: DataFrame, parts: Sequence[str], value_cols: Sequence[s
 
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str],
-                   partition_cols: Sequence[str] = (), bucket: Column | None = None,
-                   n_buckets: int = 256) -> DataFrame:
+                   partition_cols: Sequence[str] = (), bucket=None, n_buckets: int = 1024) -> DataFrame:
     """Add ``cum_<v>`` (sum of v over rows up to and including this one, in order) and
     ``total_<v>`` (sum over the partition group) for each integer value column.
 
-    ``order_cols`` must order the rows of a group totally.  ``bucket`` must rise with the
-    order; by default it comes from quantiles of the first order column.
+    ``order_cols`` must order the rows of a group totally.  ``bucket`` (a Column, or a
+    function adding ``_bucket``) must rise with the order; by default it comes from
+    quantiles of the first order column.
     """
     parts = list(partition_cols)
     if bucket is None:
         bucket = quantile_buckets(df, order_cols[0], n_buckets)
-    b = df.withColumn("_bucket", bucket)
+    b = bucket(df) if callable(bucket) else df.withColumn("_bucket", bucket)
     per_bucket = b.groupBy(*parts, "_bucket").agg(*[F.sum(v).cast("bigint").alias(f"_bt_{v}") for v in value_cols])
     offsets, small = _offsets(per_bucket, parts, value_cols)
     joined = b.join(F.broadcast(offsets) if small else offsets, [*parts, "_bucket"])

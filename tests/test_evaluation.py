@@ -42,9 +42,10 @@ def test_auc_many_distinct_scores_by_group(spark):
     rnd = random.Random(7)
     rows = [(rnd.random(), int(rnd.random() < 0.3), rnd.choice([2015, 2016])) for _ in range(600)]
     df = spark.createDataFrame(rows, "risk_score double, is_fraud int, year int")
-    got = {r.year: r.auc for r in E.roc_auc(df, by=["year"], n_buckets=16).collect()}
-    for y in (2015, 2016):
-        assert math.isclose(got[y], brute_auc([(s, l) for s, l, yy in rows if yy == y]), rel_tol=1e-12)
+    for n_buckets in (16, 200):  # a CASE tree of bounds, and a Bucketizer for many bounds
+        got = {r.year: r.auc for r in E.roc_auc(df, by=["year"], n_buckets=n_buckets).collect()}
+        for y in (2015, 2016):
+            assert math.isclose(got[y], brute_auc([(s, l) for s, l, yy in rows if yy == y]), rel_tol=1e-12)
 
 
 def test_auc_edge_cases(spark):
