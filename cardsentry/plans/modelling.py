@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.functions import parsing as P
+from cardsentry.functions.scores import round_half_up
 from cardsentry.operators import cleaning as C
 from cardsentry.operators import modelling as M
 from cardsentry.operators import sampling as SA
@@ -311,7 +312,7 @@ def score_and_alert_batch(spark: SparkSession, data_dir: str, cutoff: float = S.
     rows, _ = M.scorable(model, clean)
     scored = M.fraud_probability(model.transform(rows))
     alerts = scored.where(F.col("risk_score") >= F.lit(cutoff)).select(
-        "txn_id", F.round("risk_score", 4).alias("risk_score"), F.lit("FRAUDE").alias("decision"),
+        "txn_id", round_half_up("risk_score", 4).alias("risk_score"), F.lit("FRAUDE").alias("decision"),
         S.status().alias("status"), F.col("amount").cast("decimal(18,2)").alias("amount"), "use_chip",
         "merchant_name", "merchant_state", "hour", "year", "errors")
     out = fresh_work_dir(spark, "alert-list")
