@@ -29,6 +29,11 @@ from cardsentry.operators.features import (FEATURE_SETS, FeatureSet, FraudFeatur
 from cardsentry.operators.ranking import running_totals, seeded_hash
 
 
+# Bumped whenever derived inputs, encoders or the training procedure change, so saved
+# models from older code are never picked up as current.
+MODEL_CODE_VERSION = 2
+
+
 @dataclass(frozen=True)
 class BoostConfig:
     """Boosted-tree settings.  ``weights`` is ``balanced`` (n / (2 x class rows)) or
@@ -43,7 +48,10 @@ class BoostConfig:
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def key(self) -> str:
-        body = json.dumps({k: v for k, v in self.__dict__.items() if k != "extra"}, sort_keys=True)
+        """Identifies a fitted model in a model folder: the settings, plus the version of
+        the feature and training code that produced it."""
+        fields = {k: v for k, v in self.__dict__.items() if k != "extra"}
+        body = json.dumps({**fields, "code": MODEL_CODE_VERSION}, sort_keys=True)
         return hashlib.sha1(body.encode()).hexdigest()[:12]
 
 
