@@ -195,8 +195,9 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     agree in id and text are one document, not copies of each other; other columns are not
     read.  Strings are compared by 64-bit hashes.
     """
-    docs = keyed(docs).repartition("doc", "tag")
+    docs = keyed(docs)
     stretches = stored(repeated_stretches(docs), "repeated-stretches")
+    docs = docs.repartition("doc", "tag")  # once for both joins below
     span = F.struct("first", "last")
     tested = stretches.where("tested").groupBy("doc", "tag").agg(F.collect_set(span).alias("tested"))
     starts = (
