@@ -54,9 +54,10 @@ def _pair(ranks: SpanHash, at: np.ndarray) -> np.ndarray:
 
 
 def _settled(keys: np.ndarray, places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order rows by key and tell which have a copy in another place, and which is first.
+    """Tell which rows have a copy in another place, and which are ``later`` than their first.
 
-    Returns the order without repeated places, ``copied`` and ``later``.
+    Returns the rows to keep (a place counts once), ``copied`` and ``later``.  They stay in the
+    order of the text, since neighbours in a shuffle file compress well.
     """
     order = np.lexsort((*places[::-1], keys))
     keys = keys[order]
@@ -69,7 +70,9 @@ def _settled(keys: np.ndarray, places: list[np.ndarray]) -> tuple[np.ndarray, np
     equal = np.zeros(once.sum() + 1, dtype=bool)
     kept = keys[once]
     equal[1:-1] = kept[1:] == kept[:-1]
-    return order[once], equal[:-1] | equal[1:], equal[:-1]
+    rows = order[once]
+    back = np.argsort(rows)
+    return rows[back], (equal[:-1] | equal[1:])[back], equal[:-1][back]
 
 
 def _own_keys(keys: np.ndarray, later: np.ndarray) -> np.ndarray:

@@ -56,7 +56,9 @@ def pieces(batches: Iterator[pa.RecordBatch], find) -> Iterator[pa.RecordBatch]:
         copied = later.copy()
         copied[:-1] |= equal & ~same
         keys = np.where(later, mix(keys + mix(np.arange(len(keys), dtype=np.uint64))), keys)
-        kept = np.flatnonzero(~np.concatenate([np.zeros(min(1, len(keys)), bool), same]))
+        # Rows leave in the order of the text, since neighbours in a shuffle file compress well.
+        kept = np.argsort(order)
+        kept = kept[~np.concatenate([np.zeros(min(1, len(keys)), bool), same])[kept]]
         for cut in range(0, len(kept), 100_000):
             part = kept[cut : cut + 100_000]
             yield pa.record_batch(
