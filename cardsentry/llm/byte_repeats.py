@@ -30,8 +30,9 @@ LENGTH = 2 * HALF
 SEED = 16  # bytes that decide which position stands in for a start
 RUN_BYTES = 1 << 19
 
-STRETCHES = "rank long, stretch long, doc long, tag int, first int, last int, copied boolean"
-STARTS = "rank long, doc long, tag int, at int, copied boolean"
+# Columns that differ between neighbouring rows stand side by side, which compresses better.
+STRETCHES = "rank long, stretch long, first int, last int, doc long, tag int, copied boolean"
+STARTS = "rank long, at int, doc long, tag int, copied boolean"
 
 
 def _lowest_ahead(hashes: np.ndarray) -> np.ndarray:
@@ -111,7 +112,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, copied, later = _settled(whole, [docs[rows], tags[rows], first])
         rows, rank, whole, first, last = (x[order] for x in (rows, rank, whole, first, last))
         rank = _own_keys(rank, later)
-        yield from _batches(STRETCHES, signed(rank), signed(whole), docs[rows], tags[rows], first, last, copied)
+        yield from _batches(STRETCHES, signed(rank), signed(whole), first, last, docs[rows], tags[rows], copied)
 
 
 def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +132,7 @@ def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, rank, at = (np.concatenate(x) for x in zip(*found))
         order, copied, later = _settled(rank, [docs[rows], tags[rows], at])
         rows, rank, at = rows[order], _own_keys(rank[order], later), at[order]
-        yield from _batches(STARTS, signed(rank), docs[rows], tags[rows], at, copied)
+        yield from _batches(STARTS, signed(rank), at, docs[rows], tags[rows], copied)
 
 
 def _batches(schema: str, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ COVER = (0, 1, 3, 9)  # every difference modulo 13 occurs between two of these
 ANCHOR = WINDOW - PERIOD + 1
 RUN_BYTES = 1 << 20
 
-PIECES = "key long, doc long, tag int, at int, copied boolean, later boolean"
+PIECES = "key long, at int, doc long, tag int, copied boolean, later boolean"
 
 
 def pieces(batches: Iterator[pa.RecordBatch], find) -> Iterator[pa.RecordBatch]:
@@ -56,14 +56,15 @@ def pieces(batches: Iterator[pa.RecordBatch], find) -> Iterator[pa.RecordBatch]:
         copied = later.copy()
         copied[:-1] |= equal & ~same
         keys = np.where(later, mix(keys + mix(np.arange(len(keys), dtype=np.uint64))), keys)
-        # Rows leave in the order of the text, since neighbours in a shuffle file compress well.
+        # Rows leave in the order of the text, with what differs between neighbours side by side:
+        # shuffle files compress well that way.
         kept = np.argsort(order)
         kept = kept[~np.concatenate([np.zeros(min(1, len(keys)), bool), same])[kept]]
         for cut in range(0, len(kept), 100_000):
             part = kept[cut : cut + 100_000]
             yield pa.record_batch(
-                [signed(keys[part]), docs[rows[part]], tags[rows[part]], at[part].astype(np.int32), copied[part], later[part]],
-                names=["key", "doc", "tag", "at", "copied", "later"],
+                [signed(keys[part]), at[part].astype(np.int32), docs[rows[part]], tags[rows[part]], copied[part], later[part]],
+                names=["key", "at", "doc", "tag", "copied", "later"],
             )
 
 
