@@ -27,7 +27,9 @@ COVER = (0, 1, 3, 9)  # every difference modulo 13 occurs between two of these
 ANCHOR = WINDOW - PERIOD + 1
 RUN_BYTES = 1 << 20
 
-PIECES = "key long, at int, doc long, tag int, copied boolean, later boolean"
+# ``place`` is the document's tag and the word position in one number; rows this narrow, with
+# what differs between neighbours side by side, keep the shuffle files small.
+PIECES = "key long, place long, doc long, copied boolean, later boolean"
 
 
 def pieces(batches: Iterator[pa.RecordBatch], find) -> Iterator[pa.RecordBatch]:
@@ -56,15 +58,15 @@ def pieces(batches: Iterator[pa.RecordBatch], find) -> Iterator[pa.RecordBatch]:
         copied = later.copy()
         copied[:-1] |= equal & ~same
         keys = np.where(later, mix(keys + mix(np.arange(len(keys), dtype=np.uint64))), keys)
-        # Rows leave in the order of the text, with what differs between neighbours side by side:
-        # shuffle files compress well that way.
+        # Rows leave in the order of the text, since neighbours in a shuffle file compress well.
         kept = np.argsort(order)
         kept = kept[~np.concatenate([np.zeros(min(1, len(keys)), bool), same])[kept]]
+        place = tags[rows].astype(np.int64) << 32 | at
         for cut in range(0, len(kept), 100_000):
             part = kept[cut : cut + 100_000]
             yield pa.record_batch(
-                [signed(keys[part]), at[part].astype(np.int32), docs[rows[part]], tags[rows[part]], copied[part], later[part]],
-                names=["key", "at", "doc", "tag", "copied", "later"],
+                [signed(keys[part]), place[part], docs[rows[part]], copied[part], later[part]],
+                names=["key", "place", "doc", "copied", "later"],
             )
 
 
@@ -86,7 +88,8 @@ def _anchors(data, offsets, first, end, batch):
     at = np.arange(len(doc)) - words.first[doc]
     size = np.diff(words.first)[doc]
     chosen = np.flatnonzero(np.isin(at % PERIOD, COVER) & (at + ANCHOR <= size) & (size >= WINDOW))
-    return doc[chosen], at[chosen], SpanHash(words.hashes)(chosen, chosen + ANCHOR)
+    # 48 bits are enough for a filter: a chance match only adds windows to compare.
+    return doc[chosen], at[chosen], SpanHash(words.hashes)(chosen, chosen + ANCHOR) >> np.uint64(16)
 
 
 def _windows(data, offsets, first, end, batch):
@@ -114,17 +117,19 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     and an earlier start.
     """
     by_key = Window.partitionBy("key")
+    tag = F.shiftright("place", 32).cast("int").alias("tag")
+    at = F.col("place").bitwiseAND(2**32 - 1).cast("int")
     anchors = docs.mapInArrow(lambda batches: pieces(batches, _anchors), PIECES)
     shared = (
         anchors.withColumn("rows", F.count("*").over(by_key)).where("copied or rows > 1")
-        .groupBy("doc", "tag").agg(F.collect_set("at").alias("anchors"))
+        .groupBy("doc", tag).agg(F.collect_set(at).alias("anchors"))
     )
     windows = docs.join(shared, ["doc", "tag"]).mapInArrow(lambda batches: pieces(batches, _windows), PIECES)
     # The first window of a batch may still have an earlier equal in another batch.
-    place = F.rank().over(by_key.orderBy("doc", "tag", "at"))
+    number = F.rank().over(by_key.orderBy("doc", "place"))
     return (
-        windows.withColumn("place", place).where("later or place > 1")
-        .groupBy("doc", "tag").agg(F.collect_set("at").alias("starts"))
+        windows.withColumn("number", number).where("later or number > 1")
+        .groupBy("doc", tag).agg(F.collect_set(at).alias("starts"))
     )
 
 
