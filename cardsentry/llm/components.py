@@ -14,17 +14,19 @@ def components(links: DataFrame) -> DataFrame:
     all links are stars around their smallest node.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
+    state = None
     while True:
         # Larger neighbours of each node go to its smallest neighbour, then smaller ones do.
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.union(least.where("least < a").select("a", F.col("least").alias("b"))).where("a > b").distinct()
+        large = large.union(least.where("least < a").select("a", F.col("least").alias("b")))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        stars = small.union(least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
-        if stars.count() == edges.count() and not stars.exceptAll(edges).take(1):
+        edges = small.union(least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == state:
             break
-        edges = stars
+        state = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

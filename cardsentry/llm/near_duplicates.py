@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.llm.arrays import SpanHash, Words, mix, runs, signed
@@ -28,7 +28,7 @@ BANDS = 25
 ROWS = 5
 REGISTERS = BANDS * ROWS
 SIMILARITY = 0.8
-PASSES = 3
+LEADERS = 3
 RUN_BYTES = 1 << 22
 SIGNATURES = "doc long, tag int, bag long, total long, bands array<long>"
 
@@ -144,48 +144,35 @@ def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Verified links ``a, b`` that join the texts which share a band.
 
     Comparing all texts of a band with each other would square the size of a large family.
-    Instead one text leads each band and is compared with the texts not yet joined to it.  The
-    leader is the text whose bands are the fullest, since the original of a family shares more
-    with its copies than they do with each other.  The next pass takes the next leader.  Passes
-    end when one finds no link, but not before PASSES, which compare bands of up to
-    PASSES + 1 texts in full.
+    Instead the texts of a band are numbered (``place``), those whose bands are the fullest first,
+    since the original of a family shares more with its copies than they do with each other.  The
+    first LEADERS are compared with all that follow them, which compares bands of up to
+    LEADERS + 1 texts in full.  In bands that are not joined by then, the next ones lead, until
+    a pass finds no link.
     """
-    spark = members.sparkSession
-    links = tried = spark.createDataFrame([], "a long, b long")
-    labels = spark.createDataFrame([], "node long, component long")
-    led = spark.createDataFrame([], "band long, id long, led boolean")
+    links = None
     done = 0
     while True:
-        now = (
-            members.join(labels.withColumnRenamed("node", "id"), "id", "left")
-            .withColumn("component", F.coalesce("component", "id"))
-            .join(led, ["band", "id"], "left")
+        leads = F.col("place").between(done + 1, done + LEADERS)
+        first = members.where(leads).select("band", F.col("id").alias("a"), F.col("place").alias("before"), F.col("component").alias("other"))
+        pairs = members.join(first, "band").where("place > before and component <> other").select("a", F.col("id").alias("b")).distinct()
+        new = (
+            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .mapInArrow(_overlaps, "a long, b long, similarity double")
+            .where(F.col("similarity") >= SIMILARITY).select("a", "b").checkpoint()
         )
-        leaders = (
-            now.groupBy("band").agg(
-                F.max(F.when(F.col("led").isNull(), F.struct("fullness", "id", "component"))).alias("leader"),
-                F.min("component").alias("low"), F.max("component").alias("high"),
-            )
-            .where("leader is not null and low <> high").select("band", "leader").checkpoint()
-        )
-        pairs = (
-            now.join(leaders, "band").where("component <> leader.component")
-            .select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti")
-        )
-        checked = (
-            pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .mapInArrow(_overlaps, "a long, b long, similarity double").checkpoint()
-        )
-        new = checked.where(F.col("similarity") >= SIMILARITY).select("a", "b")
-        links = links.union(new)
-        done += 1
-        if not new.take(1) and (done >= PASSES or not leaders.take(1)):
+        links = new if links is None else links.union(new)
+        if not new.take(1):
+            return links
+        done += LEADERS
+        labels = components(links).withColumnRenamed("node", "id")
+        labelled = members.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        apart = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("place").alias("size"))
+        apart = apart.where((F.col("low") != F.col("high")) & (F.col("size") > done + 1)).select("band")
+        members = labelled.join(apart, "band").checkpoint()
+        if not members.take(1):
             return links
-        tried = tried.union(checked.select("a", "b")).union(checked.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        led = led.union(leaders.select("band", F.col("leader.id").alias("id"), F.lit(True).alias("led")))
-        labels = components(links)
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -208,7 +195,11 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     banded = bags.select("id", F.explode("bands").alias("band"))
     shared = banded.join(banded.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1"), "band")
     fullness = shared.groupBy("id").agg(F.sum("texts").alias("fullness"))
-    members = shared.select("band", "id").join(fullness, "id").checkpoint()
+    place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("fullness"), "id"))
+    members = (
+        shared.select("band", "id").join(fullness, "id")
+        .select("band", "id", place.alias("place"), F.col("id").alias("component")).checkpoint()
+    )
     wanted = bags.join(members.select("id").distinct(), "id").select("id", "first.*")
     candidates = stored(texts.dropDuplicates(["doc", "tag"]).join(wanted, ["doc", "tag"]).select("id", "text"), "candidates")
     labels = components(_links(members, candidates)).withColumnRenamed("node", "id")
