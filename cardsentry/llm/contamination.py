@@ -1,9 +1,10 @@
 """Benchmark passages in a corpus, found by latent semantic retrieval.
 
 Passages of the corpus are TF-IDF vectors over hashed words.  A randomised singular value
-decomposition, summed over the whole corpus in one pass, gives the directions that matter most;
-in them, a passage and a benchmark item are short vectors, and their cosine tells which pairs
-are worth reading.  The candidates are then compared word by word: the longest common
+decomposition gives the directions that matter most: the vectors A of the whole corpus are
+multiplied with one random matrix R, and the singular values and vectors of the sketch A R follow
+from its small product with itself.  In these directions a passage and a benchmark item are short
+vectors, and their cosine tells which pairs are worth reading.  The candidates are then compared word by word: the longest common
 subsequence must hold most of the item, or a good part of it together with the answer.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from cardsentry.llm.arrays import LOWER, PUNCTUATION, Words, runs
 
 FEATURES = 1 << 13
-RANK = 64
+RANK = 128
 BLOCK = 16  # words; passages are two or three blocks
 PIECE = 2 * BLOCK  # longest piece of an item that is looked up at once
 COSINE = 0.4
@@ -36,24 +37,28 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 
 def _blocks(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each block of BLOCK words, and the block's document."""
+    """The words of each block of BLOCK words, and the block's document.
+
+    Words are given by number; the number after the last word fills blocks that end early.
+    """
     size = np.diff(words.first)
     n = -(-size // BLOCK)
     doc = np.repeat(np.arange(len(size)), n)
     number = np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)
-    return words.first[doc] + number * BLOCK, doc
+    at = (words.first[doc] + number * BLOCK)[:, None] + np.arange(BLOCK)
+    return np.where(at < words.first[doc + 1][:, None], at, len(words.hashes)), doc
 
 
 @dataclass
 class LatentSpace:
-    """Weight of each word feature times its direction in the latent space."""
+    """Weight of each word feature times its direction; the last row, for no word, is zero."""
 
     vectors: np.ndarray
 
-    def embed(self, words: Words, begins: np.ndarray) -> np.ndarray:
-        """Sums over the words from each begin to the next."""
-        features = (words.hashes % np.uint64(FEATURES)).astype(np.int64)
-        return np.add.reduceat(self.vectors.take(features, axis=0), begins, axis=0)
+    def embed(self, words: np.ndarray, groups: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Sum of the vectors of word hashes, for each row of word numbers in ``groups``."""
+        features = np.append((words % np.uint64(FEATURES)).astype(np.int64), FEATURES)
+        return self.vectors.take(features[groups], axis=0).sum(axis=-2)
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:
@@ -73,50 +78,31 @@ def word_weights(docs: DataFrame) -> np.ndarray:
 
 
 def latent_space(docs: DataFrame, seed: int = 7) -> LatentSpace:
-    """Randomised SVD of the block vectors A of all texts.
+    """Randomised SVD of the block vectors of all texts.
 
-    Every task sums its share of A'(A R) for one random matrix R; the sums are the only thing
-    that leaves the tasks, and their size depends on FEATURES and RANK alone.  The leading
-    right singular vectors of A follow from R and that product (Nystroem's method).
+    Every task sums the product of its part of the sketch with itself, which has RANK x RANK
+    numbers however large the corpus is.  Directions are scaled alike, so that what all texts of a
+    language share does not prevail.
     """
-    weights = word_weights(docs)
-    random = np.random.default_rng(seed).standard_normal((FEATURES, RANK)).astype(np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast((weights, LatentSpace(random * weights[:, None])))
+    weights = np.append(word_weights(docs), np.float32(0))
+    random = np.random.default_rng(seed).standard_normal((FEATURES + 1, RANK)).astype(np.float32) * weights[:, None]
+    shared = docs.sparkSession.sparkContext.broadcast(LatentSpace(random))
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, space = shared.value
-        total = np.zeros((FEATURES, RANK))
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((RANK, RANK))
         for batch in batches:
             for _, _, data, offsets in runs(batch["text"], RUN_BYTES):
                 words = _words(data, offsets)
-                begins, _ = _blocks(words)
-                if not len(begins):
-                    continue
-                block = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(words.hashes))))
-                features = (words.hashes % np.uint64(FEATURES)).astype(np.uint16)
-                order = np.argsort(features, kind="stable")
-                edge = np.flatnonzero(np.diff(features[order].astype(np.int64), prepend=-1))
-                sums = np.add.reduceat(space.embed(words, begins).take(block[order], axis=0), edge, axis=0)
-                total[features[order][edge]] += sums
-        total *= weights[:, None]
-        yield pa.record_batch(
-            [pa.array(np.arange(FEATURES)), *(pa.array(total[:, k].astype(np.float32)) for k in range(RANK))],
-            names=["feature", *(f"d{k}" for k in range(RANK))],
-        )
-
-    schema = ", ".join(["feature long", *(f"d{k} float" for k in range(RANK))])
-    parts = docs.select("text").mapInArrow(project, schema)
-    rows = parts.groupBy("feature").agg(*(F.sum(f"d{k}").alias(f"d{k}") for k in range(RANK))).toArrow()
-    product = np.zeros((FEATURES, RANK))
-    product[rows["feature"].to_numpy()] = np.stack([rows[f"d{k}"].to_numpy() for k in range(RANK)], axis=1)
-    core = random.T.astype(np.float64) @ product
-    values, vectors = np.linalg.eigh((core + core.T) / 2)
+                sketch = shared.value.embed(words.hashes, _blocks(words)[0])
+                total += sketch.T @ sketch
+        yield pa.record_batch([pa.array(np.arange(RANK * RANK)), pa.array(total.ravel())], names=["cell", "value"])
+
+    rows = docs.select("text").mapInArrow(multiply, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    product = np.zeros(RANK * RANK)
+    product[rows["cell"].to_numpy()] = rows["value"].to_numpy()
+    values, vectors = np.linalg.eigh(product.reshape(RANK, RANK))  # squared singular values
     kept = values > max(values.max(), 1e-9) * 1e-6
-    left, singular, _ = np.linalg.svd(product @ (vectors[:, kept] / np.sqrt(values[kept])), full_matrices=False)
-    # Directions are scaled alike, so that what all texts of a language share does not prevail.
-    scaled = np.zeros((FEATURES, RANK), dtype=np.float32)
-    scaled[:, : left.shape[1]] = left / np.maximum(singular, 1e-9) * singular.max(initial=0)
-    return LatentSpace(np.ascontiguousarray(scaled * weights[:, None]))
+    return LatentSpace(np.ascontiguousarray(random @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)))
 
 
 @dataclass
@@ -148,7 +134,7 @@ def prepared(items: list[tuple], space: LatentSpace) -> Items:
     found: dict[int, list] = {2: [], 3: []}
     for number, words in enumerate(hashed[0]):
         for piece in np.array_split(words, -(-len(words) // PIECE)) if len(words) else []:
-            vector = space.vectors[(piece % np.uint64(FEATURES)).astype(np.int64)].sum(axis=0)
+            vector = space.embed(piece)
             found[2 if len(piece) <= BLOCK + 1 else 3].append((number, vector))
     pieces = {
         blocks: (np.array([n for n, _ in rows]), np.ascontiguousarray(_unit(np.array([v for _, v in rows])).T))
@@ -203,10 +189,10 @@ def _search(batches: Iterator[pa.RecordBatch], space: LatentSpace, items: Items)
         rows: dict[tuple[int, int], float] = {}
         for first, _, data, offsets in runs(batch["text"], RUN_BYTES):
             words = _words(data, offsets)
-            begins, doc = _blocks(words)
-            if not len(begins):
+            groups, doc = _blocks(words)
+            if not len(doc):
                 continue
-            one = space.embed(words, begins)
+            one = space.embed(words.hashes, groups)
             passages = one.copy()
             for blocks in (2, 3):
                 more = np.flatnonzero(doc[blocks - 1 :] == doc[: len(doc) - blocks + 1])
@@ -219,8 +205,8 @@ def _search(batches: Iterator[pa.RecordBatch], space: LatentSpace, items: Items)
                 for at, item in pairs.tolist():
                     d = doc[at]
                     wanted = items.words[item]
-                    begin = max(words.first[d], begins[at] - len(wanted))
-                    end = min(words.first[d + 1], begins[at] + blocks * BLOCK + len(wanted))
+                    begin = max(words.first[d], groups[at, 0] - len(wanted))
+                    end = min(words.first[d + 1], groups[at, 0] + blocks * BLOCK + len(wanted))
                     passage = words.hashes[begin:end].tolist()
                     share = common_subsequence(wanted, passage) / len(wanted)
                     if share < PARAPHRASED or rows.get((first + d, item), 0) >= share:
