@@ -9,7 +9,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+WORD_END = "</w>"  # ends the last token of a word in the vocabulary
 
 
 class WordTokenizer:
@@ -22,6 +23,9 @@ class WordTokenizer:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -30,25 +34,50 @@ class WordTokenizer:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         known = self.known
-        plain = {w: self._plain(w) for w in set().union(*words) if w not in known}
-        new = sorted({part for parts in plain.values() for part in parts if part not in known})
-        for first in range(0, len(new), 10_000):
-            part = new[first : first + 10_000]
-            codes = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            for word, code in zip(part, codes):
-                known[word] = array("I", code.ids).tobytes()
-        for word, parts in plain.items():
-            known[word] = b"".join([known[p] for p in parts])
+        parts = {w: self._parts(w) for w in set().union(*words) if w not in known}
+        letters, others = set(), set()
+        for word, (stem, end) in parts.items():
+            if end is None:
+                others.add(word)
+            else:
+                letters.add(stem)
+                if end:
+                    others.add(end)
+        self._learn_letters([w for w in letters if w not in known])
+        self._learn([w for w in others if w not in known])
+        for word, (stem, end) in parts.items():
+            if end is not None:
+                known[word] = known[stem] + known[end] if end else known[stem]
         return [np.frombuffer(b"".join([known[w] for w in ws]), dtype="<u4") for ws in words]
 
     @staticmethod
-    def _plain(word: bytes) -> tuple[bytes, ...]:
-        """ASCII letters in lower case, apart from a final comma or stop: both have their own ids."""
-        if word.isalpha():
-            return (word.lower(),)
-        if word[-1:] in (b",", b".") and word[:-1].isalpha():
+    def _parts(word: bytes) -> tuple[bytes, bytes | None]:
+        """Letters and a final comma or stop, which are encoded apart; other words have no parts."""
+        text = word.decode()
+        if text.isalpha():
+            return (word.lower(), b"")
+        if text[-1] in ",." and text[:-1].isalpha():
             return word[:-1].lower(), word[-1:]
-        return (word,)
+        return word, None
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        """Encode many words of letters as one text, and cut the ids where words end."""
+        for first in range(0, len(words), 5000):
+            part = words[first : first + 5000]
+            ids = np.array(self.tokenizer.encode(b" ".join(part).decode(), add_special_tokens=False).ids, dtype="<u4")
+            ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
+            if len(ends) != len(part):  # a letter that the tokenizer takes apart
+                self._learn(part)
+                continue
+            data, begin = ids.tobytes(), 0
+            for word, end in zip(part, ends.tolist()):
+                self.known[word] = data[begin:end]
+                begin = end
+
+    def _learn(self, words: list[bytes]) -> None:
+        codes = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        for word, code in zip(words, codes):
+            self.known[word] = array("I", code.ids).tobytes()
 
 
 @lru_cache(maxsize=2)
