@@ -28,7 +28,7 @@ BANDS = 25
 ROWS = 5
 REGISTERS = BANDS * ROWS
 SIMILARITY = 0.8
-LEADERS = 3
+LEADERS = 1
 RUN_BYTES = 1 << 22
 SIGNATURES = "doc long, tag int, bag long, total long, bands array<long>"
 
