@@ -120,3 +120,30 @@ class Words:
 def signed(x: np.ndarray) -> np.ndarray:
     """64-bit hashes as the signed integers that Spark stores."""
     return x.view(np.int64)
+
+
+def settled(keys: np.ndarray, places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tell which rows have a copy in another place, and which are ``later`` than their first.
+
+    Returns the rows to keep (a place counts once), ``copied`` and ``later``.  They stay in the
+    order of the text, since neighbours in a shuffle file compress well.
+    """
+    order = np.lexsort((*places[::-1], keys))
+    keys = keys[order]
+    equal = np.zeros(len(keys) + 1, dtype=bool)
+    equal[1:-1] = keys[1:] == keys[:-1]
+    same = equal.copy()
+    for place in places:
+        same[1:-1] &= place[order[1:]] == place[order[:-1]]
+    once = ~same[:-1]
+    equal = np.zeros(once.sum() + 1, dtype=bool)
+    kept = keys[once]
+    equal[1:-1] = kept[1:] == kept[:-1]
+    rows = order[once]
+    back = np.argsort(rows)
+    return rows[back], (equal[:-1] | equal[1:])[back], equal[:-1][back]
+
+
+def own_keys(keys: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Keys by which rows that are already settled spread over all partitions."""
+    return np.where(later, mix(keys + mix(np.arange(len(keys), dtype=np.uint64))), keys)

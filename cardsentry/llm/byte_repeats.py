@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.arrays import BYTE_VALUES, SpanHash, mix, runs, signed
+from cardsentry.llm.arrays import BYTE_VALUES, SpanHash, mix, own_keys, runs, settled, signed
 from cardsentry.llm.documents import keyed, original_id, stored
 
 HALF = 100
@@ -54,33 +54,6 @@ def _pair(ranks: SpanHash, at: np.ndarray) -> np.ndarray:
     return mix(ranks(at, at + HALF) * np.uint64(3) + ranks(at + HALF, at + LENGTH))
 
 
-def _settled(keys: np.ndarray, places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tell which rows have a copy in another place, and which are ``later`` than their first.
-
-    Returns the rows to keep (a place counts once), ``copied`` and ``later``.  They stay in the
-    order of the text, since neighbours in a shuffle file compress well.
-    """
-    order = np.lexsort((*places[::-1], keys))
-    keys = keys[order]
-    equal = np.zeros(len(keys) + 1, dtype=bool)
-    equal[1:-1] = keys[1:] == keys[:-1]
-    same = equal.copy()
-    for place in places:
-        same[1:-1] &= place[order[1:]] == place[order[:-1]]
-    once = ~same[:-1]
-    equal = np.zeros(once.sum() + 1, dtype=bool)
-    kept = keys[once]
-    equal[1:-1] = kept[1:] == kept[:-1]
-    rows = order[once]
-    back = np.argsort(rows)
-    return rows[back], (equal[:-1] | equal[1:])[back], equal[:-1][back]
-
-
-def _own_keys(keys: np.ndarray, later: np.ndarray) -> np.ndarray:
-    """Keys by which rows that are already settled spread over all partitions."""
-    return np.where(later, mix(keys + mix(np.arange(len(keys), dtype=np.uint64))), keys)
-
-
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """First round: the 100-byte rank of each stand-in, with the stretch of starts it serves."""
     for batch in batches:
@@ -109,9 +82,9 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not found:
             continue
         rows, rank, whole, first, last = (np.concatenate(x) for x in zip(*found))
-        order, copied, later = _settled(whole, [docs[rows], tags[rows], first])
+        order, copied, later = settled(whole, [docs[rows], tags[rows], first])
         rows, rank, whole, first, last = (x[order] for x in (rows, rank, whole, first, last))
-        rank = _own_keys(rank, later)
+        rank = own_keys(rank, later)
         yield from _batches(STRETCHES, signed(rank), signed(whole), first, last, docs[rows], tags[rows], copied)
 
 
@@ -130,8 +103,8 @@ def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc = np.repeat(doc, size)
             found.append((row + doc, _pair(SpanHash(BYTE_VALUES[data]), offsets[doc] + at), at))
         rows, rank, at = (np.concatenate(x) for x in zip(*found))
-        order, copied, later = _settled(rank, [docs[rows], tags[rows], at])
-        rows, rank, at = rows[order], _own_keys(rank[order], later), at[order]
+        order, copied, later = settled(rank, [docs[rows], tags[rows], at])
+        rows, rank, at = rows[order], own_keys(rank[order], later), at[order]
         yield from _batches(STARTS, signed(rank), at, docs[rows], tags[rows], copied)
 
 

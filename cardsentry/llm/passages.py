@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.arrays import SpanHash, Words, mix, runs, signed
+from cardsentry.llm.arrays import SpanHash, Words, own_keys, runs, settled, signed
 from cardsentry.llm.documents import keyed, original_id
 
 WINDOW = 20
@@ -48,39 +48,17 @@ def pieces(batches: Iterator[pa.RecordBatch], find) -> Iterator[pa.RecordBatch]:
         rows = np.concatenate([first + d for first, d, _, _ in found])
         at = np.concatenate([a for _, _, a, _ in found])
         keys = np.concatenate([k for _, _, _, k in found])
-        order = np.argsort(keys, kind="stable")  # ids need not ascend within a batch
-        order = _by_place(order, keys, docs[rows], tags[rows], at)
-        rows, at, keys = rows[order], at[order], keys[order]
-        equal = keys[1:] == keys[:-1]
-        # A document delivered twice is one document, not a copy of itself.
-        same = equal & (docs[rows[1:]] == docs[rows[:-1]]) & (tags[rows[1:]] == tags[rows[:-1]]) & (at[1:] == at[:-1])
-        later = np.concatenate([np.zeros(min(1, len(keys)), bool), equal])
-        copied = later.copy()
-        copied[:-1] |= equal & ~same
-        keys = np.where(later, mix(keys + mix(np.arange(len(keys), dtype=np.uint64))), keys)
-        # Rows leave in the order of the text, since neighbours in a shuffle file compress well.
-        kept = np.argsort(order)
-        kept = kept[~np.concatenate([np.zeros(min(1, len(keys)), bool), same])[kept]]
+        kept, copied, later = settled(keys, [docs[rows], tags[rows], at])
+        rows, at, keys = rows[kept], at[kept], own_keys(keys[kept], later)
         place = tags[rows].astype(np.int64) << 32 | at
-        for cut in range(0, len(kept), 100_000):
-            part = kept[cut : cut + 100_000]
+        for cut in range(0, len(keys), 100_000):
+            part = slice(cut, cut + 100_000)
             yield pa.record_batch(
                 [signed(keys[part]), place[part], docs[rows[part]], copied[part], later[part]],
                 names=["key", "place", "doc", "copied", "later"],
             )
 
 
-def _by_place(order, keys, docs, tags, at):
-    """Sort the runs of equal keys in ``order`` by document and position."""
-    sorted_keys = keys[order]
-    equal = np.zeros(len(order) + 1, dtype=bool)
-    equal[1:-1] = sorted_keys[1:] == sorted_keys[:-1]
-    tied = np.flatnonzero(equal[:-1] | equal[1:])
-    rows = order[tied]
-    order[tied] = rows[np.lexsort((at[rows], tags[rows], docs[rows], keys[rows]))]
-    return order
-
-
 def _anchors(data, offsets, first, end, batch):
     """Hashes of the 8 words at each cover position of documents with a window at all."""
     words = Words(data, offsets)
