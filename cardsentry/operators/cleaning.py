@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions import parsing as P
@@ -103,11 +103,11 @@ def modelling_rows(clean: DataFrame) -> DataFrame:
     return study_rows(clean).where(F.col("amount").isNotNull() & F.col("hour").isNotNull())
 
 
-def quarantine_reasons(amount_col: str = "amount", hour_col: str = "hour"):
+def quarantine_reasons(amount_col: str | Column = "amount", hour_col: str | Column = "hour"):
     """Array of failure reasons, ``bad_amount`` before ``bad_time``; empty when clean."""
     return F.array_compact(F.array(
-        F.when(F.col(amount_col).isNull(), F.lit("bad_amount")),
-        F.when(F.col(hour_col).isNull(), F.lit("bad_time")),
+        F.when(F.isnull(amount_col), F.lit("bad_amount")),
+        F.when(F.isnull(hour_col), F.lit("bad_time")),
     ))
 
 

@@ -118,8 +118,10 @@ def feature_names(fs: FeatureSet, labels: dict[str, list[str]]) -> list[str]:
 
 
 def null_inputs(fs: FeatureSet):
-    """Condition: some model input is null (such rows cannot be scored)."""
+    """Condition: some model input is null or not a number (such rows cannot be scored)."""
     cond = F.lit(False)
     for c in fs.inputs:
         cond = cond | F.col(c).isNull()
+        if c == "amount":
+            cond = cond | F.isnan(c)
     return cond

@@ -125,14 +125,10 @@ def usable_rows(rows: DataFrame, fs: FeatureSet) -> DataFrame:
     return derive_features(rows).where(~null_inputs(fs))
 
 
-# Training rows per partition: each boosting round runs several Spark jobs over the
-# training set, so tiny sets train fastest in one partition and large ones spread out.
-ROWS_PER_TRAINING_PARTITION = 500_000
-
-
-def training_partitions(spark: SparkSession, n_rows: int) -> int:
-    cap = max(1, spark.sparkContext.defaultParallelism * 2)
-    return max(1, min(cap, -(-n_rows // ROWS_PER_TRAINING_PARTITION)))
+# A fit's split candidates depend on how its rows are dealt out.  Rows go to a fixed number of
+# partitions by their content and are sorted there, so the same rows give the same trees however
+# they arrive.  Raise the number for training sets of many millions of rows.
+TRAINING_PARTITIONS = 4
 
 
 def fit(rows: DataFrame, cfg: BoostConfig, label: str = "is_fraud", mult: str | None = None) -> PipelineModel:
@@ -144,10 +140,9 @@ def fit(rows: DataFrame, cfg: BoostConfig, label: str = "is_fraud", mult: str |
     train = base.select(*[c for c in base.columns if not c.startswith("_") or c == mult],
                         F.col(label).cast("double").alias("_label"),
                         weight_column(weights, label, mult).alias("_weight"))
-    parts = training_partitions(rows.sparkSession, sum(counts.values()))
-    # A shuffle into the chosen partition count, so the stages before it keep their own
-    # parallelism.
-    usable = usable_rows(train, fs).repartition(parts).persist()
+    usable = usable_rows(train, fs)
+    content = F.xxhash64(*train.columns)
+    usable = usable.repartition(TRAINING_PARTITIONS, content).sortWithinPartitions(content, *train.columns).persist()
     try:
         return build_pipeline(cfg).fit(usable)
     finally:

@@ -2,45 +2,42 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsentry.plans.sql_common import with_clean
 from cardsentry.session import fresh_work_dir
-from cardsentry.sources.incremental import ingest_feed, read_clean, read_quarantine
+from cardsentry.sources.incremental import file_accounts, ingest_feed, read_clean
 from cardsentry.sources.tables import read_card_feed
 
-_STORES: dict[tuple[str, str], str] = {}
-
-
-def ingest_store(spark: SparkSession, data_dir: str) -> str:
-    """Ingest every delivered file of the feed into a store (once per session) and
-    return its folder."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key not in _STORES:
-        tag = hashlib.sha1(key[1].encode()).hexdigest()[:10]
-        store = fresh_work_dir(spark, f"card-store-{tag}")
-        ingest_feed(spark, read_card_feed(spark, data_dir), store)
-        _STORES[key] = store
-    return _STORES[key]
-
-
-def ingested_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_clean(spark, ingest_store(spark, data_dir))
-
 
-def ingest_card_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_card_feed(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the raw card feed into the clean table (quarantining unparseable rows) and
-    return the clean table."""
-    store = fresh_work_dir(spark, "card-store")
+    return the clean table.  A lasting ``store`` lets later runs load only new files; without
+    one, a new store is made."""
+    store = store or fresh_work_dir(spark, "card-store")
     ingest_feed(spark, read_card_feed(spark, data_dir), store)
     return read_clean(spark, store)
 
 
-def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_quarantine(spark, ingest_store(spark, data_dir))
+def resumable_feed_load(spark: SparkSession, data_dir: str, store: str | None = None, runs: int = 3) -> DataFrame:
+    """Load the feed in several runs, each resuming the store the earlier ones left, and
+    account for every delivered file."""
+    store = store or fresh_work_dir(spark, "card-store")
+    feed = read_card_feed(spark, data_dir)
+    for run in range(runs):
+        ingest_feed(spark, feed.where(F.pmod(F.xxhash64("source_file"), F.lit(runs)) == run), store)
+    return file_accounts(spark, feed, store)
+
+
+RESUMABLE_FEED_LOAD_SQL = with_clean("""
+, kept AS (SELECT txn_id, arg_min(source_file, (loaded_at, source_file)) AS source_file FROM card_txns GROUP BY txn_id),
+fate AS (SELECT k.source_file, count_if(c.amount IS NOT NULL AND c.hour IS NOT NULL) AS clean, count(*) AS n
+         FROM kept k JOIN clean c USING (txn_id) GROUP BY k.source_file)
+SELECT f.source_file, f.delivered, coalesce(clean, 0)::BIGINT AS clean, coalesce(n - clean, 0)::BIGINT AS quarantined,
+       (f.delivered - coalesce(n, 0))::BIGINT AS repeated
+FROM (SELECT source_file, count(*) AS delivered FROM card_txns GROUP BY source_file) f LEFT JOIN fate USING (source_file)
+""").replace("\n, kept AS (SELECT txn_id", ", owner AS (SELECT txn_id").replace("FROM kept k JOIN", "FROM owner k JOIN")
 
 
 INGEST_CARD_FEED_SQL = with_clean("SELECT * FROM clean WHERE amount IS NOT NULL AND hour IS NOT NULL")

@@ -8,7 +8,6 @@ model (scoring, importance, alert lists) load it instead of training it again.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from cardsentry.operators import scoring as S
 from cardsentry.operators.features import derive_features
 from cardsentry.session import fresh_work_dir, work_dir
 from cardsentry.sources import files
-from cardsentry.sources.models import load_model, load_or_train, save_model
+from cardsentry.sources.models import load_model, load_or_train, model_exists, save_model
 from cardsentry.sources.tables import read_card_feed, read_modelling_table
 from cardsentry.plans.sql_common import with_clean
 
@@ -92,18 +91,16 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot(clean, ["use_chip", "errors"])
 
 
-def one_hot(df: DataFrame, cols: list[str], max_levels: int = 10_000) -> DataFrame:
+def one_hot(df: DataFrame, cols: list[str]) -> DataFrame:
     """Replace each column by ``<column>_<value>`` indicators, one per distinct value.
 
-    The vocabulary (distinct values, at most ``max_levels`` per column) is the only thing
+    The vocabulary (distinct values) is the only thing
     brought to the driver; the indicators are then one projection.  A null value gets
     its own ``<column>_null`` indicator, as every level is kept.
     """
     indicators = []
     for c in cols:
-        levels = [r[0] for r in df.select(c).distinct().limit(max_levels + 1).collect()]
-        if len(levels) > max_levels:
-            raise ValueError(f"{c} has more than {max_levels} levels")
+        levels = [r[0] for r in df.select(c).distinct().collect()]
         for v in sorted(levels, key=lambda x: (x is None, x)):
             name = f"{c}_{'null' if v is None else v}"
             cond = F.col(c).isNull() if v is None else (F.col(c) == v)
@@ -168,8 +165,16 @@ def modelling_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- model store ---------------------------------------------------------------------------
 
+def fingerprint(df: DataFrame) -> str:
+    """A checksum of a table's rows in any order, so that changed data gets models of its own."""
+    rows = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    return "{}-{}".format(*df.agg(F.count("*"), F.sum(rows)).first())
+
+
 def model_path(spark: SparkSession, name: str, data_dir: str, cfg: M.BoostConfig) -> str:
-    tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{cfg.key()}".encode()).hexdigest()[:16]
+    """Where the model for the data and settings at hand is kept."""
+    read = read_modelling_table if name in SAMPLE_MODELS else read_card_feed
+    tag = hashlib.sha1(f"{fingerprint(read(spark, data_dir))}|{cfg.key()}".encode()).hexdigest()[:16]
     return work_dir(spark, "models", f"{name}-{tag}")
 
 
@@ -210,7 +215,6 @@ def _together(spark: SparkSession, jobs: list) -> None:
     """Run load-or-train calls side by side.  A boosted-tree fit on a small sample is a
     chain of one-task jobs, so concurrent fits use the cores one fit leaves idle."""
     from concurrent.futures import ThreadPoolExecutor
-    from cardsentry.sources.models import model_exists
     missing = [(path, fn) for path, fn in jobs if not model_exists(spark, path)]
     if len(missing) < 2:
         return
@@ -247,7 +251,7 @@ def _sample_model(spark: SparkSession, data_dir: str, cfg: M.BoostConfig, name:
         return model, info
 
     model, action, info = load_or_train(spark, path, train)
-    if action == "loaded":
+    if action == "loaded" and model_exists(spark, path + "_metrics/_SUCCESS"):
         row = spark.read.parquet(path + "_metrics").first()
         info = {k: row[k] for k in METRIC_KEYS}
     return model, action, info, path
@@ -297,11 +301,22 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "txn_id")
 
 
-def score_transactions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score study transactions with the saved fraud pipeline."""
+def scorable_or_quarantined(spark: SparkSession, model: PipelineModel, rows: DataFrame, quarantine_dir: str) -> DataFrame:
+    """The rows a model can score; the others are written to a quarantine table with the
+    names of the inputs they lack."""
+    good, bad = M.scorable(model, rows)
+    lacking = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in M.model_inputs(model).inputs]))
+    bad.select("txn_id", lacking.alias("missing_inputs")).write.mode("append").parquet(quarantine_dir)
+    return good
+
+
+def score_transactions_batch(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Score study transactions with the saved fraud pipeline; those with a missing input go
+    to a quarantine table instead."""
     model = fraud_model(spark, data_dir)
-    rows, _ = M.scorable(model, study_model_rows(spark, data_dir))
-    return M.score(model, rows)
+    study = C.study_rows(C.clean_transactions(read_card_feed(spark, data_dir), MODEL_COLUMNS))
+    quarantine_dir = quarantine_dir or fresh_work_dir(spark, "unscored-transactions")
+    return M.score(model, scorable_or_quarantined(spark, model, study, quarantine_dir))
 
 
 def score_and_alert_batch(spark: SparkSession, data_dir: str, cutoff: float = S.ALERT_CUTOFF) -> DataFrame:
@@ -381,12 +396,11 @@ def cross_validate_model(spark: SparkSession, data_dir: str, k: int = 5, seed: i
     """Five-fold cross-validated AUC of the champion configuration (folds refitted in
     parallel), with mean and population standard deviation.  The result is saved beside
     the models and reused by later calls with the same input and settings."""
-    from cardsentry.sources.models import model_exists
     path = model_path(spark, f"cv{k}-{seed}", data_dir, M.CHAMPION)
-    if not model_exists(spark, path):
+    if not model_exists(spark, f"{path}/_SUCCESS"):  # an interrupted save is written again
         rows = _cross_validate(spark, data_dir, k, seed)
         spark.createDataFrame(rows, "fold int, auc double, mean_auc double, std_auc double") \
-            .coalesce(1).write.mode("errorifexists").parquet(path)
+            .coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).orderBy("fold")
 
 
@@ -435,18 +449,19 @@ def holdout_model_evaluation(spark: SparkSession, data_dir: str, n_normal: int =
                                       "fraud_precision double, tn bigint, fp bigint, fn bigint, tp bigint")
 
 
-def backfill_missing_scores(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+def backfill_missing_scores(spark: SparkSession, data_dir: str, log_dir: str | None = None,
+                            store: str | None = None) -> DataFrame:
     """Score ingested 2015+ transactions that have no current champion score, appending
     to a score log; a rerun appends nothing twice.  Returns the rows this log holds."""
-    from cardsentry.plans.ingest import ingested_table
+    from cardsentry.plans.ingest import ingest_card_feed
     from cardsentry.sources.incremental import append_scores
     from cardsentry.sources.tables import read_score_log
     model = fraud_model(spark, data_dir)
-    clean = ingested_table(spark, data_dir).where(F.col("year") >= 2015)
+    clean = ingest_card_feed(spark, data_dir, store).where(F.col("year") >= 2015)
     scored_now = S.latest_scores(read_score_log(spark, data_dir), S.CHAMPION).select("txn_id")
     eligible = clean.join(scored_now, "txn_id", "left_anti")
-    usable, _ = M.scorable(model, eligible)
     log_dir = log_dir or fresh_work_dir(spark, "score-log")
+    usable = scorable_or_quarantined(spark, model, eligible, f"{log_dir.rstrip('/')}-unscored")
     append_scores(spark, M.score(model, usable), log_dir, S.CHAMPION)
     return spark.read.parquet(log_dir).select("txn_id", "model_name", "risk_score", "prediction")
 

@@ -42,7 +42,7 @@ def _write_page(spark: SparkSession, name: str, panels: list[DataFrame], keep: l
     for p in panels[1:]:
         page = page.unionByName(p)
     try:
-        page.coalesce(1).write.parquet(out_dir)
+        page.repartition(1).write.parquet(out_dir)
     finally:
         for df in keep:
             df.unpersist()

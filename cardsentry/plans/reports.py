@@ -7,9 +7,10 @@ results in DuckDB SQL over the raw tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardsentry.functions import parsing as P
 from cardsentry.operators import cleaning as C
 from cardsentry.operators import reports as R
 from cardsentry.operators.quantiles import approx_percentiles
@@ -440,3 +441,74 @@ SELECT merchant_name, count(*)::BIGINT AS volume, sum(is_fraud)::BIGINT AS fraud
        100.0::DOUBLE * sum(is_fraud) / count(*) AS rate_pct
 FROM study GROUP BY merchant_name HAVING count(*) > 50 ORDER BY rate_pct DESC, merchant_name LIMIT 10
 """)
+
+
+def refund_rate_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of refunds (negative amounts) per merchant category, and the fraud rate among them."""
+    study = _study(spark, data_dir, ["mcc", "amount", "is_fraud"]).where(F.col("amount").isNotNull())
+    refund = F.col("amount") < 0
+    per = study.groupBy("mcc").agg(
+        F.count("*").alias("total"), F.count_if(refund).alias("refunds"),
+        F.count_if(refund & (F.col("is_fraud") == 1)).alias("refund_frauds"))
+    return per.select("mcc", "total", "refunds", (100.0 * F.col("refunds") / F.col("total")).alias("refund_pct"),
+                      "refund_frauds", F.try_divide(100.0 * F.col("refund_frauds"), F.col("refunds")).alias("refund_fraud_pct"))
+
+
+REFUND_RATE_BY_MERCHANT_SQL = with_clean("""
+SELECT mcc, count(*) AS total, count_if(amount < 0)::BIGINT AS refunds,
+       100.0::DOUBLE * count_if(amount < 0) / count(*) AS refund_pct,
+       count_if(amount < 0 AND is_fraud = 1)::BIGINT AS refund_frauds,
+       100.0::DOUBLE * count_if(amount < 0 AND is_fraud = 1) / nullif(count_if(amount < 0), 0) AS refund_fraud_pct
+FROM study WHERE amount IS NOT NULL GROUP BY mcc
+""")
+
+
+def ingest_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined transactions per delivered file and reason, with their share of the file."""
+    kept = C.kept_copies(read_card_feed(spark, data_dir), ["time", "amount"])
+    parsed = kept.select("source_file", C.quarantine_reasons(P.parse_amount("amount"), P.parse_hour("time")).alias("reasons"))
+    per = parsed.groupBy("source_file").agg(
+        F.count("*").alias("transactions"),
+        *[F.count_if(F.array_contains("reasons", r)).alias(r) for r in ("bad_amount", "bad_time")])
+    rows = per.unpivot(["source_file", "transactions"], ["bad_amount", "bad_time"], "reason", "quarantined")
+    return rows.where("quarantined > 0").select(
+        "source_file", "reason", "quarantined", "transactions",
+        (100.0 * F.col("quarantined") / F.col("transactions")).alias("share_pct"))
+
+
+INGEST_QUARANTINE_SUMMARY_SQL = with_clean("""
+, fate AS (SELECT source_file, amount IS NULL AS bad_amount, hour IS NULL AS bad_time FROM parsed),
+per AS (SELECT source_file, count(*) AS transactions, count_if(bad_amount) AS a, count_if(bad_time) AS t FROM fate GROUP BY 1)
+SELECT source_file, reason, n::BIGINT AS quarantined, transactions, 100.0::DOUBLE * n / transactions AS share_pct
+FROM (SELECT source_file, 'bad_amount' AS reason, a AS n, transactions FROM per
+      UNION ALL SELECT source_file, 'bad_time', t, transactions FROM per) WHERE n > 0
+""").replace("\n, fate", ", fate")
+
+
+def card_velocity(spark: SparkSession, data_dir: str, min_txns: int = 3) -> DataFrame:
+    """Transactions and amount per card and day and over the last seven dates, with the fraud
+    rate of days that reach ``min_txns`` transactions and of the others."""
+    study = _study(spark, data_dir, ["user_id", "card", "year", "month", "day", "amount", "is_fraud"])
+    date = F.make_date("year", "month", "day")
+    days = study.groupBy("user_id", "card", date.alias("txn_date")).agg(
+        F.count("*").alias("n_txns"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(18,2)").alias("amount"),
+        F.count_if(F.col("is_fraud") == 1).alias("frauds"))
+    week = Window.partitionBy("user_id", "card").orderBy(F.unix_date("txn_date")).rangeBetween(-6, 0)
+    days = days.select(
+        "*", F.sum("n_txns").over(week).alias("n_txns_7d"), F.sum("amount").over(week).cast("decimal(18,2)").alias("amount_7d"),
+        F.when(F.col("n_txns") >= min_txns, 1).otherwise(0).alias("high_velocity"))
+    rates = days.groupBy("high_velocity").agg((100.0 * F.sum("frauds") / F.sum("n_txns")).alias("group_rate_pct"))
+    # Two rows at most.
+    return days.join(F.broadcast(rates), "high_velocity").select(
+        "user_id", "card", "txn_date", "n_txns", "amount", "frauds", "n_txns_7d", "amount_7d", "high_velocity", "group_rate_pct")
+
+
+CARD_VELOCITY_SQL = with_clean("""
+, days AS (SELECT user_id, card, make_date(year, month, day) AS txn_date, count(*) AS n_txns,
+                  coalesce(sum(amount), 0)::DECIMAL(18,2) AS amount, sum(is_fraud)::BIGINT AS frauds FROM study GROUP BY 1, 2, 3),
+weeks AS (SELECT *, sum(n_txns) OVER w AS n7, sum(amount) OVER w AS a7, (n_txns >= 3)::INTEGER AS high FROM days
+          WINDOW w AS (PARTITION BY user_id, card ORDER BY txn_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))
+SELECT user_id, card, txn_date, n_txns, amount, frauds, n7::BIGINT AS n_txns_7d, a7::DECIMAL(18,2) AS amount_7d,
+       high AS high_velocity, 100.0::DOUBLE * sum(frauds) OVER h / sum(n_txns) OVER h AS group_rate_pct
+FROM weeks WINDOW h AS (PARTITION BY high)
+""").replace("\n, days", ", days")

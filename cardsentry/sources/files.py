@@ -27,6 +27,10 @@ EXPORT_TYPES = {
 }
 
 
+# Text comes back as it was: padding, quotes, backslashes and line breaks included.
+EXACT_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """The raw 15-column card CSV with its headers, as text where the file has text.
     Columns come back under this library's names; file splits replace chunked reads."""
@@ -39,12 +43,12 @@ def write_sample_csv(df: DataFrame, path: str) -> str:
     """Write the modelling sample as headed CSV under the raw headers (no index column)."""
     cols = [c for c in EXPORT_COLUMNS if c in df.columns]
     out = df.select(*[F.col(c).alias(S.EXPORT_HEADERS[c]) for c in cols])
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    out.write.mode("errorifexists").options(**EXACT_TEXT).csv(path)
     return path
 
 
 def read_sample_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported modelling sample back into typed rows under our names."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**EXACT_TEXT, multiLine=True, inferSchema=False).csv(path)
     named = rename_columns(normalize_columns(raw), S.NORMALISED_TO_OURS)
     return named.select(*[F.col(c).try_cast(EXPORT_TYPES[c]).alias(c) for c in EXPORT_COLUMNS if c in named.columns])
