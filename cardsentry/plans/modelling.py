@@ -305,7 +305,8 @@ def scorable_or_quarantined(spark: SparkSession, model: PipelineModel, rows: Dat
     """The rows a model can score; the others are written to a quarantine table with the
     names of the inputs they lack."""
     good, bad = M.scorable(model, rows)
-    lacking = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in M.model_inputs(model).inputs]))
+    lacking = F.array_compact(F.array(*[
+        F.when(F.col(c).isNull() | (F.isnan(c) if c == "amount" else F.lit(False)), F.lit(c)) for c in M.model_inputs(model).inputs]))
     bad.select("txn_id", lacking.alias("missing_inputs")).write.mode("append").parquet(quarantine_dir)
     return good
 

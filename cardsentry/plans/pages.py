@@ -62,6 +62,7 @@ def dashboard_view(spark: SparkSession, data_dir: str, years=(), lo=None, hi=Non
                    clean: DataFrame | None = None):
     """Clean rows of every year (the baseline) and the filtered study view.
 
+    ``filters`` of the page functions are this function's ``years``, ``lo``, ``hi`` and ``channels``.
     With ``clean`` given (for example the ingested clean table, already de-duplicated
     and partitioned by year) it is used as it is; otherwise the raw feed is cleaned once
     and kept for the refresh.
@@ -75,10 +76,10 @@ def dashboard_view(spark: SparkSession, data_dir: str, years=(), lo=None, hi=Non
 
 
 def executive_page(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   clean: DataFrame | None = None) -> DataFrame:
+                   clean: DataFrame | None = None, filters: dict | None = None) -> DataFrame:
     """Class shares, monthly trend, headline figures, yearly delta, financial impact and
     the champion scorecard over the dashboard's default view."""
-    clean, view = dashboard_view(spark, data_dir, clean=clean)
+    clean, view = dashboard_view(spark, data_dir, clean=clean, **(filters or {}))
     scored = _scored_view(spark, data_dir, view)
     panels = [
         long_panel("class_distribution", R.class_distribution(view), ["is_fraud"], ["n", "pct"]),
@@ -95,10 +96,10 @@ def executive_page(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def fraud_analysis_page(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        clean: DataFrame | None = None) -> DataFrame:
+                        clean: DataFrame | None = None, filters: dict | None = None) -> DataFrame:
     """Amount box figures (clipped at 500), yearly trend, rates by channel and hour, and
     the top error combinations over the default view."""
-    clean, view = dashboard_view(spark, data_dir, clean=clean)
+    clean, view = dashboard_view(spark, data_dir, clean=clean, **(filters or {}))
     panels = [
         long_panel("amount_box", R.amount_box_stats(view, cap=500), ["is_fraud"],
                    ["n", "q1", "median", "q3", "mean", "lower_whisker", "upper_whisker", "n_outliers"]),
@@ -111,9 +112,9 @@ def fraud_analysis_page(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def merchant_profile_page(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          clean: DataFrame | None = None) -> DataFrame:
+                          clean: DataFrame | None = None, filters: dict | None = None) -> DataFrame:
     """Riskiest categories, merchants with most frauds and frauds per state."""
-    clean, view = dashboard_view(spark, data_dir, clean=clean)
+    clean, view = dashboard_view(spark, data_dir, clean=clean, **(filters or {}))
     panels = [
         long_panel("top_mcc", R.top_mcc(view), ["mcc"], ["volume", "frauds", "rate_pct"]),
         long_panel("top_merchants", R.top_merchants(view), ["merchant_name"], ["frauds"]),
@@ -123,10 +124,10 @@ def merchant_profile_page(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def explorer_page(spark: SparkSession, data_dir: str, pattern: str = "^-9", out_dir: str | None = None,
-                  clean: DataFrame | None = None) -> DataFrame:
+                  clean: DataFrame | None = None, filters: dict | None = None) -> DataFrame:
     """Alert figures, score histogram, top 20 risky rows, the plot sample and a merchant
     search over scored rows of the default view."""
-    clean, view = dashboard_view(spark, data_dir, clean=clean)
+    clean, view = dashboard_view(spark, data_dir, clean=clean, **(filters or {}))
     scored = _scored_view(spark, data_dir, view).persist(StorageLevel.MEMORY_AND_DISK)
     hist = scored.groupBy("is_fraud", score_bin("risk_score", 50).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     panels = [
@@ -141,11 +142,11 @@ def explorer_page(spark: SparkSession, data_dir: str, pattern: str = "^-9", out_
 
 
 def model_performance_page(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           clean: DataFrame | None = None) -> DataFrame:
+                           clean: DataFrame | None = None, filters: dict | None = None) -> DataFrame:
     """ROC curve, confusion matrix and threshold sweep of the logged champion scores,
     plus the refitted champion's feature importance and cross-validated AUC."""
     from cardsentry.plans import modelling as PM
-    clean, view = dashboard_view(spark, data_dir, clean=clean)
+    clean, view = dashboard_view(spark, data_dir, clean=clean, **(filters or {}))
     scored = _scored_view(spark, data_dir, view).persist(StorageLevel.MEMORY_AND_DISK)
     model, path = PM.feed_model(spark, data_dir, M.CHAMPION, "champion")
     panels = [

@@ -53,3 +53,11 @@ def test_shuffle_rows_positions(spark):
     pos = SA.shuffle_rows(df).collect()
     assert sorted(r.position for r in pos) == list(range(300))
     assert [r.txn_id for r in sorted(pos, key=lambda r: r.position)][:10] != list(range(10))
+
+
+def test_sample_csv_keeps_odd_text(spark):
+    odd = ["  padded ", 'a "quoted" one', "back\\slash\\", "two\nlines", "comma, here", "Zürich"]  # made up for the test
+    rows = spark.createDataFrame([(i, " 9:05", t) for i, t in enumerate(odd)], "txn_id long, time string, merchant_city string")
+    path = os.path.join(tempfile.mkdtemp(prefix="sample-"), "out")
+    files.write_sample_csv(rows, path)
+    assert sorted(map(tuple, files.read_sample_csv(spark, path).collect())) == sorted(map(tuple, rows.collect()))

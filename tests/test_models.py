@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardsentry.operators import modelling as M
 from cardsentry.operators.features import FEATURE_SETS, derive_features, encoder_stages
 from cardsentry.operators.evaluation import roc_auc
+from cardsentry.plans import modelling
 from cardsentry.sources.models import load_model, load_or_train, save_model
 
 QUICK = dataclasses.replace(M.SERVING_MODEL, max_iter=5, max_bins=32)
@@ -111,3 +112,46 @@ def test_feature_importance_names_real_inputs(spark):
     assert imp and all(r.splits >= 1 and 0 <= r.gain <= 1 for r in imp)
     known = set(FEATURE_SETS["serving"].numeric)
     assert all(r.feature in known or "=" in r.feature for r in imp)
+
+
+def test_scores_do_not_depend_on_how_rows_arrive(spark):
+    rows = _sample(spark, 12_000)
+    a, b = (M.score(M.fit(df, QUICK), rows) for df in (rows.repartition(2), rows.repartition(9, "amount")))
+    both = a.join(b.withColumnRenamed("risk_score", "other"), "txn_id")
+    assert both.where(F.abs(F.col("risk_score") - F.col("other")) > 1e-9).count() == 0
+
+
+def _sample_folder(spark, n):
+    """A folder with a made-up modelling sample of n rows."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    rows = _sample(spark, n).drop("txn_id").withColumns({
+        "user_id": F.lit(1), "card": F.lit(0), "time": F.lit("10:00"), "merchant_name": F.lit("7"), "merchant_city": F.lit("X"),
+        "merchant_state": F.lit("CA"), "zip": F.lit(1), "mcc": F.lit(5), "errors": F.coalesce("errors", F.lit("None")),
+    })
+    rows.write.parquet(f"{folder}/fraud_sample.parquet")
+    return folder
+
+
+def test_changed_data_gets_a_model_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(modelling.M, "SERVING_MODEL", QUICK)
+    monkeypatch.setattr(modelling, "SAMPLE_MODELS", {"serving": QUICK})
+    small, large = _sample_folder(spark, 300), _sample_folder(spark, 500)
+    first = modelling.train_serving_model(spark, small).first()
+    assert first.n_train + first.n_test == 300
+    spark.read.parquet(f"{large}/fraud_sample.parquet").write.mode("overwrite").parquet(f"{small}/fraud_sample.parquet")
+    second = modelling.train_serving_model(spark, small).first()
+    assert second.n_train + second.n_test == 500
+    # A model saved without metrics is loaded as it is.
+    path = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
+    save_model(modelling.serving_model(spark, small)[0], path)
+    assert modelling.load_or_train_model(spark, small, path).first().action == "loaded"
+
+
+def test_rows_with_missing_inputs_are_quarantined(spark):
+    rows = _sample(spark, 300)
+    model = M.fit(rows, QUICK)
+    odd = rows.limit(20).withColumn("amount", F.when(F.col("txn_id") == 3, None).when(F.col("txn_id") == 4, float("nan")).otherwise(F.col("amount")))
+    out = os.path.join(tempfile.mkdtemp(prefix="quarantine-"), "q")
+    good = modelling.scorable_or_quarantined(spark, model, odd, out)
+    assert M.score(model, good).count() == 18
+    assert sorted((r.txn_id, r.missing_inputs) for r in spark.read.parquet(out).collect()) == [(3, ["amount"]), (4, ["amount"])]

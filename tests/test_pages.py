@@ -25,3 +25,10 @@ def test_exploration_report_matches_reports(spark, small_dir):
         assert got[(r.use_chip, "total")] == r.total and got[(r.use_chip, "rate_pct")] == r.rate_pct
     profile = {r.metric: r.value for r in page.where("panel = 'table_profile'").collect()}
     assert profile["n_columns"] == 18.0
+
+
+def test_filtered_page_agrees_with_the_filtered_reports(spark, small_dir):
+    chosen = {"years": (2017,), "channels": ("Chip Transaction",)}
+    page = pages.executive_page(spark, small_dir, filters=chosen)
+    total = page.where("panel = 'kpis' and metric = 'total'").first().value
+    assert total == reports.dashboard_filter(spark, small_dir, **chosen).count() > 0
