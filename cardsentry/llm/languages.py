@@ -141,14 +141,17 @@ def predict(docs: DataFrame, model: CodeLengths | None, keep: list[str] | None =
     shared = docs.sparkSession.sparkContext.broadcast(model)
     row = F.struct(*keep).alias("row")
     letters = F.coalesce(F.col("text").rlike(HAS_LETTER), F.lit(False)).alias("letters")
-    source = docs.select(row, F.col("text").cast("string").alias("text"), letters)
+    # Texts that are kept travel once, within their row.
+    within = "text" in keep
+    source = docs.select(row, letters) if within else docs.select(row, letters, F.col("text").cast("string").alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         size = m.size
         for batch in batches:
             total = np.zeros((batch.num_rows, len(m.languages)))
-            for first, end, data, offsets in runs(batch["text"], RUN_BYTES):
+            texts = batch["row"].field("text") if within else batch["text"]
+            for first, end, data, offsets in runs(texts, RUN_BYTES):
                 if not len(data):
                     continue
                 c3, c2, c1 = (m.symbols[c] for c in _contexts(data, offsets))

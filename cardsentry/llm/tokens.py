@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 650_000
 WORD_END = "</w>"  # ends the last token of a word in the vocabulary
 
 
