@@ -121,10 +121,12 @@ def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> CodeLengths
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     wanted = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, sample_texts / n)])
     counts = count_sequences(labelled.where(share < wanted[F.col("lang")])).toArrow()
-    languages = sorted(set(counts["lang"].to_pylist()))
-    if not languages:
+    if not counts.num_rows:
         return None
-    lang = np.searchsorted(np.array(languages), np.array(counts["lang"].to_pylist()))
+    lang = counts["lang"].combine_chunks().dictionary_encode()
+    names = lang.dictionary.to_pylist()
+    languages = sorted(names)
+    lang = np.array([languages.index(name) for name in names])[lang.indices.to_numpy()]
     return code_lengths(languages, lang, counts["code"].to_numpy(), counts["n"].to_numpy())
 
 
