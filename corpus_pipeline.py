@@ -17,17 +17,8 @@ from cardsentry.llm.documents import stored
 TOKENIZER = "word_bpe_49k.json"
 
 
-TEXTS_PER_BATCH = 1000
-
-
-def _small_batches(spark: SparkSession) -> None:
-    """Documents can be long; Spark's 10,000 rows in a batch would fill an executor's memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a recognised language, which replaces the one they came with."""
-    _small_batches(spark)
     model = languages.train(docs)
     found = languages.predict(docs, model).where(F.col("lang_pred") != languages.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
@@ -44,13 +35,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    _small_batches(spark)
     return near_duplicates.one_of_each_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    _small_batches(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = contamination.contaminated(docs, benchmark).select(F.col("doc_id").alias("found")).distinct()
     return docs.join(found, F.col("doc_id") == F.col("found"), "left_anti")
@@ -58,7 +47,6 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place them in sequences of at most 2048 tokens."""
-    _small_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
