@@ -29,7 +29,7 @@ ROWS = 5
 REGISTERS = BANDS * ROWS
 SIMILARITY = 0.8
 LEADERS = 1
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 20
 SIGNATURES = "doc long, tag int, bag long, total long, bands array<long>"
 
 
