@@ -91,6 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE)
                     [*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.binary())],
                     names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"],
                 )
+        encode.forget()  # the worker lives on, beside tasks that need the memory
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
@@ -118,9 +119,15 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE, ids: bool = True) -> DataFrame:
-    """Tokenize, cut and pack whole documents; ``ids=False`` leaves the token ids out."""
+    """Tokenize, cut and pack whole documents; ``ids=False`` leaves the token ids out.
+
+    Places are found for narrow rows, and the token ids join them afterwards.
+    """
     pieces = token_pieces(docs, tokenizer_file, capacity)
-    return packed(stored(pieces if ids else pieces.drop("ids"), "token-pieces"), capacity)
+    if not ids:
+        return packed(stored(pieces.drop("ids"), "token-pieces"), capacity)
+    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    return packed(pieces.drop("ids"), capacity).join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
 def packed_documents(spark, sf_dir: str) -> DataFrame:

@@ -50,6 +50,10 @@ class WordTokenizer:
                 known[word] = known[stem] + known[end] if end else known[stem]
         return [np.frombuffer(b"".join([known[w] for w in ws]), dtype="<u4") for ws in words]
 
+    def forget(self) -> None:
+        """Free the remembered words."""
+        self.known.clear()
+
     @staticmethod
     def _parts(word: bytes) -> tuple[bytes, bytes | None]:
         """Letters and a final comma or stop, which are encoded apart; other words have no parts."""
