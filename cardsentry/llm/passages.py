@@ -66,8 +66,9 @@ def _anchors(data, offsets, first, end, batch):
     at = np.arange(len(doc)) - words.first[doc]
     size = np.diff(words.first)[doc]
     chosen = np.flatnonzero(np.isin(at % PERIOD, COVER) & (at + ANCHOR <= size) & (size >= WINDOW))
-    # 48 bits are enough for a filter: a chance match only adds windows to compare.
-    return doc[chosen], at[chosen], SpanHash(words.hashes)(chosen, chosen + ANCHOR) >> np.uint64(16)
+    # 48 bits are enough for a filter: a chance match only adds windows to compare.  The zeros
+    # are the low bits, next to what neighbouring rows share, so that they compress away.
+    return doc[chosen], at[chosen], SpanHash(words.hashes)(chosen, chosen + ANCHOR) & np.uint64(2**64 - 2**16)
 
 
 def _windows(data, offsets, first, end, batch):
