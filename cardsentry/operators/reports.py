@@ -62,12 +62,12 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 # ---- dashboard filters -----------------------------------------------------------------
 
-def amount_bounds(df: DataFrame, q: float = 0.99) -> tuple[float | None, float | None]:
-    """Minimum and interpolated q-percentile of non-null amounts (two numbers to the driver)."""
-    hist = value_histogram(df, "amount")
-    row = hist.agg(F.min("amount").cast("double").alias("lo"),
-                   F.percentile(F.col("amount").cast("double"), F.lit(q), F.col("cnt")).alias("hi")).first()
-    return row["lo"], row["hi"]
+def amount_bounds(df: DataFrame, q: float = 0.99) -> Column:
+    """Minimum ``lo`` and interpolated q-percentile ``hi`` of non-null amounts, as a scalar
+    subquery, so that Spark can reuse the shuffles of ``df`` in the query around it."""
+    return value_histogram(df, "amount").agg(F.struct(
+        F.min("amount").cast("double").alias("lo"),
+        F.percentile(F.col("amount").cast("double"), F.lit(q), F.col("cnt")).alias("hi"))).scalar()
 
 
 def filter_options(study: DataFrame) -> DataFrame:
@@ -96,14 +96,9 @@ def filter_years(df: DataFrame, years: Sequence[int] = ()) -> DataFrame:
 
 def filter_amount(df: DataFrame, lo: float | None = None, hi: float | None = None) -> DataFrame:
     """Rows with lo <= amount <= hi; defaults are the minimum and 99th percentile of df."""
-    if lo is None or hi is None:
-        d_lo, d_hi = amount_bounds(df)
-        lo = d_lo if lo is None else lo
-        hi = d_hi if hi is None else hi
-    if lo is None or hi is None:
-        return df.where(F.lit(False))
-    amount = F.col("amount").cast("double")
-    return df.where(amount.between(F.lit(float(lo)), F.lit(float(hi))))
+    bounds = amount_bounds(df) if lo is None or hi is None else None
+    return df.where(F.col("amount").cast("double").between(
+        bounds["lo"] if lo is None else F.lit(float(lo)), bounds["hi"] if hi is None else F.lit(float(hi))))
 
 
 def filter_channels(df: DataFrame, channels: Sequence[str] | None = None) -> DataFrame:

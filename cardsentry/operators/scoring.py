@@ -80,9 +80,9 @@ def search_merchant(scored: DataFrame, pattern: str = "^-9", k: int = 50) -> Dat
     """Scored rows whose merchant matches a regular expression (case ignored), the k
     riskiest, with the number of matches before the cut on every row."""
     matches = scored.where(F.col("merchant_name").rlike("(?i)" + pattern))
-    n_matches = matches.count()
+    n_matches = matches.agg(F.count("*")).scalar()
     top = matches.orderBy(F.desc("risk_score"), F.asc("txn_id")).limit(k)
-    return (alert_view(top).withColumn("n_matches", F.lit(n_matches).cast("bigint"))
+    return (alert_view(top).withColumn("n_matches", n_matches)
             .orderBy(F.desc("risk_score"), F.asc("txn_id")))
 
 

@@ -15,7 +15,7 @@ def _rows(spark, rows, schema):
 def test_amount_filter_default_bounds(spark):
     df = _rows(spark, [(i, 2016, "Chip Transaction", a, 0) for i, a in enumerate([1.0, 2.0, 4.0, 10.0])],
                "txn_id long, year int, use_chip string, amount double, is_fraud int")
-    lo, hi = R.amount_bounds(df)
+    lo, hi = df.select(R.amount_bounds(df)).first()[0]
     assert lo == 1.0 and math.isclose(hi, 9.82)
     assert sorted(r.txn_id for r in R.filter_amount(df).collect()) == [0, 1, 2]
 
