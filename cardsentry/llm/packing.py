@@ -66,11 +66,12 @@ def pattern_slots(patterns: list[tuple[int, list[int]]]) -> list[tuple[int, int,
     return slots
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE, remember: bool = False) -> DataFrame:
     """Tokenize whole documents, end each with id 1 and cut it into pieces of ``capacity``.
 
     A null or blank text is the end id alone.  ``ids`` holds the piece's ids as
-    little-endian 32-bit integers.
+    little-endian 32-bit integers.  With ``remember``, a Python worker keeps the words that it
+    has encoded for its next task, which saves time and costs memory in the steps that follow.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -91,7 +92,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE)
                     [*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.binary())],
                     names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"],
                 )
-        encode.forget()  # the worker lives on, beside tasks that need the memory
+        if not remember:
+            encode.forget()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
@@ -123,7 +125,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
 
     Places are found for narrow rows, and the token ids join them afterwards.
     """
-    pieces = token_pieces(docs, tokenizer_file, capacity)
+    pieces = token_pieces(docs, tokenizer_file, capacity, remember=not ids)
     if not ids:
         return packed(stored(pieces.drop("ids"), "token-pieces"), capacity)
     pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
