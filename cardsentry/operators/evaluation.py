@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -223,3 +224,19 @@ def split_summary(split: DataFrame) -> DataFrame:
     return (split.groupBy("split").agg(F.count(F.lit(1)).cast("bigint").alias("n"),
                                        F.sum("is_fraud").cast("bigint").alias("frauds"))
             .withColumn("rate_pct", F.try_divide(F.lit(100.0) * F.col("frauds"), F.col("n"))))
+
+
+def calibrated(scored: DataFrame, score: str = "risk_score", label: str = "is_fraud") -> DataFrame:
+    """The fraud probability of each distinct score: ``score, n, frauds, probability``.
+
+    Isotonic regression: the values that never fall as the score rises and have the least
+    squared error over all rows.  Scores are counted first; the driver receives only the
+    steps of the fitted curve.  Without rows the result is empty.
+    """
+    table = materialize(score_table(scored, (), score, label).select(
+        F.col(score).cast("double").alias(score), (F.col("pos") + F.col("neg")).alias("n"), F.col("pos").alias("frauds")))
+    if table.isEmpty():
+        return table.withColumn("probability", F.lit(None).cast("double"))
+    rates = table.withColumns({"_rate": F.col("frauds") / F.col("n"), "_weight": F.col("n").cast("double")})
+    curve = IsotonicRegression(featuresCol=score, labelCol="_rate", weightCol="_weight", predictionCol="probability").fit(rates)
+    return curve.transform(rates).drop("_rate", "_weight")

@@ -342,3 +342,11 @@ SELECT printf('%04d-%02d', e.year, e.month) AS period, count(*)::BIGINT AS n, av
        count(*) FILTER (WHERE e.score_dec >= 0.7)::DOUBLE / count(*) AS alert_share, any_value(a.auc) AS auc
 FROM evaluation e JOIN a USING (year, month) GROUP BY e.year, e.month
 """, scored=True)
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real fraud probability behind each current score in the study period.
+
+    A model trained on a rebalanced sample overstates the risk; these values correct it.
+    """
+    return E.calibrated(evaluation_rows(spark, data_dir))

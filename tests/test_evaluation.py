@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from cardsentry.operators import evaluation as E
 from cardsentry.operators import scoring as S
+from cardsentry.plans import evaluation as PE
 
 
 def brute_auc(rows):
@@ -96,3 +97,31 @@ def test_decisions_round_and_threshold(spark):
     df = spark.createDataFrame([(1, 0.5), (2, 0.50004)], "txn_id long, risk_score double")
     got = {r.txn_id: (r.score_risque, r.decision) for r in S.decide(df).collect()}
     assert got == {1: (0.5, "NORMAL"), 2: (0.5, "FRAUDE")}
+
+
+def test_calibrated_scores_equal_the_max_min_formula(spark):
+    rng = random.Random(3)
+    rows = [(rng.randint(1, 30) / 32, int(rng.random() < 0.4)) for _ in range(300)]
+    got = sorted(E.calibrated(spark.createDataFrame(rows, "risk_score double, is_fraud int")).collect())
+    counts = [(s, sum(x == s for x, _ in rows), sum(f for x, f in rows if x == s)) for s in sorted({x for x, _ in rows})]
+    assert [tuple(r[:3]) for r in got] == counts
+
+    def mean(a, b):
+        return sum(f for _, _, f in counts[a:b + 1]) / sum(n for _, n, _ in counts[a:b + 1])
+
+    last = len(counts)
+    for i, r in enumerate(got):
+        want = max(min(mean(a, b) for b in range(i, last)) for a in range(i + 1))
+        assert math.isclose(r.probability, want, abs_tol=1e-12)
+
+
+def test_calibrated_scores_of_no_rows_and_of_one_class(spark):
+    schema = "risk_score double, is_fraud int"
+    assert E.calibrated(spark.createDataFrame([], schema)).collect() == []
+    one = E.calibrated(spark.createDataFrame([(0.5, 1), (0.5, 1), (None, 0)], schema)).collect()
+    assert [tuple(r) for r in one] == [(0.5, 2, 2, 1.0)]
+
+
+def test_calibrated_scores_cover_every_fraud(spark, small_dir):
+    rows = PE.calibrated_scores(spark, small_dir).collect()
+    assert rows and math.isclose(sum(r.n * r.probability for r in rows), sum(r.frauds for r in rows), rel_tol=1e-9)
