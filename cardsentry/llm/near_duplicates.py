@@ -28,7 +28,6 @@ BANDS = 25
 ROWS = 5
 REGISTERS = BANDS * ROWS
 SIMILARITY = 0.8
-LEADERS = 1
 RUN_BYTES = 1 << 20
 SIGNATURES = "doc long, tag int, bag long, total long, bands array<long>"
 
@@ -141,38 +140,51 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Verified links ``a, b`` that join the texts which share a band.
+    """Verified links ``a, b`` that join all alike texts which share a band.
 
     Comparing all texts of a band with each other would square the size of a large family.
     Instead the texts of a band are numbered (``place``), those whose bands are the fullest first,
     since the original of a family shares more with its copies than they do with each other.  The
-    first LEADERS are compared with all that follow them, which compares bands of up to
-    LEADERS + 1 texts in full.  In bands that are not joined by then, the next ones lead, until
-    a pass finds no link.
+    first one leads: it is compared with all others and then leaves the band.  In each later pass
+    twice as many lead, those with the fewest relatives in the band first.  A band ends when the
+    texts left in it are joined or alone, so every two texts of a band are joined or compared.
     """
-    links = None
-    done = 0
+    links = compared = None
+    leaders = 1
     while True:
-        leads = F.col("place").between(done + 1, done + LEADERS)
-        first = members.where(leads).select("band", F.col("id").alias("a"), F.col("place").alias("before"), F.col("component").alias("other"))
-        pairs = members.join(first, "band").where("place > before and component <> other").select("a", F.col("id").alias("b")).distinct()
-        new = (
+        first = members.where(F.col("place") <= leaders).select(
+            "band", F.col("id").alias("leader"), F.col("place").alias("before"), F.col("component").alias("other"), F.col("total").alias("size")
+        )
+        # The overlap of two bags is at most the smaller one, and their union at least the larger one.
+        near = F.least("total", "size") >= SIMILARITY * F.greatest("total", "size")
+        pairs = (
+            members.join(first, "band").where(near & F.expr("place > before and component <> other"))
+            .select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
+        )
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        checked = (
             pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInArrow(_overlaps, "a long, b long, similarity double")
-            .where(F.col("similarity") >= SIMILARITY).select("a", "b").checkpoint()
+            .mapInArrow(_overlaps, "a long, b long, similarity double").checkpoint()
         )
+        compared = checked.select("a", "b") if compared is None else compared.union(checked.select("a", "b"))
+        new = checked.where(F.col("similarity") >= SIMILARITY).select("a", "b")
         links = new if links is None else links.union(new)
-        if not new.take(1):
-            return links
-        done += LEADERS
-        labels = components(links).withColumnRenamed("node", "id")
-        labelled = members.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        apart = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("place").alias("size"))
-        apart = apart.where((F.col("low") != F.col("high")) & (F.col("size") > done + 1)).select("band")
-        members = labelled.join(apart, "band").checkpoint()
+        members = members.where(F.col("place") > leaders)
+        if new.take(1):
+            labels = components(links).select(F.col("node").alias("id"), F.col("component").alias("joined"))
+            members = members.join(labels, "id", "left").withColumn("component", F.coalesce("joined", "id")).drop("joined")
+        apart = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        relatives = F.count("*").over(Window.partitionBy("band", "component"))
+        place = F.row_number().over(Window.partitionBy("band").orderBy("relatives", "place"))
+        members = (
+            members.join(apart.select("band"), "band").withColumn("relatives", relatives)
+            .withColumn("place", place).drop("relatives").checkpoint()
+        )
         if not members.take(1):
             return links
+        leaders *= 2
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -189,16 +201,16 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     # Texts with equal bags need no comparison: the first stands for all of them.
     bags = stored(
         signed_bags.withColumn("id", F.xxhash64("bag", "total")).groupBy("id")
-        .agg(F.min(F.struct("doc", "tag")).alias("first"), F.first("bands").alias("bands")),
+        .agg(F.min(F.struct("doc", "tag")).alias("first"), F.first("total").alias("total"), F.first("bands").alias("bands")),
         "bags",
     )
-    banded = bags.select("id", F.explode("bands").alias("band"))
+    banded = bags.select("id", "total", F.explode("bands").alias("band"))
     shared = banded.join(banded.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1"), "band")
     fullness = shared.groupBy("id").agg(F.sum("texts").alias("fullness"))
     place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("fullness"), "id"))
     members = (
-        shared.select("band", "id").join(fullness, "id")
-        .select("band", "id", place.alias("place"), F.col("id").alias("component")).checkpoint()
+        shared.select("band", "id", "total").join(fullness, "id")
+        .select("band", "id", "total", place.alias("place"), F.col("id").alias("component")).checkpoint()
     )
     wanted = bags.join(members.select("id").distinct(), "id").select("id", "first.*")
     candidates = stored(texts.dropDuplicates(["doc", "tag"]).join(wanted, ["doc", "tag"]).select("id", "text"), "candidates")

@@ -101,6 +101,19 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
     assert kept == sorted(set(group.values()))
 
 
+def test_every_two_texts_of_a_band_are_joined_or_compared(spark):
+    words = [f"w{i}" for i in range(100)]
+    alike = [words, words[:98], words[:96]]
+    unlike = [[f"{k}x{i}" for i in range(100)] for k in range(4)]
+    rows = [(i, " ".join(text)) for i, text in enumerate([*unlike, *alike])]
+    members = [(1, i, i + 1, i, len(text.split()) - 4) for i, text in rows]
+    links = near_duplicates._links(
+        spark.createDataFrame(members, "band long, id long, place int, component long, total long"),
+        spark.createDataFrame(rows, "id long, text string"),
+    )
+    assert {r["node"]: r["component"] for r in components(links).collect()} == {4: 4, 5: 4, 6: 4}
+
+
 def test_components_join_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (30, 35)], "a long, b long")
     got = {r["node"]: r["component"] for r in components(links).collect()}
