@@ -31,8 +31,8 @@ SLOTS = "length long, first_rank long, end_rank long, first_sequence long, offse
 def pack_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
     """Packing patterns ``(packs, lengths)`` that place every length of the histogram.
 
-    A length goes to the packs with the most room that it fits in, and opens new packs for
-    what is left.  The number of patterns depends on the capacity, not on the pieces.
+    A length goes to the packs with the most room that it fits in.  What is left opens new packs,
+    each with as many pieces as it holds.  The number of patterns depends on the capacity, not on the pieces.
     """
     room: dict[int, list[tuple[int, list[int]]]] = {}  # packs by the room left in them
     for length in sorted(histogram, reverse=True):
@@ -40,8 +40,10 @@ def pack_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int, l
         while left:
             space = max((r for r in room if r >= length and room[r]), default=None)
             if space is None:
-                fits = 1  # new packs start with one piece; later turns may add to them
-                room.setdefault(capacity - length, []).append((left, [length] * fits))
+                fits = capacity // length
+                for packs, pieces in ((left // fits, fits), (1, left % fits)):  # full packs, then the rest
+                    if packs and pieces:
+                        room.setdefault(capacity - length * pieces, []).append((packs, [length] * pieces))
                 break
             packs, lengths = room[space].pop()
             used = min(packs, left)

@@ -161,6 +161,20 @@ def test_packing_places_every_token_once(docs, texts, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+@pytest.mark.parametrize("length", [100, 300, 1000])
+def test_packing_pads_little_when_a_third_has_one_length(length):
+    rng = random.Random(length)
+    histogram = Counter(min(2048, int(rng.lognormvariate(5.5, 1)) + 1) for _ in range(20_000))
+    histogram[length] += 10_000
+    patterns = packing.pack_patterns(histogram, 2048)
+    placed = Counter()
+    for packs, lengths in patterns:
+        assert sum(lengths) <= 2048
+        placed.update({n: packs * k for n, k in Counter(lengths).items()})
+    assert placed == histogram
+    assert sum(n * k for n, k in histogram.items()) > 0.98 * 2048 * sum(packs for packs, _ in patterns)
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, empty):
     rng = random.Random(9)
     kinds = {"aa": "ka lo mi ren tu sha vor el", "bb": "que ción ado ñe los rr mente", "cc": "sch ung keit der ei pf ü"}
