@@ -1,10 +1,9 @@
 """Benchmark passages in a corpus, found by latent semantic retrieval.
 
 Passages of the corpus are TF-IDF vectors over hashed words.  A randomised singular value
-decomposition gives the directions that matter most: the vectors A of the whole corpus are
-multiplied with one random matrix R, and the singular values and vectors of the sketch A R follow
-from its small product with itself.  In these directions a passage and a benchmark item are short
-vectors, and their cosine tells which pairs are worth reading.  The candidates are then compared word by word: the longest common
+decomposition, summed over the whole corpus in one pass, gives the directions that matter most;
+in them, a passage and a benchmark item are short vectors, and their cosine tells which pairs
+are worth reading.  The candidates are then compared word by word: the longest common
 subsequence must hold most of the item, or a good part of it together with the answer.
 """
 
@@ -29,6 +28,7 @@ COPIED = 0.8  # share of an item's words, in order, that makes a copy
 PARAPHRASED = 0.5  # enough if the answer is there as well
 ITEMS_AT_ONCE = 2000
 RUN_BYTES = 1 << 19
+SUM_BYTES = 1 << 21
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -77,32 +77,58 @@ def word_weights(docs: DataFrame) -> np.ndarray:
     return np.log((counts.sum() + 1) / (counts + 1)).astype(np.float32)
 
 
+def _summed(features: np.ndarray, rows: np.ndarray, values: np.ndarray, total: np.ndarray) -> None:
+    """Add to each feature's row of ``total`` the rows of ``values`` that its occurrences name."""
+    order = np.argsort(features, kind="stable")
+    count = np.bincount(features, minlength=len(total))
+    sorted_values = values.take(rows[order], axis=0)
+    end = np.cumsum(count)
+    for feature in np.flatnonzero(count):
+        total[feature] += sorted_values[end[feature] - count[feature] : end[feature]].sum(axis=0)
+
+
 def latent_space(docs: DataFrame, seed: int = 7) -> LatentSpace:
-    """Randomised SVD of the block vectors of all texts.
+    """Randomised SVD of the block vectors A of all texts.
 
-    Every task sums the product of its part of the sketch with itself, which has RANK x RANK
-    numbers however large the corpus is.  Directions are scaled alike, so that what all texts of a
-    language share does not prevail.
+    Every task sums its share of A'(A R) for one random matrix R; the sums are the only thing
+    that leaves the tasks, and their size depends on FEATURES and RANK alone.  The leading
+    right singular vectors of A follow from R and that product (Nystroem's method).
     """
-    weights = np.append(word_weights(docs), np.float32(0))
-    random = np.random.default_rng(seed).standard_normal((FEATURES + 1, RANK)).astype(np.float32) * weights[:, None]
-    shared = docs.sparkSession.sparkContext.broadcast(LatentSpace(random))
+    weights = word_weights(docs)
+    random = np.random.default_rng(seed).standard_normal((FEATURES, RANK)).astype(np.float32)
+    shared = docs.sparkSession.sparkContext.broadcast(_with_no_word(random * weights[:, None]))
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((RANK, RANK))
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((FEATURES, RANK))
         for batch in batches:
-            for _, _, data, offsets in runs(batch["text"], RUN_BYTES):
+            for _, _, data, offsets in runs(batch["text"], SUM_BYTES):
                 words = _words(data, offsets)
-                sketch = shared.value.embed(words.hashes, _blocks(words)[0])
-                total += sketch.T @ sketch
-        yield pa.record_batch([pa.array(np.arange(RANK * RANK)), pa.array(total.ravel())], names=["cell", "value"])
-
-    rows = docs.select("text").mapInArrow(multiply, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    product = np.zeros(RANK * RANK)
-    product[rows["cell"].to_numpy()] = rows["value"].to_numpy()
-    values, vectors = np.linalg.eigh(product.reshape(RANK, RANK))  # squared singular values
+                groups, _ = _blocks(words)
+                block, place = np.nonzero(groups < len(words.hashes))
+                features = (words.hashes[groups[block, place]] % np.uint64(FEATURES)).astype(np.uint16)
+                _summed(features, block, shared.value.embed(words.hashes, groups), total)
+        yield pa.record_batch(
+            [pa.array(np.arange(FEATURES)), *(pa.array(total[:, k]) for k in range(RANK))],
+            names=["feature", *(f"d{k}" for k in range(RANK))],
+        )
+
+    schema = ", ".join(["feature long", *(f"d{k} double" for k in range(RANK))])
+    parts = docs.select("text").mapInArrow(project, schema)
+    rows = parts.groupBy("feature").agg(*(F.sum(f"d{k}").alias(f"d{k}") for k in range(RANK))).toArrow()
+    product = np.zeros((FEATURES, RANK))
+    product[rows["feature"].to_numpy()] = np.stack([rows[f"d{k}"].to_numpy() for k in range(RANK)], axis=1)
+    product *= weights[:, None]
+    core = random.T.astype(np.float64) @ product
+    values, vectors = np.linalg.eigh((core + core.T) / 2)
     kept = values > max(values.max(), 1e-9) * 1e-6
-    return LatentSpace(np.ascontiguousarray(random @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)))
+    left, singular, _ = np.linalg.svd(product @ (vectors[:, kept] / np.sqrt(values[kept])), full_matrices=False)
+    # Directions are scaled alike, so that what all texts of a language share does not prevail.
+    scaled = left / np.maximum(singular, 1e-9) * singular.max(initial=0)
+    return _with_no_word((scaled * weights[:, None]).astype(np.float32))
+
+
+def _with_no_word(vectors: np.ndarray) -> LatentSpace:
+    return LatentSpace(np.concatenate([vectors, np.zeros((1, vectors.shape[1]), np.float32)]))
 
 
 @dataclass
