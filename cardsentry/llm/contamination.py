@@ -23,10 +23,12 @@ FEATURES = 1 << 13
 RANK = 128
 BLOCK = 16  # words; passages are two or three blocks
 PIECE = 2 * BLOCK  # longest piece of an item that is looked up at once
-COSINE = 0.4
+# Half of a piece of 18 words in a passage of 48 has a cosine of 0.3; RANK directions blur it by 0.1.
+COSINE = 0.2
 COPIED = 0.8  # share of an item's words, in order, that makes a copy
 PARAPHRASED = 0.5  # enough if the answer is there as well
 ITEMS_AT_ONCE = 2000
+PAIRS_AT_ONCE = 4096
 RUN_BYTES = 1 << 19
 SUM_BYTES = 1 << 21
 
@@ -139,6 +141,20 @@ class Items:
     words: list[list[int]]
     answers: list[list[int]]
     pieces: dict[int, tuple[np.ndarray, np.ndarray]]  # blocks of a passage -> item numbers, vectors
+    sizes: np.ndarray
+    places: np.ndarray  # item, word feature -> bits of the places where the item has it
+
+    def may_hold(self, item: np.ndarray, features: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether the words from ``begin`` to ``end`` include enough of the item's, in any order."""
+        result = np.zeros(len(item), dtype=bool)
+        for cut in range(0, len(item), PAIRS_AT_ONCE):
+            part = slice(cut, cut + PAIRS_AT_ONCE)
+            at = begin[part, None] + np.arange((end[part] - begin[part]).max())
+            at = np.minimum(at, end[part, None] - 1)
+            there = np.bitwise_or.reduce(self.places.ravel().take(item[part, None] * FEATURES + features.take(at)), axis=1)
+            size = self.sizes[item[part]]
+            result[part] = np.bitwise_count(there) * -(-size // 64) >= PARAPHRASED * size
+        return result
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -166,7 +182,12 @@ def prepared(items: list[tuple], space: LatentSpace) -> Items:
         blocks: (np.array([n for n, _ in rows]), np.ascontiguousarray(_unit(np.array([v for _, v in rows])).T))
         for blocks, rows in found.items() if rows
     }
-    return Items([i for i, _, _ in items], [w.tolist() for w in hashed[0]], [a.tolist() for a in hashed[1]], pieces)
+    places = np.zeros((len(items), FEATURES), dtype=np.uint64)
+    for number, words in enumerate(hashed[0]):
+        bits = np.uint64(1) << (np.arange(len(words)) % 64).astype(np.uint64)
+        np.bitwise_or.at(places[number], (words % np.uint64(FEATURES)).astype(np.int64), bits)
+    sizes = np.array([len(words) for words in hashed[0]], dtype=np.int64)
+    return Items([i for i, _, _ in items], [w.tolist() for w in hashed[0]], [a.tolist() for a in hashed[1]], pieces, sizes, places)
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -218,6 +239,7 @@ def _search(batches: Iterator[pa.RecordBatch], space: LatentSpace, items: Items)
             groups, doc = _blocks(words)
             if not len(doc):
                 continue
+            features = (words.hashes % np.uint64(FEATURES)).astype(np.int64)
             one = space.embed(words.hashes, groups)
             passages = one.copy()
             for blocks in (2, 3):
@@ -227,13 +249,13 @@ def _search(batches: Iterator[pa.RecordBatch], space: LatentSpace, items: Items)
                     continue
                 numbers, vectors = items.pieces[blocks]
                 near, piece = np.nonzero(_unit(passages) @ vectors >= COSINE)
-                pairs = np.unique(np.stack([near, numbers[piece]], axis=1), axis=0)
-                for at, item in pairs.tolist():
-                    d = doc[at]
+                item, near = np.divmod(np.unique(numbers[piece] * len(doc) + near), len(doc))
+                begin = np.maximum(words.first[doc[near]], groups[near, 0] - items.sizes[item])
+                end = np.minimum(words.first[doc[near] + 1], groups[near, 0] + blocks * BLOCK + items.sizes[item])
+                read = items.may_hold(item, features, begin, end)
+                for d, item, a, b in zip(*(x[read].tolist() for x in (doc[near], item, begin, end))):
                     wanted = items.words[item]
-                    begin = max(words.first[d], groups[at, 0] - len(wanted))
-                    end = min(words.first[d + 1], groups[at, 0] + blocks * BLOCK + len(wanted))
-                    passage = words.hashes[begin:end].tolist()
+                    passage = words.hashes[a:b].tolist()
                     share = common_subsequence(wanted, passage) / len(wanted)
                     if share < PARAPHRASED or rows.get((first + d, item), 0) >= share:
                         continue

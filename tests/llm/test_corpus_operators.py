@@ -133,6 +133,22 @@ def test_benchmark_passages_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(12)}
 
 
+@pytest.mark.parametrize("kept", [0.55, 0.8])
+def test_paraphrased_benchmark_passages_are_found_with_their_answer(spark, kept):
+    rng = random.Random(4)
+    items, rows = [], []
+    for i in range(100):
+        words = _sentence(rng, rng.randint(18, 40)).split()
+        items.append((i, " ".join(words), answer := _sentence(rng, 2)))
+        same = set(rng.sample(range(len(words)), -int(-kept * len(words) // 1)))
+        changed = " ".join(w if k in same else _sentence(rng, 1) for k, w in enumerate(words))
+        rows.append((i, f"{_sentence(rng, 60)} {changed} {answer} {_sentence(rng, 70)}"))
+    found = contamination.contaminated(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string, answer string")
+    ).collect()
+    assert len({r["doc_id"] for r in found if r["doc_id"] == r["item_id"]}) >= 95
+
+
 def test_shards_are_even_and_slots_gapless(docs, texts, empty):
     rows = sharding.balanced_shards(docs, shards=4).collect()
     sizes, slots = Counter(), {}
