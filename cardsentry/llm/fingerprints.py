@@ -24,6 +24,7 @@ from cardsentry.llm.documents import key_columns, original_id
 FEATURE = 64  # bytes of a window
 NEIGHBOURHOOD = 64  # positions that compete
 SHORT_TEXT = 512  # characters; below this length there are too few windows to choose from
+LONG_TEXT = 2 * SHORT_TEXT  # characters; texts between the limits have both kinds of feature
 SHORT_FEATURE = 12
 VOTES = 16  # neighbourhoods a window must win to become a feature
 FILTER_BITS = 2048
@@ -96,13 +97,27 @@ def _distinct_pieces(spans: SpanHash, offsets: np.ndarray, chosen: np.ndarray) -
     return doc[first], keys[first]
 
 
-def filters(texts: pa.Array, ranks: np.ndarray) -> list[np.ndarray]:
-    """The Bloom filters of each text, as rows of 256 bytes.
+def _chains(doc: np.ndarray, keys: np.ndarray, docs: int) -> list[np.ndarray]:
+    """Bloom filters of the features of each text, which come in text order, as rows of 256 bytes."""
+    features = np.bincount(doc, minlength=docs)
+    chained = -(-features // FILTER_FEATURES)
+    begin = np.cumsum(chained) - chained
+    number = np.arange(len(doc)) - (np.cumsum(features) - features)[doc]
+    bits = np.zeros((chained.sum(), FILTER_BITS), dtype=bool)
+    for k in range(HASHES):
+        bits[begin[doc] + number // FILTER_FEATURES, (keys >> np.uint64(11 * k)) & np.uint64(FILTER_BITS - 1)] = True
+    packed = np.packbits(bits, axis=1)
+    return [packed[b : b + c] for b, c in zip(begin, chained)]
+
+
+def filters(texts: pa.Array, ranks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The Bloom filters of each text: those of its windows and those of its short pieces.
 
     In short texts, and in those that say the same throughout, every distinct 12-byte piece is
-    a feature (the whole text if it is shorter still).
+    a feature (the whole text if it is shorter still).  Texts of middle length have both kinds, so
+    that they can be compared with shorter and with longer ones.
     """
-    result: list[np.ndarray] = []
+    result: list[tuple[np.ndarray, np.ndarray]] = []
     for first, end, data, offsets in runs(texts, RUN_BYTES):
         spans = SpanHash(BYTE_VALUES[data])
         at = np.zeros(0, dtype=np.int64)
@@ -120,22 +135,11 @@ def filters(texts: pa.Array, ranks: np.ndarray) -> list[np.ndarray]:
             at = at[rank[at] < LEVELS]
         doc = np.searchsorted(offsets, at, side="right") - 1
         characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        every = np.diff(characters[offsets]) < SHORT_TEXT
-        every[np.bincount(doc, minlength=end - first) == 0] = True
-        at, doc = at[~every[doc]], doc[~every[doc]]
-        keys, more = spans(at, at + FEATURE), _distinct_pieces(spans, offsets, every)
-        doc = np.concatenate([doc, more[0]])
-        order = np.argsort(doc, kind="stable")
-        keys, doc = np.concatenate([keys, more[1]])[order], doc[order]
-        features = np.bincount(doc, minlength=end - first)
-        chained = -(-features // FILTER_FEATURES)
-        begin = np.cumsum(chained) - chained
-        number = np.arange(len(doc)) - (np.cumsum(features) - features)[doc]
-        bits = np.zeros((chained.sum(), FILTER_BITS), dtype=bool)
-        for k in range(HASHES):
-            bits[begin[doc] + number // FILTER_FEATURES, (keys >> np.uint64(11 * k)) & np.uint64(FILTER_BITS - 1)] = True
-        packed = np.packbits(bits, axis=1)
-        result += [packed[b : b + c] for b, c in zip(begin, chained)]
+        size = np.diff(characters[offsets])
+        windows = (size >= SHORT_TEXT) & (np.bincount(doc, minlength=end - first) > 0)
+        at, doc = at[windows[doc]], doc[windows[doc]]
+        pieces = _distinct_pieces(spans, offsets, ~windows | (size < LONG_TEXT))
+        result += zip(_chains(doc, spans(at, at + FEATURE), end - first), _chains(*pieces, end - first))
     return result
 
 
@@ -158,9 +162,14 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return total / len(a)
 
 
-def digest(chain: np.ndarray) -> str:
-    """A chain of filters as text."""
-    return f"{len(chain)}:{base64.b64encode(chain.tobytes()).decode()}"
+def alike(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Likeness of two texts by the first kind of feature that both have."""
+    return next((likeness(x, y) for x, y in zip(a, b) if len(x) and len(y)), 0.0)
+
+
+def digest(chains: tuple[np.ndarray, np.ndarray]) -> str:
+    """The chains of filters of a text as text, joined by a space if there are two."""
+    return " ".join(f"{len(chain)}:{base64.b64encode(chain.tobytes()).decode()}" for chain in chains if len(chain))
 
 
 def with_following(docs: DataFrame, parts: int) -> DataFrame:
@@ -246,8 +255,8 @@ def _compared(rows: list[tuple[int, str]], ranks: np.ndarray) -> pa.RecordBatch:
             pa.array([hashlib.sha256(text.encode()).hexdigest() for text in changed]),
             pa.array([digest(f) for f in own[:-1]]),
             pa.array([digest(f) for f in other]),
-            pa.array([likeness(a, b) for a, b in zip(own, other)]),
-            pa.array([likeness(a, b) for a, b in zip(own, own[1:])]),
+            pa.array([alike(a, b) for a, b in zip(own, other)]),
+            pa.array([alike(a, b) for a, b in zip(own, own[1:])]),
         ],
         names=["doc", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
     )

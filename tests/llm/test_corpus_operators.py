@@ -218,6 +218,14 @@ def test_fingerprints_compare_each_text_with_its_edit_and_the_next(docs, texts,
     assert fingerprints.compared_fingerprints(empty, parts=3).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [(505, 520), (600, 480), (1000, 1040)])
+def test_near_copies_across_a_length_limit_are_alike(spark, sizes):
+    text = _sentence(random.Random(6), 300)
+    pair = spark.createDataFrame([(i, text[:n]) for i, n in enumerate(sizes)], "doc_id long, text string")
+    first = fingerprints.compared_fingerprints(pair, parts=1).where("doc_id = 0").first()
+    assert first["near_next"] > 0.5
+
+
 def test_warc_records_refer_to_their_source(spark):
     page = "<html><head><title>T &amp; U</title><script>x<y</script></head><body><p>One<br>two <a href='/z'>z</a></p></body></html>"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nServer: s\r\n\r\n" + page.encode()  # a made-up response
