@@ -13,15 +13,14 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from cardsentry.session import path_exists
+
 MARKER = "metadata"
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
     """True when something is saved at ``path`` (a damaged save counts as present)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return path_exists(spark, path)
 
 
 def save_model(model: PipelineModel, path: str) -> str:

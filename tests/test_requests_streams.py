@@ -8,6 +8,7 @@ import tempfile
 
 from cardsentry.operators import requests as Q
 from cardsentry.streaming import intake as I
+from cardsentry.streaming import traffic as T
 
 T0 = dt.datetime(2020, 3, 1, 12, 0)
 
@@ -97,3 +98,26 @@ def test_text_that_is_no_number_is_rejected(spark):
                          for a in ("NaN", "Infinity", "12d", "0x1", " -1.5e1 ")])
     assert [got[i].reasons for i in range(4)] == [["Amount_invalid"]] * 4
     assert got[4].reasons == [] and got[4].amount == -15.0
+
+
+def test_live_traffic_equals_a_batch_count_after_late_files_redeliveries_and_restarts(spark):
+    root = tempfile.mkdtemp(prefix="traffic-")
+    src, out, checkpoint = (os.path.join(root, x) for x in ("src", "out", "checkpoint"))
+    # Made-up requests.
+    good, bad = '{"Amount": 1, "Hour": 1, "Year": 2020, "Month": 1, "Day": 2, "Use_Chip": "x"}', "{bad"
+    hour = [dt.datetime(2020, 3, 1, h, m) for h, m in ((11, 59), (12, 0), (13, 30))]
+    files = [
+        [(1, hour[0], good), (2, hour[1], bad), (2, hour[1], bad)],
+        [(3, hour[1], good), (1, hour[0], good), (4, hour[2], good)],
+        [(5, hour[0], bad), (4, hour[2], good)],  # late for the first hour
+    ]
+    assert T.read_traffic(spark, out).count() == 0
+    for k, rows in enumerate(files):
+        _write(spark, src, rows, f"f{k}")
+        if k != 1:  # the second file waits until the query is started again
+            T.run_traffic(spark, src + "/*", out, checkpoint, max_files_per_trigger=1).awaitTermination()
+    T.run_traffic(spark, src + "/*", out, checkpoint).awaitTermination()  # nothing new
+    live = sorted(map(tuple, T.read_traffic(spark, out).collect()))
+    floor = [h.replace(minute=0) for h in hour]
+    assert live == [(floor[0], 3, 2, 1, 1), (floor[1], 3, 2, 1, 1), (floor[2], 2, 1, 1, 0)]
+    assert live == sorted(map(tuple, T.hourly_traffic(spark.read.parquet(src + "/*")).collect()))
