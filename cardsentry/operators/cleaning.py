@@ -10,7 +10,7 @@ lands whole in one task.  Only the columns a caller asks for travel through the
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,18 +134,26 @@ def fill_defaults(clean: DataFrame) -> DataFrame:
     )
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Trim header names, turn spaces into ``_`` and drop ``?`` and ``,``.
+def normalized_names(names: Sequence[str]) -> list[str]:
+    """Header names trimmed, with ``_`` for spaces and without ``?`` and ``,``.
 
-    Raises when two headers normalise to the same name (``Is Fraud?`` and ``Is Fraud``).
+    Raises when two of them normalise to the same name (``Is Fraud?`` and ``Is Fraud``),
+    whatever their case, since Spark does not tell cases apart.
     """
-    names = [c.strip().replace(" ", "_").replace("?", "").replace(",", "") for c in df.columns]
-    seen = {}
-    for original, name in zip(df.columns, names):
-        if name in seen:
-            raise ValueError(f"columns {seen[name]!r} and {original!r} both normalise to {name!r}")
-        seen[name] = original
-    return df.toDF(*names)
+    seen: dict[str, str] = {}
+    result = []
+    for original in names:
+        name = original.strip().replace(" ", "_").replace("?", "").replace(",", "")
+        if name.lower() in seen:
+            raise ValueError(f"columns {seen[name.lower()]!r} and {original!r} both normalise to {name!r}")
+        seen[name.lower()] = original
+        result.append(name)
+    return result
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Normalise all column names; see ``normalized_names``."""
+    return df.toDF(*normalized_names(df.columns))
 
 
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

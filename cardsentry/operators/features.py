@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions import parsing as P
+from cardsentry.operators.binning import binning_stages
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,13 @@ SERVING = FeatureSet("serving",
                      ("amount", "hour", "year", "month", "day", "is_online", "has_error", "is_night"),
                      ("use_chip", "errors_cat"))
 
-FEATURE_SETS = {fs.name: fs for fs in (EXPLORE, MERCHANT, SERVING)}
+# The exploration inputs and what card and merchant did before the transaction.
+HISTORY = FeatureSet("history",
+                     (*EXPLORE.numeric, "hours_since_last", "card_txns_24h", "card_amount_24h", "card_mean_amount",
+                      "new_merchant", "merchant_txns", "merchant_frauds"),
+                     EXPLORE.categorical)
+
+FEATURE_SETS = {fs.name: fs for fs in (EXPLORE, MERCHANT, SERVING, HISTORY)}
 
 # Display names of derived columns.
 CATEGORY_NAMES = {"errors_cat": "errors", "mcc_cat": "mcc", "merchant_num": "merchant_id"}
@@ -90,24 +97,31 @@ class FraudFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return derive_features(dataset)
 
 
-def encoder_stages(fs: FeatureSet, features_col: str = "features") -> list:
-    """Indexers, one-hot encoders and the assembler for a feature set.
+def encoder_stages(fs: FeatureSet, cuts: dict[str, list[float]], features_col: str = "features") -> list:
+    """Binned numbers, indexers, one-hot encoders and the assembler for a feature set.
+
+    ``cuts`` has the bin borders of each numeric input (see ``binning.cut_points``).
 
     Vocabularies are the sorted distinct values of the fitting rows.  An unseen value
     gets the indexer's extra slot, which the encoder drops, so it encodes as all zeros.
     """
     cats = list(fs.categorical)
-    stages = []
+    stages = binning_stages(cuts)
     if cats:
         stages.append(StringIndexer(inputCols=cats, outputCols=[f"{c}__idx" for c in cats],
                                     handleInvalid="keep", stringOrderType="alphabetAsc"))
         stages.append(OneHotEncoder(inputCols=[f"{c}__idx" for c in cats], outputCols=[f"{c}__vec" for c in cats],
                                     dropLast=True, handleInvalid="error"))
-    stages.append(VectorAssembler(inputCols=list(fs.numeric) + [f"{c}__vec" for c in cats],
+    stages.append(VectorAssembler(inputCols=assembled(fs),
                                   outputCol=features_col, handleInvalid="error"))
     return stages
 
 
+def assembled(fs: FeatureSet) -> list[str]:
+    """The columns that make up the feature vector, in order."""
+    return [f"{c}__bin" for c in fs.numeric] + [f"{c}__vec" for c in fs.categorical]
+
+
 def feature_names(fs: FeatureSet, labels: dict[str, list[str]]) -> list[str]:
     """Names of the assembled vector's slots: numeric inputs, then ``column=value``."""
     names = [CATEGORY_NAMES.get(c, c) for c in fs.numeric]

@@ -1,7 +1,7 @@
 """Training, scoring and inspecting class-weighted boosted-tree fraud models.
 
-Models are Spark ML pipelines: ``FraudFeatures`` (derived inputs), string indexers and
-one-hot encoders fitted on training rows only, a vector assembler and a
+Models are Spark ML pipelines: ``FraudFeatures`` (derived inputs), bins for numbers, string
+indexers and one-hot encoders fitted on training rows only, a vector assembler and a
 ``GBTClassifier`` whose trees are grown with distributed split statistics.  Class
 balance enters through a weight column.  Rows that repeat (a sample drawn with
 replacement) are collapsed to one row with a multiplicity, which then multiplies the
@@ -24,26 +24,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators import evaluation as E
-from cardsentry.operators.features import (FEATURE_SETS, FeatureSet, FraudFeatures, derive_features,
+from cardsentry.operators.binning import cut_points
+from cardsentry.operators.features import (FEATURE_SETS, FeatureSet, FraudFeatures, assembled, derive_features,
                                            encoder_stages, feature_names, null_inputs)
 from cardsentry.operators.ranking import running_totals, seeded_hash
 
 
 # Bumped whenever derived inputs, encoders or the training procedure change, so saved
 # models from older code are never picked up as current.
-MODEL_CODE_VERSION = 2
+MODEL_CODE_VERSION = 3
 
 
 @dataclass(frozen=True)
 class BoostConfig:
     """Boosted-tree settings.  ``weights`` is ``balanced`` (n / (2 x class rows)) or
-    ``positive`` (frauds weighted normals / frauds)."""
+    ``positive`` (frauds weighted normals / frauds).  ``max_bins`` counts the bins of a numeric
+    input, that for missing values included.  ``keep_missing`` fits and scores rows with a
+    missing input as well."""
     feature_set: str = "merchant"
     weights: str = "balanced"
     max_iter: int = 300
     step_size: float = 0.05
     max_depth: int = 5
     max_bins: int = 64
+    keep_missing: bool = False
     seed: int = 42
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
@@ -109,15 +113,20 @@ def weight_column(weights: dict[int, float], label: str = "is_fraud", mult: str
     return w * F.col(mult).cast("double") if mult else w
 
 
-def build_pipeline(cfg: BoostConfig) -> Pipeline:
-    """Derived inputs, encoders and the boosted trees.  The trees checkpoint their
+# Trees take split candidates from a sample of this number squared.  The inputs are binned, so
+# all that matters is that the sample holds every bin.
+SAMPLED_BINS = 1024
+
+
+def build_pipeline(cfg: BoostConfig, cuts: dict[str, list[float]]) -> Pipeline:
+    """Derived inputs, bins, encoders and the boosted trees.  The trees checkpoint their
     per-row state every 10 rounds (into the session's checkpoint folder), so a lost
     executor never replays hundreds of rounds of lineage."""
     fs = FEATURE_SETS[cfg.feature_set]
     gbt = GBTClassifier(featuresCol="features", labelCol="_label", weightCol="_weight",
                         maxIter=cfg.max_iter, stepSize=cfg.step_size, maxDepth=cfg.max_depth,
-                        maxBins=cfg.max_bins, seed=cfg.seed, checkpointInterval=10, **cfg.extra)
-    return Pipeline(stages=[FraudFeatures(), *encoder_stages(fs), gbt])
+                        maxBins=max(cfg.max_bins, SAMPLED_BINS), seed=cfg.seed, checkpointInterval=10, **cfg.extra)
+    return Pipeline(stages=[FraudFeatures(), *encoder_stages(fs, cuts), gbt])
 
 
 def usable_rows(rows: DataFrame, fs: FeatureSet) -> DataFrame:
@@ -125,14 +134,17 @@ def usable_rows(rows: DataFrame, fs: FeatureSet) -> DataFrame:
     return derive_features(rows).where(~null_inputs(fs))
 
 
-# A fit's split candidates depend on how its rows are dealt out.  Rows go to a fixed number of
-# partitions by their content and are sorted there, so the same rows give the same trees however
-# they arrive.  Raise the number for training sets of many millions of rows.
-TRAINING_PARTITIONS = 4
+# Rows of a training set that one task handles in each round of boosting.
+ROWS_PER_PARTITION = 50_000
 
 
 def fit(rows: DataFrame, cfg: BoostConfig, label: str = "is_fraud", mult: str | None = None) -> PipelineModel:
-    """Fit the pipeline on labelled rows (``mult`` counts copies of a row)."""
+    """Fit the pipeline on labelled rows (``mult`` counts copies of a row).
+
+    Bin borders come from all rows and rows are dealt out by their content, into as many
+    partitions as their number calls for.  So the same rows give the same model however they
+    arrive, and a larger training set is spread over more tasks.
+    """
     fs = FEATURE_SETS[cfg.feature_set]
     base = rows.where(F.col(label).isNotNull())
     counts = class_counts(base, mult, label)
@@ -140,11 +152,13 @@ def fit(rows: DataFrame, cfg: BoostConfig, label: str = "is_fraud", mult: str |
     train = base.select(*[c for c in base.columns if not c.startswith("_") or c == mult],
                         F.col(label).cast("double").alias("_label"),
                         weight_column(weights, label, mult).alias("_weight"))
-    usable = usable_rows(train, fs)
+    usable = derive_features(train) if cfg.keep_missing else usable_rows(train, fs)
+    parts = -(-sum(counts.values()) // ROWS_PER_PARTITION)
     content = F.xxhash64(*train.columns)
-    usable = usable.repartition(TRAINING_PARTITIONS, content).sortWithinPartitions(content, *train.columns).persist()
+    usable = usable.repartition(parts, content).sortWithinPartitions(content, *train.columns).persist()
     try:
-        return build_pipeline(cfg).fit(usable)
+        cuts = cut_points(usable, fs.numeric, cfg.max_bins - 1, mult)
+        return build_pipeline(cfg, cuts).fit(usable)
     finally:
         usable.unpersist()
 
@@ -172,8 +186,7 @@ def model_inputs(model: PipelineModel) -> FeatureSet:
     assembler = [s for s in model.stages if s.__class__.__name__ == "VectorAssembler"][0]
     cols = assembler.getInputCols()
     for fs in FEATURE_SETS.values():
-        expect = list(fs.numeric) + [f"{c}__vec" for c in fs.categorical]
-        if cols == expect:
+        if cols == assembled(fs):
             return fs
     raise ValueError(f"unknown model inputs {cols}")
 

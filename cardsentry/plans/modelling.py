@@ -8,6 +8,7 @@ model (scoring, importance, alert lists) load it instead of training it again.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from cardsentry.operators import modelling as M
 from cardsentry.operators import sampling as SA
 from cardsentry.operators import scoring as S
 from cardsentry.operators.features import derive_features
+from cardsentry.operators.ranking import materialize
+from cardsentry.plans.history import HISTORY_COLUMNS, with_history
 from cardsentry.session import fresh_work_dir, work_dir
 from cardsentry.sources import files
 from cardsentry.sources.models import load_model, load_or_train, model_exists, save_model
@@ -35,9 +38,12 @@ MODEL_COLUMNS = ["txn_id", "user_id", "card", "year", "month", "day", "hour", "a
 # ---- inputs ------------------------------------------------------------------------------
 
 def modelling_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported modelling sample with its label as 0/1 (headers normalised)."""
-    df = C.normalize_columns(read_modelling_table(spark, data_dir))
-    return df.withColumn("is_fraud", F.when(F.col("is_fraud") == 1, 1).otherwise(0))
+    """The exported modelling sample with its label as 0/1."""
+    return _labelled(read_modelling_table(spark, data_dir))
+
+
+def _labelled(sample: DataFrame) -> DataFrame:
+    return sample.withColumn("is_fraud", F.when(F.col("is_fraud") == 1, 1).otherwise(0))
 
 
 def read_modelling_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,17 +177,15 @@ def fingerprint(df: DataFrame) -> str:
     return "{}-{}".format(*df.agg(F.count("*"), F.sum(rows)).first())
 
 
-def model_path(spark: SparkSession, name: str, data_dir: str, cfg: M.BoostConfig) -> str:
-    """Where the model for the data and settings at hand is kept."""
-    read = read_modelling_table if name in SAMPLE_MODELS else read_card_feed
-    tag = hashlib.sha1(f"{fingerprint(read(spark, data_dir))}|{cfg.key()}".encode()).hexdigest()[:16]
+def model_path(spark: SparkSession, name: str, content: str, cfg: M.BoostConfig) -> str:
+    """Where the model for the settings at hand is kept, given its input's ``fingerprint``."""
+    tag = hashlib.sha1(f"{content}|{cfg.key()}".encode()).hexdigest()[:16]
     return work_dir(spark, "models", f"{name}-{tag}")
 
 
-def _train_on_sample(spark: SparkSession, data_dir: str, cfg: M.BoostConfig):
-    """Fit on the modelling sample: copies collapsed, split 80/20 by row within class."""
-    sample = modelling_sample(spark, data_dir).select(*SAMPLE_COLUMNS)
-    collapsed = M.collapse_copies(sample)
+def _train_on_sample(sample: DataFrame, cfg: M.BoostConfig) -> tuple[PipelineModel, dict]:
+    """Fit on a modelling sample: copies collapsed, split 80/20 by row within class."""
+    collapsed = M.collapse_copies(sample.select(*SAMPLE_COLUMNS))
     split = M.split_copies(collapsed, SAMPLE_COLUMNS, 0.2, cfg.seed).persist()
     try:
         train = split.where(F.col("_train") > 0)
@@ -197,6 +201,25 @@ def _train_on_sample(spark: SparkSession, data_dir: str, cfg: M.BoostConfig):
     return model, metrics
 
 
+def kept_fit(spark: SparkSession, sample: DataFrame, cfg: M.BoostConfig, path: str) -> tuple[PipelineModel, str, dict]:
+    """Load the model at ``path``, or fit it on a modelling sample and save it there.
+
+    Test metrics are saved beside the model, so a job that loads it can still report them.
+    """
+    def train():
+        model, info = _train_on_sample(sample, cfg)
+        spark.createDataFrame([tuple(info.get(k) for k in METRIC_KEYS)],
+                              "n_train bigint, n_test bigint, auc double, fraud_precision double, "
+                              "fraud_recall double").write.mode("overwrite").parquet(path + "_metrics")
+        return model, info
+
+    model, action, info = load_or_train(spark, path, train)
+    if action == "loaded" and model_exists(spark, path + "_metrics/_SUCCESS"):
+        row = spark.read.parquet(path + "_metrics").first()
+        info = {k: row[k] for k in METRIC_KEYS}
+    return model, action, info
+
+
 def _metrics_row(spark: SparkSession, info: dict) -> DataFrame:
     return spark.createDataFrame(
         [(info.get("n_train"), info.get("n_test"), info.get("auc"), info.get("fraud_precision"),
@@ -223,68 +246,66 @@ def _together(spark: SparkSession, jobs: list) -> None:
             f.result()
 
 
-def _ensure_sample_models(spark: SparkSession, data_dir: str) -> None:
-    _together(spark, [(model_path(spark, n, data_dir, cfg),
-                       (lambda n=n, cfg=cfg: _sample_model(spark, data_dir, cfg, n, ensure=False)))
-                      for n, cfg in SAMPLE_MODELS.items()])
-
+def _sample_model(spark: SparkSession, data_dir: str, name: str, path: str | None = None):
+    """Load or train a model on the modelling sample, by default with the other one beside it."""
+    sample = modelling_sample(spark, data_dir)
+    if path is None:
+        content = fingerprint(read_modelling_table(spark, data_dir))
+        paths = {n: model_path(spark, n, content, cfg) for n, cfg in SAMPLE_MODELS.items()}
+        _together(spark, [(paths[n], lambda n=n, cfg=cfg: kept_fit(spark, sample, cfg, paths[n])) for n, cfg in SAMPLE_MODELS.items()])
+        path = paths[name]
+    return *kept_fit(spark, sample, SAMPLE_MODELS[name], path), path
 
-def _ensure_feed_models(spark: SparkSession, data_dir: str) -> None:
-    _together(spark, [(model_path(spark, n, data_dir, cfg),
-                       (lambda n=n, cfg=cfg: feed_model(spark, data_dir, cfg, n, ensure=False)))
-                      for n, cfg in FEED_MODELS.items()])
 
+def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the fraud pipeline (merchant feature set) on the modelling sample, report
+    test metrics and save it with its preprocessing (once per input and settings)."""
+    _, _, info, _ = _sample_model(spark, data_dir, "fraud")
+    return _metrics_row(spark, info)
 
-def _sample_model(spark: SparkSession, data_dir: str, cfg: M.BoostConfig, name: str, path: str | None = None,
-                  ensure: bool = True):
-    """Load or train a model on the modelling sample.  Test metrics are saved beside the
-    model, so a job that loads it can still report them."""
-    if ensure and path is None and SAMPLE_MODELS.get(name) == cfg:
-        _ensure_sample_models(spark, data_dir)
-    path = path or model_path(spark, name, data_dir, cfg)
 
-    def train():
-        model, info = _train_on_sample(spark, data_dir, cfg)
-        spark.createDataFrame([tuple(info.get(k) for k in METRIC_KEYS)],
-                              "n_train bigint, n_test bigint, auc double, fraud_precision double, "
-                              "fraud_recall double").write.mode("overwrite").parquet(path + "_metrics")
-        return model, info
+def retrain_from_file(spark: SparkSession, path: str, cfg: M.BoostConfig = M.FRAUD_PIPELINE) -> DataFrame:
+    """Train the fraud pipeline from an exported CSV alone, save it and report on it.
 
-    model, action, info = load_or_train(spark, path, train)
-    if action == "loaded" and model_exists(spark, path + "_metrics/_SUCCESS"):
-        row = spark.read.parquet(path + "_metrics").first()
-        info = {k: row[k] for k in METRIC_KEYS}
-    return model, action, info, path
+    Headers that are equal once normalised are refused, and so is a file that lacks a column.
+    The model belongs to the file's content: a changed file at the same path gives a new model,
+    and an unchanged one is not trained again.
+    """
+    sample = _labelled(files.read_sample_csv(spark, path, SAMPLE_COLUMNS))
+    _, _, info = kept_fit(spark, sample, cfg, model_path(spark, "export", fingerprint(sample), cfg))
+    fraud = F.col("is_fraud") == 1
+    sizes = sample.agg(F.count_if(fraud).alias("n_fraud"), F.count_if(~fraud).alias("n_normal"))
+    return sizes.join(_metrics_row(spark, info))
 
 
-def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the fraud pipeline (merchant feature set) on the modelling sample, report
-    test metrics and save it with its preprocessing (once per input and settings)."""
-    _, _, info, _ = _sample_model(spark, data_dir, M.FRAUD_PIPELINE, "fraud")
-    return _metrics_row(spark, info)
+def retrain_from_export(spark: SparkSession, data_dir: str, n_normal: int = 200_000, out_dir: str | None = None) -> DataFrame:
+    """Draw a new modelling sample from the card feed, export it as CSV and retrain from that file."""
+    out_dir = out_dir or fresh_work_dir(spark, "modelling-sample")
+    build_modelling_sample(spark, data_dir, n_normal, out_dir=out_dir)
+    return retrain_from_file(spark, out_dir)
 
 
 def train_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the scoring service's model (serving feature set) and save it."""
-    _, _, info, _ = _sample_model(spark, data_dir, M.SERVING_MODEL, "serving")
+    _, _, info, _ = _sample_model(spark, data_dir, "serving")
     return _metrics_row(spark, info)
 
 
 def fraud_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved fraud pipeline, trained once if missing."""
-    return _sample_model(spark, data_dir, M.FRAUD_PIPELINE, "fraud")[0]
+    return _sample_model(spark, data_dir, "fraud")[0]
 
 
 def serving_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
     """The saved serving model and its folder, trained once if missing."""
-    model, _, _, path = _sample_model(spark, data_dir, M.SERVING_MODEL, "serving")
+    model, _, _, path = _sample_model(spark, data_dir, "serving")
     return model, path
 
 
 def load_or_train_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Start the scoring service: load the model at ``path`` (by default the shared
     serving model) or train and save it once."""
-    _, action, info, _ = _sample_model(spark, data_dir, M.SERVING_MODEL, "serving", path, ensure=False)
+    _, action, info, _ = _sample_model(spark, data_dir, "serving", path)
     return spark.createDataFrame([(action, info.get("auc") if action == "trained" else None)],
                                  "action string, auc_test double")
 
@@ -348,15 +369,17 @@ def _train_on_split(spark: SparkSession, data_dir: str, cfg: M.BoostConfig):
     return M.fit(train, cfg), {}
 
 
-def feed_model(spark: SparkSession, data_dir: str, cfg: M.BoostConfig, name: str,
-               ensure: bool = True) -> tuple[PipelineModel, str]:
+def feed_model(spark: SparkSession, data_dir: str, name: str) -> tuple[PipelineModel, str]:
     """The champion or challenger fitted on the train split, trained once if missing
     (the two are fitted side by side)."""
-    if ensure and FEED_MODELS.get(name) == cfg:
-        _ensure_feed_models(spark, data_dir)
-    path = model_path(spark, name, data_dir, cfg)
-    model, _, _ = load_or_train(spark, path, lambda: _train_on_split(spark, data_dir, cfg))
-    return model, path
+    content = fingerprint(read_card_feed(spark, data_dir))
+    paths = {n: model_path(spark, n, content, cfg) for n, cfg in FEED_MODELS.items()}
+
+    def kept(n: str):
+        return load_or_train(spark, paths[n], lambda: _train_on_split(spark, data_dir, FEED_MODELS[n]))
+
+    _together(spark, [(paths[n], lambda n=n: kept(n)) for n in FEED_MODELS])
+    return kept(name)[0], paths[name]
 
 
 def _score_split(spark: SparkSession, data_dir: str, model: PipelineModel, which: str) -> DataFrame:
@@ -367,26 +390,26 @@ def _score_split(spark: SparkSession, data_dir: str, model: PipelineModel, which
 
 def train_balanced_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion: balanced-weight boosted trees on the explore features; test-split scores."""
-    model, _ = feed_model(spark, data_dir, M.CHAMPION, "champion")
+    model, _ = feed_model(spark, data_dir, "champion")
     return _score_split(spark, data_dir, model, "test")
 
 
 def train_challenger_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Challenger: positive-class-weighted deeper trees; test-split scores."""
-    model, _ = feed_model(spark, data_dir, M.CHALLENGER, "challenger")
+    model, _ = feed_model(spark, data_dir, "challenger")
     return _score_split(spark, data_dir, model, "test")
 
 
 def feature_importance(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The champion's most used inputs by number of splits, with their gain share."""
-    model, path = feed_model(spark, data_dir, M.CHAMPION, "champion")
+    model, path = feed_model(spark, data_dir, "champion")
     return M.feature_importance(spark, model, path, k)
 
 
 def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion AUC on its training rows minus AUC on the test rows."""
     from cardsentry.operators.evaluation import roc_auc
-    model, _ = feed_model(spark, data_dir, M.CHAMPION, "champion")
+    model, _ = feed_model(spark, data_dir, "champion")
     auc_train = roc_auc(_score_split(spark, data_dir, model, "train")).first()["auc"]
     auc_test = roc_auc(_score_split(spark, data_dir, model, "test")).first()["auc"]
     gap = None if auc_train is None or auc_test is None else auc_train - auc_test
@@ -397,7 +420,7 @@ def cross_validate_model(spark: SparkSession, data_dir: str, k: int = 5, seed: i
     """Five-fold cross-validated AUC of the champion configuration (folds refitted in
     parallel), with mean and population standard deviation.  The result is saved beside
     the models and reused by later calls with the same input and settings."""
-    path = model_path(spark, f"cv{k}-{seed}", data_dir, M.CHAMPION)
+    path = model_path(spark, f"cv{k}-{seed}", fingerprint(read_card_feed(spark, data_dir)), M.CHAMPION)
     if not model_exists(spark, f"{path}/_SUCCESS"):  # an interrupted save is written again
         rows = _cross_validate(spark, data_dir, k, seed)
         spark.createDataFrame(rows, "fold int, auc double, mean_auc double, std_auc double") \
@@ -450,6 +473,58 @@ def holdout_model_evaluation(spark: SparkSession, data_dir: str, n_normal: int =
                                       "fraud_precision double, tn bigint, fp bigint, fn bigint, tp bigint")
 
 
+# Both see all rows: history is missing where a card is new, and that says something too.
+ROW_MODEL = replace(M.CHAMPION, keep_missing=True)
+HISTORY_MODEL = replace(ROW_MODEL, feature_set="history")
+
+
+def _test_figures(model: PipelineModel | None, test: DataFrame) -> tuple:
+    """AUC, fraud recall and fraud precision on test rows; three nulls without a model."""
+    if model is None:
+        return None, None, None
+    found = M.evaluate(M.fraud_probability(model.transform(test)))
+    return found["auc"], found["fraud_recall"], found["fraud_precision"]
+
+
+def history_model_evaluation(spark: SparkSession, data_dir: str, test_year: int = 2019,
+                             row: M.BoostConfig = ROW_MODEL, history: M.BoostConfig = HISTORY_MODEL) -> DataFrame:
+    """Whether card and merchant history improves the champion, tested on the latest year.
+
+    Both models train on the same study rows before ``test_year`` and are tested on that year.
+    The first sees the transaction alone, the second also what ``card_history_features`` adds.
+    """
+    columns = list(dict.fromkeys([*MODEL_COLUMNS, *HISTORY_COLUMNS]))
+    clean = materialize(C.clean_transactions(read_card_feed(spark, data_dir), columns))
+    rows = materialize(C.modelling_rows(clean).join(with_history(clean).drop("is_fraud"), "txn_id"))
+    train, test = rows.where(F.col("year") < test_year), rows.where(F.col("year") == test_year)
+    models = M.fit_many([(train, row), (train, history)])
+    sizes = train.count(), test.count()
+    found = [(name, *sizes, *_test_figures(model, test)) for name, model in zip(("row", "row_and_history"), models)]
+    return spark.createDataFrame(found, "model string, n_train bigint, n_test bigint, auc double, fraud_recall double, fraud_precision double")
+
+
+def retraining_backtest(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = ROW_MODEL) -> DataFrame:
+    """How fast the champion ages: each year scored by a model trained once, on the first study
+    year, and by one retrained on all study years before it.
+
+    A year without rows has no result, and without both classes to train on there are no figures.
+    """
+    rows = materialize(study_model_rows(spark, data_dir))
+    sizes = {r["year"]: r for r in rows.groupBy("year").agg(F.count("*").alias("n"), F.sum("is_fraud").alias("frauds")).collect()}
+    first, last = C.STUDY_YEARS
+    known = {end: [sizes[y] for y in range(first, end + 1) if y in sizes] for end in range(first, last)}
+    ready = [end for end, years in known.items() if 0 < sum(r["frauds"] for r in years) < sum(r["n"] for r in years)]
+    models = dict(zip(ready, M.fit_many([(rows.where(F.col("year") <= end), cfg) for end in ready])))
+    found = []
+    for year in range(first + 1, last + 1):
+        if year in sizes:
+            for policy, end in (("once", first), ("yearly", year - 1)):
+                figures = _test_figures(models.get(end), rows.where(F.col("year") == year))
+                found.append((year, policy, sum(r["n"] for r in known[end]), sizes[year]["n"], *figures))
+    return spark.createDataFrame(found, "test_year int, policy string, n_train bigint, n_test bigint, auc double, "
+                                        "fraud_recall double, fraud_precision double")
+
+
 def backfill_missing_scores(spark: SparkSession, data_dir: str, log_dir: str | None = None,
                             store: str | None = None) -> DataFrame:
     """Score ingested 2015+ transactions that have no current champion score, appending

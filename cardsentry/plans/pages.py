@@ -148,7 +148,7 @@ def model_performance_page(spark: SparkSession, data_dir: str, out_dir: str | No
     from cardsentry.plans import modelling as PM
     clean, view = dashboard_view(spark, data_dir, clean=clean, **(filters or {}))
     scored = _scored_view(spark, data_dir, view).persist(StorageLevel.MEMORY_AND_DISK)
-    model, path = PM.feed_model(spark, data_dir, M.CHAMPION, "champion")
+    model, path = PM.feed_model(spark, data_dir, "champion")
     panels = [
         long_panel("roc_curve", E.roc_curve(scored), ["threshold"], ["fpr", "tpr"]),
         long_panel("confusion_matrix", E.confusion_matrix(scored), ["actual", "predicted"], ["n"]),

@@ -7,11 +7,13 @@ normalise the headers and rename them to this library's column names.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardsentry.operators.cleaning import normalize_columns, rename_columns
+from cardsentry.operators.cleaning import normalize_columns, normalized_names, rename_columns
 from cardsentry.sources import schemas as S
 
 # Column order of the modelling-sample export.
@@ -47,8 +49,17 @@ def write_sample_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_sample_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported modelling sample back into typed rows under our names."""
-    raw = spark.read.options(**EXACT_TEXT, multiLine=True, inferSchema=False).csv(path)
-    named = rename_columns(normalize_columns(raw), S.NORMALISED_TO_OURS)
-    return named.select(*[F.col(c).try_cast(EXPORT_TYPES[c]).alias(c) for c in EXPORT_COLUMNS if c in named.columns])
+def read_sample_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """Read an exported modelling sample back into typed rows under our names.
+
+    The file's own first line is checked before any column is chosen: headers that collide
+    once normalised are refused, and so is a file without the ``required`` columns.
+    """
+    reader = spark.read.options(**EXACT_TEXT, multiLine=True, inferSchema=False)
+    header = reader.option("header", False).csv(path).first()
+    names = [S.NORMALISED_TO_OURS.get(n, n) for n in normalized_names([n or "" for n in header or ()])]
+    missing = [c for c in required if c not in names]
+    if missing:
+        raise ValueError(f"{path} lacks columns {missing}")
+    named = reader.option("header", True).csv(path).toDF(*names)
+    return named.select(*[F.col(c).try_cast(EXPORT_TYPES[c]).alias(c) for c in EXPORT_COLUMNS if c in names])

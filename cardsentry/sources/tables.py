@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.operators.cleaning import normalize_columns, rename_columns
 from cardsentry.sources import schemas as S
 
 
@@ -17,7 +18,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    df = spark.read.parquet(path)
+    return _typed(spark.read.parquet(path), path, schema)
+
+
+def _typed(df: DataFrame, path: str, schema) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")
@@ -40,5 +44,9 @@ def read_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported modelling sample (``fraud_sample``) as stored."""
-    return _read(spark, table_path(data_dir, "fraud_sample"), S.MODELLING_SAMPLE)
+    """The exported modelling sample (``fraud_sample``), whose headers may be those of the raw file.
+
+    Headers are normalised before columns are chosen, so two that collide are refused."""
+    path = table_path(data_dir, "fraud_sample")
+    named = rename_columns(normalize_columns(spark.read.parquet(path)), S.NORMALISED_TO_OURS)
+    return _typed(named, path, S.MODELLING_SAMPLE)

@@ -6,6 +6,7 @@ Fits here use few boosting rounds to keep the suite quick; the jobs use the full
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import os
 import random
 import tempfile
@@ -14,9 +15,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.operators import modelling as M
+from cardsentry.operators.binning import binning_stages, cut_points, value_step
 from cardsentry.operators.features import FEATURE_SETS, derive_features, encoder_stages
 from cardsentry.operators.evaluation import roc_auc
 from cardsentry.plans import modelling
+from cardsentry.sources import files
+from cardsentry.sources.schemas import CARD_FEED
 from cardsentry.sources.models import load_model, load_or_train, save_model
 
 QUICK = dataclasses.replace(M.SERVING_MODEL, max_iter=5, max_bins=32)
@@ -42,10 +46,10 @@ def test_unseen_category_encodes_as_zeros(spark):
     from pyspark.ml.functions import vector_to_array
     fs = dataclasses.replace(FEATURE_SETS["serving"], numeric=("amount",), categorical=("use_chip",))
     train = spark.createDataFrame([(1.0, "a"), (2.0, "b")], "amount double, use_chip string")
-    model = Pipeline(stages=encoder_stages(fs)).fit(train)
+    model = Pipeline(stages=encoder_stages(fs, {"amount": [1.5, 2.5]})).fit(train)
     rows = model.transform(spark.createDataFrame([(3.0, "z"), (4.0, "a")], "amount double, use_chip string"))
     got = [list(r[0]) for r in rows.select(vector_to_array("features")).collect()]
-    assert got == [[3.0, 0.0, 0.0], [4.0, 1.0, 0.0]]
+    assert got == [[2.0, 0.0, 0.0], [2.0, 1.0, 0.0]]
 
 
 def test_flags_match_between_training_and_serving(spark):
@@ -114,13 +118,43 @@ def test_feature_importance_names_real_inputs(spark):
     assert all(r.feature in known or "=" in r.feature for r in imp)
 
 
-def test_scores_do_not_depend_on_how_rows_arrive(spark):
+def test_scores_do_not_depend_on_how_rows_are_dealt_out(spark, monkeypatch):
     rows = _sample(spark, 12_000)
-    a, b = (M.score(M.fit(df, QUICK), rows) for df in (rows.repartition(2), rows.repartition(9, "amount")))
+    a = M.score(M.fit(rows.repartition(9, "amount"), QUICK), rows)
+    monkeypatch.setattr(M, "ROWS_PER_PARTITION", 2000)  # six tasks instead of one
+    b = M.score(M.fit(rows.repartition(2), QUICK), rows)
     both = a.join(b.withColumnRenamed("risk_score", "other"), "txn_id")
     assert both.where(F.abs(F.col("risk_score") - F.col("other")) > 1e-9).count() == 0
 
 
+def test_bins_hold_even_shares_and_missing_values_stand_apart(spark):
+    rnd = random.Random(2)
+    values = [rnd.choice([rnd.gauss(0, 1), 1000 * rnd.random(), 5.0, None, float("nan")]) for _ in range(5000)]
+    rows = spark.createDataFrame([(v, 1) for v in values], "x double, y int")
+    cuts = cut_points(rows, ["x", "y"], 10)
+    assert cuts == cut_points(rows.repartition(7), ["x", "y"], 10) and cuts["y"] == []
+    steps = [r[0] for r in rows.where("abs(x) < 9999").orderBy("x").select(value_step(F.col("x"))).collect()]
+    assert steps == sorted(steps)
+    binned = rows
+    for stage in binning_stages(cuts):
+        binned = stage.transform(binned)
+    sizes = {r["x__bin"]: (r["n"], r["missing"]) for r in binned.groupBy("x__bin").agg(
+        F.count("*").alias("n"), F.count_if(F.col("x").isNull() | F.isnan("x")).alias("missing")).collect()}
+    missing = sizes.pop(max(sizes))
+    assert missing == (sum(v is None or v != v for v in values),) * 2 and all(m == 0 for _, m in sizes.values())
+    others = sum(n for n, _ in sizes.values())
+    hot = values.count(5.0)  # one value cannot be cut
+    assert len(sizes) >= 6 and max(n for n, _ in sizes.values()) <= hot + others / 10
+
+
+def test_rows_with_missing_inputs_can_be_learned_from(spark):
+    # In these made-up rows, fraud shows in a missing hour alone.
+    rows = _sample(spark, 600).withColumn("hour", F.when(F.col("is_fraud") == 0, F.col("hour")))
+    model = M.fit(rows, dataclasses.replace(QUICK, keep_missing=True))
+    scored = M.score(model, rows, keep=("is_fraud",))
+    assert scored.count() == 600 and scored.where("prediction <> is_fraud").count() == 0
+
+
 def _sample_folder(spark, n):
     """A folder with a made-up modelling sample of n rows."""
     folder = tempfile.mkdtemp(prefix="tables-")
@@ -132,6 +166,66 @@ def _sample_folder(spark, n):
     return folder
 
 
+def _feed_folder(spark, n=3000):
+    """A folder with a made-up card feed of five years, in which new merchants are risky."""
+    folder, rnd, rows = tempfile.mkdtemp(prefix="feed-"), random.Random(4), []
+    for i in range(n):
+        merchant, card = rnd.choice([1, 2, 3, 1000 + i]), rnd.randrange(40)
+        fraud = merchant > 3 and rnd.random() < 0.5
+        rows.append((i, card, 0, 2015 + i % 5, rnd.randint(1, 12), rnd.randint(1, 28), f"{rnd.randint(0, 23)}:05", f"${rnd.randint(1, 900)}.00",
+                     "Chip Transaction", str(merchant), ' "Odd",\n\\ Zürich ', None, None, 5411, None, "Yes" if fraud else "No", "f", dt.datetime(2020, 1, 1)))
+    schemas_ = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CARD_FEED.fields)
+    spark.createDataFrame(rows, schemas_).write.parquet(f"{folder}/card_txns.parquet")
+    return folder
+
+
+def test_retraining_reads_nothing_but_the_exported_file(spark, monkeypatch):
+    folder, out = _feed_folder(spark), os.path.join(tempfile.mkdtemp(prefix="export-"), "sample")
+    fits = []
+    monkeypatch.setattr(modelling, "_train_on_sample", lambda sample, cfg, fit=modelling._train_on_sample: fits.append(1) or fit(sample, cfg))
+    # A seed of its own, since models of earlier test runs may still be there.
+    new = dataclasses.replace(QUICK, seed=random.SystemRandom().randrange(2**31))
+    monkeypatch.setattr(modelling.retrain_from_file, "__defaults__", (new,))
+    first = modelling.retrain_from_export(spark, folder, n_normal=500, out_dir=out).first()
+    frauds = spark.read.parquet(f"{folder}/card_txns.parquet").where("is_fraud = 'Yes'").count()
+    assert (first.n_fraud, first.n_normal) == (frauds, 500) and first.n_test == int(0.2 * frauds + 0.5) + 100
+    assert first.n_train + first.n_test == frauds + 500 and 0 <= first.auc_test <= 1
+    assert {r[0] for r in files.read_sample_csv(spark, out).select("merchant_city").distinct().collect()} == {' "Odd",\n\\ Zürich '}
+    assert modelling.retrain_from_file(spark, out).first() == first and len(fits) == 1  # nothing has changed
+    files.read_sample_csv(spark, out).where("position % 2 = 0").write.parquet(f"{out}-half")
+    changed = f"{out}-changed"
+    files.write_sample_csv(spark.read.parquet(f"{out}-half"), changed)
+    assert modelling.retrain_from_file(spark, changed).first().n_train < first.n_train and len(fits) == 2
+
+
+def test_colliding_and_missing_headers_are_refused(spark):
+    folder = tempfile.mkdtemp(prefix="headers-")
+    for name, header in (("twice", "Year,Is Fraud?,Is Fraud"), ("same", "Year,Year"), ("short", "Year,Month")):
+        os.makedirs(f"{folder}/{name}")
+        with open(f"{folder}/{name}/part.csv", "w") as fh:
+            fh.write(f"{header}\n1,2,3\n")  # made up for the test
+    for name, reason in (("twice", "normalise"), ("same", "normalise"), ("short", "lacks columns")):
+        with pytest.raises(ValueError, match=reason):
+            modelling.retrain_from_file(spark, f"{folder}/{name}")
+    rows = spark.read.parquet(f"{_sample_folder(spark, 50)}/fraud_sample.parquet")
+    rows.withColumn("is_fraud?", F.lit(0)).write.parquet(f"{folder}/fraud_sample.parquet")
+    with pytest.raises(ValueError, match="normalise"):
+        modelling.train_fraud_model(spark, folder)
+
+
+def test_history_is_tested_on_the_latest_year_and_helps_where_it_matters(spark):
+    folder = _feed_folder(spark)
+    quick = [dataclasses.replace(cfg, max_iter=8) for cfg in (modelling.ROW_MODEL, modelling.HISTORY_MODEL)]
+    row, history = modelling.history_model_evaluation(spark, folder, 2019, *quick).collect()
+    assert (row.model, history.model) == ("row", "row_and_history")
+    assert (row.n_train, row.n_test) == (history.n_train, history.n_test) == (2400, 600)
+    assert history.auc > 0.7 and all(0 <= x <= 1 for r in (row, history) for x in r[3:])
+    short = dataclasses.replace(quick[0], max_iter=2)
+    aged = {(r.test_year, r.policy): r for r in modelling.retraining_backtest(spark, folder, short).collect()}
+    assert len(aged) == 8 and aged[2016, "once"][2:] == aged[2016, "yearly"][2:]
+    assert aged[2019, "once"].n_train == 600 and aged[2019, "yearly"].n_train == 2400 and aged[2019, "yearly"].n_test == 600
+
+
 def test_changed_data_gets_a_model_of_its_own(spark, monkeypatch):
     monkeypatch.setattr(modelling.M, "SERVING_MODEL", QUICK)
     monkeypatch.setattr(modelling, "SAMPLE_MODELS", {"serving": QUICK})
