@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.arrays import SpanHash, Words, mix, runs, signed
+from cardsentry.llm.arrays import BASE, SpanHash, Words, mix, runs, signed
 from cardsentry.llm.components import components
 from cardsentry.llm.documents import key_columns, keyed, original_id, stored
 
@@ -28,6 +28,7 @@ BANDS = 25
 ROWS = 5
 REGISTERS = BANDS * ROWS
 SIMILARITY = 0.8
+RARITY_CELLS = 1 << 16
 RUN_BYTES = 1 << 20
 SIGNATURES = "doc long, tag int, bag long, total long, bands array<long>"
 
@@ -139,52 +140,93 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _elements(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of each document, with repeated ones numbered, so that bags become sets."""
+    doc, keys, n = counted(*shingles(words))
+    copy = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.repeat(doc, n), mix(np.repeat(keys, n) + copy.astype(np.uint64) * np.uint64(BASE))
+
+
+def rare_elements(texts: DataFrame) -> DataFrame:
+    """``id, total, element, place``: the rarest elements of each text, rarest first.
+
+    Two sets that overlap in at least c elements share one of their rarest size - c + 1, whatever
+    the order of rarity, if only it is the same for all texts.  Here it comes from counts of
+    ``RARITY_CELLS`` groups of elements, a table of fixed size.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_CELLS, dtype=np.int64)
+        for batch in batches:
+            for _, _, data, offsets in runs(batch["text"], RUN_BYTES):
+                _, elements = _elements(Words(data, offsets))
+                total += np.bincount((elements % np.uint64(RARITY_CELLS)).astype(np.int64), minlength=RARITY_CELLS)
+        yield pa.record_batch([pa.array(np.arange(RARITY_CELLS)), pa.array(total)], names=["cell", "n"])
+
+    rows = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(RARITY_CELLS, dtype=np.int64)
+    frequency[rows["cell"].to_numpy()] = rows["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(frequency)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in runs(batch["text"], RUN_BYTES):
+                doc, elements = _elements(Words(data, offsets))
+                order = np.lexsort((elements, shared.value[(elements % np.uint64(RARITY_CELLS)).astype(np.int64)], doc))
+                size = np.bincount(doc, minlength=end - first)
+                place = np.arange(len(doc)) - np.repeat(np.cumsum(size) - size, size)
+                # The least overlap that makes a near duplicate is with a text as small as can be.
+                chosen = np.flatnonzero(place <= size[doc] - np.ceil(SIMILARITY * size[doc] - 1e-6))
+                rows = pa.array(first + doc[chosen])
+                yield pa.record_batch(
+                    [batch["id"].take(rows), pa.array(size[doc[chosen]]), pa.array(signed(elements[order][chosen])), pa.array(place[chosen])],
+                    names=["id", "total", "element", "place"],
+                )
+
+    return texts.select("id", "text").mapInArrow(pick, "id long, total long, element long, place long")
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Near duplicates among the pairs ``a, b``, by their texts."""
+    checked = (
+        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        .mapInArrow(_overlaps, "a long, b long, similarity double")
+    )
+    return checked.where(F.col("similarity") >= SIMILARITY).select("a", "b").checkpoint()
+
+
 def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Verified links ``a, b`` that join all alike texts which share a band.
 
     Comparing all texts of a band with each other would square the size of a large family.
-    Instead the texts of a band are numbered (``place``), those whose bands are the fullest first,
-    since the original of a family shares more with its copies than they do with each other.  The
-    first one leads: it is compared with all others and then leaves the band.  In each later pass
-    twice as many lead, those with the fewest relatives in the band first.  A band ends when the
-    texts left in it are joined or alone, so every two texts of a band are joined or compared.
+    Instead one text leads each band: the one whose bands are the fullest, since the original of
+    a family shares more with its copies than they do with each other.  All others are compared
+    with it, which joins most of them.  A band whose texts are still apart may hold a family that
+    are all a little too different.  Its texts are compared only if they share a rare element,
+    early enough in both for the overlap that a near duplicate needs; no link is lost by that.
     """
-    links = compared = None
-    leaders = 1
-    while True:
-        first = members.where(F.col("place") <= leaders).select(
-            "band", F.col("id").alias("leader"), F.col("place").alias("before"), F.col("component").alias("other"), F.col("total").alias("size")
-        )
-        # The overlap of two bags is at most the smaller one, and their union at least the larger one.
-        near = F.least("total", "size") >= SIMILARITY * F.greatest("total", "size")
-        pairs = (
-            members.join(first, "band").where(near & F.expr("place > before and component <> other"))
-            .select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
-        )
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        checked = (
-            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInArrow(_overlaps, "a long, b long, similarity double").checkpoint()
-        )
-        compared = checked.select("a", "b") if compared is None else compared.union(checked.select("a", "b"))
-        new = checked.where(F.col("similarity") >= SIMILARITY).select("a", "b")
-        links = new if links is None else links.union(new)
-        members = members.where(F.col("place") > leaders)
-        if new.take(1):
-            labels = components(links).select(F.col("node").alias("id"), F.col("component").alias("joined"))
-            members = members.join(labels, "id", "left").withColumn("component", F.coalesce("joined", "id")).drop("joined")
-        apart = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        relatives = F.count("*").over(Window.partitionBy("band", "component"))
-        place = F.row_number().over(Window.partitionBy("band").orderBy("relatives", "place"))
-        members = (
-            members.join(apart.select("band"), "band").withColumn("relatives", relatives)
-            .withColumn("place", place).drop("relatives").checkpoint()
-        )
-        if not members.take(1):
-            return links
-        leaders *= 2
+    # The overlap of two bags is at most the smaller one, and their union at least the larger one.
+    near = F.least("total", "size") >= SIMILARITY * F.greatest("total", "size")
+    first = members.where("place = 1").select("band", F.col("id").alias("leader"), F.col("total").alias("size"))
+    pairs = (
+        members.where("place > 1").join(first, "band").where(near)
+        .select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
+    )
+    links = _compared(pairs, texts)
+    labels = components(links).withColumnRenamed("node", "id")
+    joined = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = joined.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    left = joined.join(apart.select("band"), "band").select("id", "component").distinct().checkpoint()
+    rare = rare_elements(texts.join(left.select("id"), "id")).join(left, "id").checkpoint()
+    other = rare.select("element", *[F.col(c).alias(f"other_{c}") for c in ("id", "total", "place", "component")])
+    overlap = F.ceil((F.col("total") + F.col("other_total")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
+    early = (F.col("place") <= F.col("total") - overlap) & (F.col("other_place") <= F.col("other_total") - overlap)
+    pairs = (
+        rare.join(other, "element").where(early & F.expr("id < other_id and component <> other_component"))
+        .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
+    )
+    return links.union(_compared(pairs, texts))
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -210,7 +252,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("fullness"), "id"))
     members = (
         shared.select("band", "id", "total").join(fullness, "id")
-        .select("band", "id", "total", place.alias("place"), F.col("id").alias("component")).checkpoint()
+        .select("band", "id", "total", place.alias("place")).checkpoint()
     )
     wanted = bags.join(members.select("id").distinct(), "id").select("id", "first.*")
     candidates = stored(texts.dropDuplicates(["doc", "tag"]).join(wanted, ["doc", "tag"]).select("id", "text"), "candidates")

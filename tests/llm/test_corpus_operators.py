@@ -102,16 +102,29 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
 
 
 def test_every_two_texts_of_a_band_are_joined_or_compared(spark):
-    words = [f"w{i}" for i in range(100)]
-    alike = [words, words[:98], words[:96]]
-    unlike = [[f"{k}x{i}" for i in range(100)] for k in range(4)]
-    rows = [(i, " ".join(text)) for i, text in enumerate([*unlike, *alike])]
-    members = [(1, i, i + 1, i, len(text.split()) - 4) for i, text in rows]
+    rng = random.Random(12)
+    original = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(60):  # a family whose members are alike in pairs only
+        words = list(original)
+        for place in rng.sample(range(2, 148), 5):
+            words[place] = f"x{rng.randrange(10**9)}"
+        texts += [words, words[: rng.randint(140, 150)]]
+    texts += [[f"{k}x{i % 7}" for i in range(100)] for k in range(3)] + [["0x0"] * 100, ["0x0"] * 90, ["0x0"] * 60]
+    bags = [Counter(tuple(t[k : k + 5]) for k in range(len(t) - 4)) for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            common = (bags[a] & bags[b]).total()
+            if common >= 0.8 * (bags[a].total() + bags[b].total() - common):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    members = [(1, i, i + 1, bags[i].total()) for i in range(len(texts))]
     links = near_duplicates._links(
-        spark.createDataFrame(members, "band long, id long, place int, component long, total long"),
-        spark.createDataFrame(rows, "id long, text string"),
+        spark.createDataFrame(members, "band long, id long, place int, total long"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string"),
     )
-    assert {r["node"]: r["component"] for r in components(links).collect()} == {4: 4, 5: 4, 6: 4}
+    found = {r["node"]: r["component"] for r in components(links).collect()}
+    assert [found.get(i, i) for i in range(len(texts))] == group and len(set(group)) > 50
 
 
 def test_components_join_chains(spark):
