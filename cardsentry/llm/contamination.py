@@ -21,10 +21,9 @@ from cardsentry.llm.arrays import LOWER, PUNCTUATION, Words, runs
 
 FEATURES = 1 << 13
 RANK = 128
-BLOCK = 16  # words; passages are two or three blocks
-PIECE = 2 * BLOCK  # longest piece of an item that is looked up at once
-# Half of a piece of 18 words in a passage of 48 has a cosine of 0.3; RANK directions blur it by 0.1.
-COSINE = 0.2
+BLOCK = 8  # words; a passage has as many blocks as a piece of an item may touch
+PIECE = 32  # longest piece of an item that is looked up at once
+BLUR = 0.1  # by so much RANK directions may change a cosine
 COPIED = 0.8  # share of an item's words, in order, that makes a copy
 PARAPHRASED = 0.5  # enough if the answer is there as well
 ITEMS_AT_ONCE = 2000
@@ -38,16 +37,16 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(LOWER[data], offsets, PUNCTUATION)
 
 
-def _blocks(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The words of each block of BLOCK words, and the block's document.
+def _blocks(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each block of ``length`` words, and the block's document.
 
     Words are given by number; the number after the last word fills blocks that end early.
     """
     size = np.diff(words.first)
-    n = -(-size // BLOCK)
+    n = -(-size // length)
     doc = np.repeat(np.arange(len(size)), n)
     number = np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)
-    at = (words.first[doc] + number * BLOCK)[:, None] + np.arange(BLOCK)
+    at = (words.first[doc] + number * length)[:, None] + np.arange(length)
     return np.where(at < words.first[doc + 1][:, None], at, len(words.hashes)), doc
 
 
@@ -90,7 +89,7 @@ def _summed(features: np.ndarray, rows: np.ndarray, values: np.ndarray, total: n
 
 
 def latent_space(docs: DataFrame, seed: int = 7) -> LatentSpace:
-    """Randomised SVD of the block vectors A of all texts.
+    """Randomised SVD of A, the vectors of all texts in blocks of PIECE words.
 
     Every task sums its share of A'(A R) for one random matrix R; the sums are the only thing
     that leaves the tasks, and their size depends on FEATURES and RANK alone.  The leading
@@ -105,7 +104,7 @@ def latent_space(docs: DataFrame, seed: int = 7) -> LatentSpace:
         for batch in batches:
             for _, _, data, offsets in runs(batch["text"], SUM_BYTES):
                 words = _words(data, offsets)
-                groups, _ = _blocks(words)
+                groups, _ = _blocks(words, PIECE)
                 block, place = np.nonzero(groups < len(words.hashes))
                 features = (words.hashes[groups[block, place]] % np.uint64(FEATURES)).astype(np.uint16)
                 _summed(features, block, shared.value.embed(words.hashes, groups), total)
@@ -140,7 +139,7 @@ class Items:
     ids: list
     words: list[list[int]]
     answers: list[list[int]]
-    pieces: dict[int, tuple[np.ndarray, np.ndarray]]  # blocks of a passage -> item numbers, vectors
+    pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # blocks of a passage -> item numbers, vectors, least cosines
     sizes: np.ndarray
     places: np.ndarray  # item, word feature -> bits of the places where the item has it
 
@@ -173,15 +172,17 @@ def prepared(items: list[tuple], space: LatentSpace) -> Items:
             words = _words(data, offsets)
             rows += [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
         hashed.append(rows)
-    found: dict[int, list] = {2: [], 3: []}
+    found: dict[int, list] = {}
     for number, words in enumerate(hashed[0]):
         for piece in np.array_split(words, -(-len(words) // PIECE)) if len(words) else []:
-            vector = space.embed(piece)
-            found[2 if len(piece) <= BLOCK + 1 else 3].append((number, vector))
-    pieces = {
-        blocks: (np.array([n for n, _ in rows]), np.ascontiguousarray(_unit(np.array([v for _, v in rows])).T))
-        for blocks, rows in found.items() if rows
-    }
+            blocks = -(-(len(piece) + BLOCK - 1) // BLOCK)
+            # The cosine of a passage that holds the least share of the piece among other words.
+            least = PARAPHRASED * (len(piece) / (blocks * BLOCK)) ** 0.5 - BLUR
+            found.setdefault(blocks, []).append((number, space.embed(piece), least))
+    pieces = {}
+    for blocks, rows in found.items():
+        numbers, vectors, least = (np.array(column) for column in zip(*rows))
+        pieces[blocks] = numbers, np.ascontiguousarray(_unit(vectors).T), least.astype(np.float32)
     places = np.zeros((len(items), FEATURES), dtype=np.uint64)
     for number, words in enumerate(hashed[0]):
         bits = np.uint64(1) << (np.arange(len(words)) % 64).astype(np.uint64)
@@ -236,19 +237,20 @@ def _search(batches: Iterator[pa.RecordBatch], space: LatentSpace, items: Items)
         rows: dict[tuple[int, int], float] = {}
         for first, _, data, offsets in runs(batch["text"], RUN_BYTES):
             words = _words(data, offsets)
-            groups, doc = _blocks(words)
+            groups, doc = _blocks(words, BLOCK)
             if not len(doc):
                 continue
             features = (words.hashes % np.uint64(FEATURES)).astype(np.int64)
             one = space.embed(words.hashes, groups)
             passages = one.copy()
-            for blocks in (2, 3):
-                more = np.flatnonzero(doc[blocks - 1 :] == doc[: len(doc) - blocks + 1])
-                passages[more] += one[more + blocks - 1]
+            for blocks in range(1, max(items.pieces, default=0) + 1):
+                if blocks > 1:
+                    more = np.flatnonzero(doc[blocks - 1 :] == doc[: len(doc) - blocks + 1])
+                    passages[more] += one[more + blocks - 1]
                 if blocks not in items.pieces:
                     continue
-                numbers, vectors = items.pieces[blocks]
-                near, piece = np.nonzero(_unit(passages) @ vectors >= COSINE)
+                numbers, vectors, least = items.pieces[blocks]
+                near, piece = np.nonzero(_unit(passages) @ vectors >= least)
                 item, near = np.divmod(np.unique(numbers[piece] * len(doc) + near), len(doc))
                 begin = np.maximum(words.first[doc[near]], groups[near, 0] - items.sizes[item])
                 end = np.minimum(words.first[doc[near] + 1], groups[near, 0] + blocks * BLOCK + items.sizes[item])
