@@ -21,13 +21,13 @@ from cardsentry.llm.arrays import LOWER, PUNCTUATION, Words, runs
 
 FEATURES = 1 << 13
 RANK = 128
-BLOCK = 8  # words; a passage has as many blocks as a piece of an item may touch
+BLOCK = 12  # words; a passage has as many blocks as a piece of an item may touch
 PIECE = 32  # longest piece of an item that is looked up at once
 BLUR = 0.1  # by so much RANK directions may change a cosine
 COPIED = 0.8  # share of an item's words, in order, that makes a copy
 PARAPHRASED = 0.5  # enough if the answer is there as well
 ITEMS_AT_ONCE = 2000
-PAIRS_AT_ONCE = 4096
+WINDOWS_AT_ONCE = 4096
 RUN_BYTES = 1 << 19
 SUM_BYTES = 1 << 21
 
@@ -132,28 +132,36 @@ def _with_no_word(vectors: np.ndarray) -> LatentSpace:
     return LatentSpace(np.concatenate([vectors, np.zeros((1, vectors.shape[1]), np.float32)]))
 
 
+@dataclass
+class Piece:
+    """A piece of an item, with its latent vector and the cosine that a passage must reach."""
+
+    item: int
+    before: int  # words to read before the passage, and after it
+    after: int
+    vector: np.ndarray
+    least: float
+
+
 @dataclass
 class Items:
-    """Benchmark items as word hashes, with the latent vectors of their pieces."""
+    """Benchmark items as word hashes, with the pieces to look up."""
 
     ids: list
     words: list[list[int]]
     answers: list[list[int]]
-    pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # blocks of a passage -> item numbers, vectors, least cosines
-    sizes: np.ndarray
+    pieces: dict[int, tuple[list[Piece], np.ndarray, np.ndarray]]  # blocks of a passage -> pieces, vectors, least cosines
     places: np.ndarray  # item, word feature -> bits of the places where the item has it
 
-    def may_hold(self, item: np.ndarray, features: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Whether the words from ``begin`` to ``end`` include enough of the item's, in any order."""
-        result = np.zeros(len(item), dtype=bool)
-        for cut in range(0, len(item), PAIRS_AT_ONCE):
-            part = slice(cut, cut + PAIRS_AT_ONCE)
-            at = begin[part, None] + np.arange((end[part] - begin[part]).max())
-            at = np.minimum(at, end[part, None] - 1)
-            there = np.bitwise_or.reduce(self.places.ravel().take(item[part, None] * FEATURES + features.take(at)), axis=1)
-            size = self.sizes[item[part]]
-            result[part] = np.bitwise_count(there) * -(-size // 64) >= PARAPHRASED * size
-        return result
+    def holding(self, piece: Piece, features: np.ndarray, begin: np.ndarray, width: int) -> np.ndarray:
+        """Which windows of ``width`` words include enough of the item's words, in any order."""
+        size = len(self.words[piece.item])
+        there = np.zeros(len(begin), dtype=np.uint64)
+        for cut in range(0, len(begin), WINDOWS_AT_ONCE):
+            part = slice(cut, cut + WINDOWS_AT_ONCE)
+            window = features.take(begin[part] + np.arange(width)[:, None], mode="clip")
+            there[part] = np.bitwise_or.reduce(self.places[piece.item].take(window, mode="clip"), axis=0)
+        return np.bitwise_count(there) * -(-size // 64) >= PARAPHRASED * size
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -172,23 +180,26 @@ def prepared(items: list[tuple], space: LatentSpace) -> Items:
             words = _words(data, offsets)
             rows += [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
         hashed.append(rows)
-    found: dict[int, list] = {}
+    found: dict[int, list[Piece]] = {}
     for number, words in enumerate(hashed[0]):
+        before = 0
         for piece in np.array_split(words, -(-len(words) // PIECE)) if len(words) else []:
             blocks = -(-(len(piece) + BLOCK - 1) // BLOCK)
             # The cosine of a passage that holds the least share of the piece among other words.
             least = PARAPHRASED * (len(piece) / (blocks * BLOCK)) ** 0.5 - BLUR
-            found.setdefault(blocks, []).append((number, space.embed(piece), least))
-    pieces = {}
-    for blocks, rows in found.items():
-        numbers, vectors, least = (np.array(column) for column in zip(*rows))
-        pieces[blocks] = numbers, np.ascontiguousarray(_unit(vectors).T), least.astype(np.float32)
+            # A paraphrase may take half as many words again as the rest of the item; the answer follows.
+            after = (len(words) - before - len(piece)) * 3 // 2 + len(hashed[1][number]) + BLOCK
+            found.setdefault(blocks, []).append(Piece(number, before * 3 // 2, after, space.embed(piece), least))
+            before += len(piece)
+    pieces = {
+        blocks: (rows, _unit(np.array([p.vector for p in rows])), np.array([[p.least] for p in rows], dtype=np.float32))
+        for blocks, rows in found.items()
+    }
     places = np.zeros((len(items), FEATURES), dtype=np.uint64)
     for number, words in enumerate(hashed[0]):
         bits = np.uint64(1) << (np.arange(len(words)) % 64).astype(np.uint64)
         np.bitwise_or.at(places[number], (words % np.uint64(FEATURES)).astype(np.int64), bits)
-    sizes = np.array([len(words) for words in hashed[0]], dtype=np.int64)
-    return Items([i for i, _, _ in items], [w.tolist() for w in hashed[0]], [a.tolist() for a in hashed[1]], pieces, sizes, places)
+    return Items([i for i, _, _ in items], [w.tolist() for w in hashed[0]], [a.tolist() for a in hashed[1]], pieces, places)
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -241,6 +252,7 @@ def _search(batches: Iterator[pa.RecordBatch], space: LatentSpace, items: Items)
             if not len(doc):
                 continue
             features = (words.hashes % np.uint64(FEATURES)).astype(np.int64)
+            hits: list[tuple[int, int, int, int]] = []
             one = space.embed(words.hashes, groups)
             passages = one.copy()
             for blocks in range(1, max(items.pieces, default=0) + 1):
@@ -249,21 +261,26 @@ def _search(batches: Iterator[pa.RecordBatch], space: LatentSpace, items: Items)
                     passages[more] += one[more + blocks - 1]
                 if blocks not in items.pieces:
                     continue
-                numbers, vectors, least = items.pieces[blocks]
-                near, piece = np.nonzero(_unit(passages) @ vectors >= least)
-                item, near = np.divmod(np.unique(numbers[piece] * len(doc) + near), len(doc))
-                begin = np.maximum(words.first[doc[near]], groups[near, 0] - items.sizes[item])
-                end = np.minimum(words.first[doc[near] + 1], groups[near, 0] + blocks * BLOCK + items.sizes[item])
-                read = items.may_hold(item, features, begin, end)
-                for d, item, a, b in zip(*(x[read].tolist() for x in (doc[near], item, begin, end))):
-                    wanted = items.words[item]
-                    passage = words.hashes[a:b].tolist()
-                    share = common_subsequence(wanted, passage) / len(wanted)
-                    if share < PARAPHRASED or rows.get((first + d, item), 0) >= share:
-                        continue
-                    answer = items.answers[item]
-                    if share >= COPIED or (answer and common_subsequence(answer, passage) >= COPIED * len(answer)):
-                        rows[first + d, item] = share
+                pieces, vectors, least = items.pieces[blocks]
+                which, near = np.nonzero(vectors @ _unit(passages).T >= least)
+                ends = np.searchsorted(which, np.arange(len(pieces) + 1))
+                for number in np.flatnonzero(np.diff(ends)):
+                    piece = pieces[number]
+                    at = near[ends[number] : ends[number + 1]]
+                    begin = np.maximum(words.first[doc[at]], groups[at, 0] - piece.before)
+                    width = piece.before + blocks * BLOCK + piece.after
+                    held = items.holding(piece, features, begin, width)
+                    end = np.minimum(words.first[doc[at] + 1], begin + width)
+                    hits += zip(doc[at[held]].tolist(), [piece.item] * held.sum(), begin[held].tolist(), end[held].tolist())
+            for d, item, a, b in hits:
+                wanted = items.words[item]
+                passage = words.hashes[a:b].tolist()
+                share = common_subsequence(wanted, passage) / len(wanted)
+                if share < PARAPHRASED or rows.get((first + d, item), 0) >= share:
+                    continue
+                answer = items.answers[item]
+                if share >= COPIED or (answer and common_subsequence(answer, passage) >= COPIED * len(answer)):
+                    rows[first + d, item] = share
         if rows:
             doc, item = zip(*rows)
             yield pa.record_batch(
