@@ -29,6 +29,7 @@ ROWS = 5
 REGISTERS = BANDS * ROWS
 SIMILARITY = 0.8
 RARITY_CELLS = 1 << 16
+BEFORE = 4
 RUN_BYTES = 1 << 20
 SIGNATURES = "doc long, tag int, bag long, total long, bands array<long>"
 
@@ -148,7 +149,8 @@ def _elements(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rare_elements(texts: DataFrame) -> DataFrame:
-    """``id, total, element, place``: the rarest elements of each text, rarest first.
+    """``id, total, element, place, before``: the rarest elements of each text, rarest first, and
+    the few that come just before each.
 
     Two sets that overlap in at least c elements share one of their rarest size - c + 1, whatever
     the order of rarity, if only it is the same for all texts.  Here it comes from counts of
@@ -177,13 +179,19 @@ def rare_elements(texts: DataFrame) -> DataFrame:
                 place = np.arange(len(doc)) - np.repeat(np.cumsum(size) - size, size)
                 # The least overlap that makes a near duplicate is with a text as small as can be.
                 chosen = np.flatnonzero(place <= size[doc] - np.ceil(SIMILARITY * size[doc] - 1e-6))
-                rows = pa.array(first + doc[chosen])
+                rows, elements = pa.array(first + doc[chosen]), signed(elements[order])
+                n = np.minimum(place[chosen], BEFORE)
+                end = np.cumsum(n)
+                before = np.repeat(chosen - end, n) + np.arange(n.sum())
                 yield pa.record_batch(
-                    [batch["id"].take(rows), pa.array(size[doc[chosen]]), pa.array(signed(elements[order][chosen])), pa.array(place[chosen])],
-                    names=["id", "total", "element", "place"],
+                    [
+                        batch["id"].take(rows), pa.array(size[doc[chosen]]), pa.array(elements[chosen]), pa.array(place[chosen]),
+                        pa.ListArray.from_arrays(np.append(0, end).astype(np.int32), pa.array(elements[before])),
+                    ],
+                    names=["id", "total", "element", "place", "before"],
                 )
 
-    return texts.select("id", "text").mapInArrow(pick, "id long, total long, element long, place long")
+    return texts.select("id", "text").mapInArrow(pick, "id long, total long, element long, place long, before array<long>")
 
 
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -219,11 +227,12 @@ def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
     apart = joined.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     left = joined.join(apart.select("band"), "band").select("id", "component").distinct().checkpoint()
     rare = rare_elements(texts.join(left.select("id"), "id")).join(left, "id").checkpoint()
-    other = rare.select("element", *[F.col(c).alias(f"other_{c}") for c in ("id", "total", "place", "component")])
+    other = rare.select("element", *[F.col(c).alias(f"other_{c}") for c in ("id", "total", "place", "before", "component")])
     overlap = F.ceil((F.col("total") + F.col("other_total")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
+    # Two texts that share many elements meet at the first of them; later ones have it just before them.
     early = (F.col("place") <= F.col("total") - overlap) & (F.col("other_place") <= F.col("other_total") - overlap)
     pairs = (
-        rare.join(other, "element").where(early & F.expr("id < other_id and component <> other_component"))
+        rare.join(other, "element").where(early & F.expr("id < other_id and component <> other_component and not arrays_overlap(before, other_before)"))
         .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
     )
     return links.union(_compared(pairs, texts))
