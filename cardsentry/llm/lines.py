@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardsentry.llm.documents import key_columns, keyed
 
 WINDOW = 3
+WHITE = " \t\r\x0b\x0c"
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     their ends, and blank lines are skipped: a window is three lines with text.
     """
     filled = F.filter(
-        F.transform("lines", lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line"))),
+        F.transform("lines", lambda line, i: F.struct(i.alias("at"), F.btrim(line, F.lit(WHITE)).alias("line"))),
         lambda x: x["line"] != "",
     )
     n = F.size("filled")

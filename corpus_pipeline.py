@@ -39,10 +39,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark, with or without an id."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = contamination.contaminated(docs, benchmark).select(F.col("doc_id").alias("found")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("found"), "left_anti")
+    key = F.xxhash64("doc_id", "text")
+    found = contamination.contaminated(docs.select(key.alias("doc_id"), "text"), benchmark)
+    return docs.join(found.select(F.col("doc_id").alias("found")).distinct(), key == F.col("found"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cardsentry.llm import (
     byte_repeats, contamination, fingerprints, languages, lines, near_duplicates, packing, passages, sharding, warc,
 )
@@ -82,6 +83,12 @@ def test_repeated_lines_go_after_their_first_place(spark):
     assert got == sorted([(1, "a\nb\nc\nd", 0), (2, "x\n\ny", 3), (2, "x\n\ny", 3), (3, None, 0), (4, "a\nb", 0)], key=str)
 
 
+def test_repeated_lines_are_found_whatever_their_white_space(spark):
+    rows = [(1, "a\nb\nc"), (2, "a\r\nb\t\r\n \r\n\tc\r\nd")]
+    got = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["lines_removed"] for r in got} == {1: 0, 2: 3}
+
+
 def test_near_duplicate_groups_equal_brute_force(docs, texts):
     bags = {}
     for i, text in texts.items():
@@ -146,6 +153,16 @@ def test_benchmark_passages_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(12)}
 
 
+def test_contaminated_documents_leave_the_corpus_with_or_without_an_id(spark, tmp_path):
+    rng = random.Random(7)
+    item = _sentence(rng, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [_sentence(rng, 90) for _ in range(4)]
+    rows = [(None, f"{clean[0]} {item}"), (None, clean[1]), (5, f"{item} {clean[2]}"), (6, clean[3]), (7, None), (8, "")]
+    left = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[1], *rows[3:]], key=str)
+
+
 @pytest.mark.parametrize("kept", [0.55, 0.8])
 def test_paraphrased_benchmark_passages_are_found_with_their_answer(spark, kept):
     rng = random.Random(4)
