@@ -204,6 +204,21 @@ def monthly_trend(clean: DataFrame) -> DataFrame:
                       "total", "frauds", "rate_pct")
 
 
+def trend_revisions(known: DataFrame) -> DataFrame:
+    """The monthly trend after each month in which transactions of a period became known.
+
+    ``known`` has the month a transaction belongs to and ``known_month``, when it was loaded."""
+    added = known.groupBy(F.format_string("%04d-%02d", "year", "month").alias("period"), "known_month").agg(
+        F.count("*").alias("added"), F.sum("is_fraud").alias("new_frauds"))
+    period = Window.partitionBy("period")
+    so_far = period.orderBy("known_month").rowsBetween(Window.unboundedPreceding, 0)
+    return added.select(
+        "period", "known_month", "added", F.sum("added").over(so_far).alias("total"), F.sum("new_frauds").over(so_far).alias("frauds"),
+        F.sum("added").over(period).alias("whole"),
+    ).select("period", "known_month", "added", "total", "frauds", (100.0 * F.col("frauds") / F.col("total")).alias("rate_pct"),
+             (100.0 * F.col("total") / F.col("whole")).alias("complete_pct"))
+
+
 def rate_by_channel(study: DataFrame) -> DataFrame:
     """Fraud rate per channel, highest first; a null channel forms no row."""
     return (fraud_rate_by(study.where(F.col("use_chip").isNotNull()), ["use_chip"])

@@ -341,14 +341,18 @@ def score_transactions_batch(spark: SparkSession, data_dir: str, quarantine_dir:
     return M.score(model, scorable_or_quarantined(spark, model, study, quarantine_dir))
 
 
-def score_and_alert_batch(spark: SparkSession, data_dir: str, cutoff: float = S.ALERT_CUTOFF) -> DataFrame:
-    """Score study transactions and write the alert list of scores at the cutoff or above."""
+def model_alerts(spark: SparkSession, data_dir: str, cutoff: float = S.ALERT_CUTOFF) -> tuple[PipelineModel, DataFrame]:
+    """The saved fraud pipeline and the study transactions it scores at the cutoff or above."""
     model = fraud_model(spark, data_dir)
     clean = C.modelling_rows(C.clean_transactions(read_card_feed(spark, data_dir),
                                                   MODEL_COLUMNS + ["merchant_state"]))
     rows, _ = M.scorable(model, clean)
-    scored = M.fraud_probability(model.transform(rows))
-    alerts = scored.where(F.col("risk_score") >= F.lit(cutoff)).select(
+    return model, M.fraud_probability(model.transform(rows)).where(F.col("risk_score") >= F.lit(cutoff))
+
+
+def score_and_alert_batch(spark: SparkSession, data_dir: str, cutoff: float = S.ALERT_CUTOFF) -> DataFrame:
+    """Score study transactions and write the alert list of scores at the cutoff or above."""
+    alerts = model_alerts(spark, data_dir, cutoff)[1].select(
         "txn_id", round_half_up("risk_score", 4).alias("risk_score"), F.lit("FRAUDE").alias("decision"),
         S.status().alias("status"), F.col("amount").cast("decimal(18,2)").alias("amount"), "use_chip",
         "merchant_name", "merchant_state", "hour", "year", "errors")

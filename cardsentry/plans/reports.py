@@ -512,3 +512,20 @@ SELECT user_id, card, txn_date, n_txns, amount, frauds, n7::BIGINT AS n_txns_7d,
        high AS high_velocity, 100.0::DOUBLE * sum(frauds) OVER h / sum(n_txns) OVER h AS group_rate_pct
 FROM weeks WINDOW h AS (PARTITION BY high)
 """).replace("\n, days", ", days")
+
+
+def monthly_trend_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's fraud figures as they stood when later months' files had been loaded."""
+    kept = C.kept_copies(read_card_feed(spark, data_dir), ["year", "month", "is_fraud"])
+    loaded = F.date_format(F.to_utc_timestamp("loaded_at", F.current_timezone()), "yyyy-MM")
+    return R.trend_revisions(kept.select("year", "month", P.parse_label("is_fraud").alias("is_fraud"), loaded.alias("known_month")))
+
+
+MONTHLY_TREND_REVISIONS_SQL = with_clean("""
+, k AS (SELECT printf('%04d-%02d', year, month) AS period, strftime(loaded_at, '%Y-%m') AS known_month, is_fraud FROM parsed),
+months AS (SELECT period, known_month, count(*) AS added FROM k GROUP BY ALL)
+SELECT m.period, m.known_month, m.added, count(*) FILTER (WHERE k.known_month <= m.known_month) AS total,
+       coalesce(sum(is_fraud) FILTER (WHERE k.known_month <= m.known_month), 0)::BIGINT AS frauds,
+       100.0::DOUBLE * frauds / total AS rate_pct, 100.0::DOUBLE * total / count(*) AS complete_pct
+FROM months m JOIN k USING (period) GROUP BY ALL
+""")

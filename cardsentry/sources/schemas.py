@@ -43,6 +43,16 @@ SCORE_LOG = T.StructType([
     T.StructField("scored_at", T.TimestampType()),
 ])
 
+# Changes to the profiles of card holders; each row holds the whole profile from valid_from on.
+HOLDER_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("opened_on", T.DateType()),
+    T.StructField("home_state", T.StringType()),
+    T.StructField("recorded_at", T.TimestampType()),
+])
+
 # Scoring requests: a JSON body per message.
 SCORE_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),

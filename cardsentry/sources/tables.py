@@ -38,6 +38,11 @@ def read_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "txn_scores"), S.SCORE_LOG)
 
 
+def read_holder_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log of card-holder profiles (``card_holders``)."""
+    return _read(spark, table_path(data_dir, "card_holders"), S.HOLDER_CHANGES)
+
+
 def read_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring requests (``score_requests``) read as a batch."""
     return _read(spark, table_path(data_dir, "score_requests"), S.SCORE_REQUESTS)

@@ -15,7 +15,7 @@ import pytest
 
 from cardsentry.session import local_session
 
-TABLES = ("card_txns", "txn_scores", "score_requests", "fraud_sample")
+TABLES = ("card_txns", "txn_scores", "score_requests", "fraud_sample", "card_holders")
 
 
 def data_root() -> str:
