@@ -11,25 +11,31 @@ from pyspark.sql import functions as F
 
 # The channel text that marks a card-not-present (online) transaction.
 ONLINE_CHANNEL = "Online Transaction"
-# Label texts that mean "fraud" once surrounding spaces are trimmed (case matters).
+# Label texts that mean "fraud" once surrounding white space is trimmed (case matters).
 FRAUD_LABELS = ("Yes", "1")
 # The text the export writes for "no error"; it reads back as no error.
 NO_ERROR_TEXT = "None"
 
 MONEY = "decimal(18,2)"
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c) -> Column:
+    """Text without surrounding white space, tabs and line ends included."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def parse_amount(c) -> Column:
     """``$1,234.50`` -> 1234.50 and ``$-77.00`` -> -77.00; junk text gives null.
 
     Dollar signs and thousands separators are removed, surrounding spaces trimmed, and
     the rest is read as a signed decimal with two places.
     """
-    text = F.trim(F.regexp_replace(_col(c), r"[$,]", ""))
+    text = trimmed(F.regexp_replace(_col(c), r"[$,]", ""))
     return text.try_cast(MONEY)
 
 
@@ -38,12 +44,12 @@ def parse_hour(c) -> Column:
 
     There is no range check (``24:00`` gives 24); text that is not an integer gives null.
     """
-    return F.trim(F.substring_index(_col(c), ":", 1)).try_cast("int")
+    return trimmed(F.substring_index(_col(c), ":", 1)).try_cast("int")
 
 
 def parse_label(c) -> Column:
     """0/1 fraud label: 1 when the trimmed text is ``Yes`` or ``1``, else 0 (null too)."""
-    return F.when(F.trim(_col(c)).isin(*FRAUD_LABELS), F.lit(1)).otherwise(F.lit(0))
+    return F.when(trimmed(c).isin(*FRAUD_LABELS), F.lit(1)).otherwise(F.lit(0))
 
 
 def clean_errors(c) -> Column:
@@ -52,7 +58,7 @@ def clean_errors(c) -> Column:
     A comma list such as ``Bad CVV,Insufficient Balance`` stays one value.
     """
     col = _col(c)
-    return F.when((F.trim(col) == "") | (col == NO_ERROR_TEXT), F.lit(None).cast("string")).otherwise(col)
+    return F.when((trimmed(col) == "") | (col == NO_ERROR_TEXT), F.lit(None).cast("string")).otherwise(col)
 
 
 def errors_category(c) -> Column:

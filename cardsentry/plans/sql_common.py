@@ -5,9 +5,12 @@ names.  ``CLEAN_CTE`` restates the cleaning rules independently of the Spark cod
 test comparing the two checks both.
 """
 
+# The characters trimmed as white space: a blank and those numbered 9 to 13.
+WHITE_SPACE_SQL = "(' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
 # Kept copy per transaction (earliest load, then smallest file; identical deliveries
 # tie-break on the values), then the parsing rules of clean transactions.
-CLEAN_CTE = """
+CLEAN_CTE = f"""
 kept AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (
@@ -21,12 +24,12 @@ kept AS (
 ),
 parsed AS (
   SELECT txn_id, user_id, card, year, month, day, time,
-         TRY_CAST(trim(split_part(time, ':', 1)) AS INTEGER) AS hour,
-         TRY_CAST(trim(regexp_replace(amount, '[$,]', '', 'g')) AS DECIMAL(18,2)) AS amount,
+         TRY_CAST(trim(split_part(time, ':', 1), {WHITE_SPACE_SQL}) AS INTEGER) AS hour,
+         TRY_CAST(trim(regexp_replace(amount, '[$,]', '', 'g'), {WHITE_SPACE_SQL}) AS DECIMAL(18,2)) AS amount,
          use_chip, merchant_name, merchant_city, merchant_state,
          CAST(floor(zip) AS INTEGER) AS zip, mcc,
-         CASE WHEN trim(errors) = '' OR errors = 'None' THEN NULL ELSE errors END AS errors,
-         CASE WHEN trim(is_fraud) IN ('Yes', '1') THEN 1 ELSE 0 END AS is_fraud,
+         CASE WHEN trim(errors, {WHITE_SPACE_SQL}) = '' OR errors = 'None' THEN NULL ELSE errors END AS errors,
+         CASE WHEN trim(is_fraud, {WHITE_SPACE_SQL}) IN ('Yes', '1') THEN 1 ELSE 0 END AS is_fraud,
          CASE WHEN use_chip = 'Online Transaction' THEN 1 ELSE 0 END AS is_online,
          source_file, loaded_at, amount AS raw_amount, time AS raw_time
   FROM kept

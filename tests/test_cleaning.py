@@ -30,13 +30,13 @@ def test_hour_text(spark):
 
 
 def test_label_text(spark):
-    got = _one(spark, P.parse_label, ["Yes", " Yes ", "1", "No", "0", None, "yes", "No "])
-    assert got == [1, 1, 1, 0, 0, 0, 0, 0]
+    got = _one(spark, P.parse_label, ["Yes", " Yes ", "1", "No", "0", None, "yes", "No ", "\tYes\r\n"])
+    assert got == [1, 1, 1, 0, 0, 0, 0, 0, 1]
 
 
 def test_errors_and_flags(spark):
-    got = _one(spark, lambda c: P.flag_error(P.clean_errors(c)), [None, "", "None", "Bad PIN", "  "])
-    assert got == [0, 0, 0, 1, 0]
+    got = _one(spark, lambda c: P.flag_error(P.clean_errors(c)), [None, "", "None", "Bad PIN", "  ", "\t", " None "])
+    assert got == [0, 0, 0, 1, 0, 0, 1]
     assert _one(spark, P.clean_errors, ["Bad CVV,Insufficient Balance"]) == ["Bad CVV,Insufficient Balance"]
 
 
