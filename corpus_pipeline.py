@@ -66,3 +66,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
+
+
+def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that each filtering stage gets and removes, per source and language, to find poor sources.
+
+    The language is the one a document was delivered with, which later stages may correct.
+    Groups that are gone before a stage have a null share there.
+    """
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").withColumn("delivered_lang", F.col("lang"))
+    filters = STAGES[:-1]
+    group = ["source", F.col("delivered_lang").alias("lang")]
+    left = docs.groupBy(*group).agg(F.count("*").alias("n")).withColumn("step", F.lit(0))
+    for step, (name, stage) in enumerate(filters, 1):
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        left = left.unionByName(docs.groupBy(*group).agg(F.count("*").alias("n")).withColumn("step", F.lit(step)))
+    sizes = left.groupBy("source", "lang").agg(
+        *[F.coalesce(F.sum(F.when(F.col("step") == i, F.col("n"))), F.lit(0)).alias(f"n{i}") for i in range(len(STAGES))])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("step"), F.lit(name).alias("stage"), F.col(f"n{i - 1}").alias("documents"),
+                 (F.col(f"n{i - 1}") - F.col(f"n{i}")).alias("removed")) for i, (name, _) in enumerate(filters, 1)]))
+    return sizes.select("source", "lang", rows.alias("r")).select("source", "lang", "r.*").withColumn(
+        "removed_pct", F.try_divide(100.0 * F.col("removed"), F.col("documents")))

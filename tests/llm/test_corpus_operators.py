@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
 import re
+import time
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cardsentry.llm import (
-    byte_repeats, contamination, fingerprints, languages, lines, near_duplicates, packing, passages, sharding, warc,
+    byte_repeats, contamination, fingerprints, languages, lines, near_duplicates, packing, passages, sharding, tokens,
+    warc,
 )
 from cardsentry.llm.components import components
 
@@ -207,6 +212,20 @@ def test_packing_places_every_token_once(docs, texts, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_words_get_the_ids_of_the_whole_text(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    tokenizer, rng = Tokenizer.from_str(definition), random.Random(3)
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 300)  # so that words are forgotten and learned again
+    encode = tokens.WordTokenizer(definition)
+    odd = "abcXYZéÉİıßΣσςǅ\u030c\u0307\u0301한中１9½'’.,;#<|>-_ \n\u00a0🙂"
+    known = ["TARİHİ, TARİHİ.", "it's IT'S o'clock's.", "a<|endoftext|>b", "J\u030c, e\u0301.", "x...!? (y) [Z]", None, ""]
+    for _ in range(20):
+        texts = known + ["".join(rng.choices(odd, k=rng.randint(1, 60))) for _ in range(100)]
+        for text, ids in zip(texts, encode(texts)):
+            assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("length", [100, 300, 1000])
 def test_packing_pads_little_when_a_third_has_one_length(length):
     rng = random.Random(length)
@@ -272,6 +291,44 @@ def test_warc_records_refer_to_their_source(spark):
     assert warc.digest(body[:length]).encode() in head
 
 
+def test_archived_bodies_are_decoded():
+    page = "<p>Grüße</p>".encode() * 50
+    packed = gzip.compress(page)
+    bare = zlib.compress(page)[2:-4]
+    chunked = b"".join(b"%x;note=1\r\n%b\r\n" % (len(packed[i : i + 20]), packed[i : i + 20]) for i in range(0, len(packed), 20))
+    for body, headers in [
+        (packed, {"Content-Encoding": "gzip"}), (packed, {"content-encoding": "X-GZIP"}), (bare, {"Content-Encoding": "deflate"}),
+        (zlib.compress(page), {"Content-Encoding": "deflate"}), (page, {"Content-Encoding": "gzip", "Transfer-Encoding": "chunked"}),
+        (chunked + b"0\r\n\r\n", {"Content-Encoding": "gzip", "Transfer-Encoding": "chunked"}), (page, {"Content-Encoding": "br"}), (page, {}),
+    ]:
+        assert warc.payload(list(headers.items()), body) == page
+    assert warc.payload([("Content-Encoding", "br")], b"\xff\x00\x81") == b"" == warc.payload([("Content-Encoding", "gzip")], b"")
+
+
+def test_pages_with_open_tags_take_one_pass():
+    # Made-up broken pages of a megabyte; a search from each tag to the end would take hours.
+    for piece in ("<!--", "<script>", "<a ", "<a href='", "<p", "<style></b>"):
+        started = time.process_time()
+        warc.page_text(piece * (1_000_000 // len(piece)))
+        warc.page_links(piece * (1_000_000 // len(piece)))
+        assert time.process_time() - started < 20
+    assert warc.page_text("a<!-- <script> -->b<SCRIPT>c<!--</script >d<style>e") == "abde"
+    assert warc.page_links("<a href='/x&amp;y'>1</a><A class=c HREF=/z>2</a><a name=n>") == ["/x&y", "/z"]
+
+
+def test_quality_report_counts_what_stages_remove(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(i, f"text {i}", "en" if i % 2 else None, "a" if i < 6 else "b") for i in range(10)],
+                                 "doc_id long, text string, lang string, source string")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [
+        ("first", lambda spark, docs, folder: docs.where("doc_id < 8").withColumn("lang", F.lit("xx"))),
+        ("second", lambda spark, docs, folder: docs.where("doc_id <> 1 AND source = 'a'")), ("packing", None)])
+    got = {(r.source, r.lang, r.stage): (r.documents, r.removed, r.removed_pct) for r in corpus_pipeline.quality_report(spark, str(tmp_path)).collect()}
+    assert got == {("a", "en", "first"): (3, 0, 0.0), ("a", "en", "second"): (3, 1, 100 / 3), ("a", None, "first"): (3, 0, 0.0),
+                   ("a", None, "second"): (3, 0, 0.0), ("b", "en", "first"): (2, 1, 50.0), ("b", "en", "second"): (1, 1, 100.0),
+                   ("b", None, "first"): (2, 1, 50.0), ("b", None, "second"): (1, 1, 100.0)}
+
+
 @pytest.mark.parametrize("operator", [
     passages.without_repeated_passages, byte_repeats.without_repeated_bytes, lines.without_repeated_lines,
     near_duplicates.duplicate_groups, near_duplicates.one_of_each_group,
