@@ -7,6 +7,7 @@ normalise the headers and rename them to this library's column names.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,31 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return rename_columns(normalize_columns(df), S.NORMALISED_TO_OURS)
 
 
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of raw card CSV files, damaged ones included, one row each.
+
+    A good line fills the card columns.  A line with too few or too many fields, or with text where
+    a number belongs, fills only ``damaged_line`` with its text.  ``source_file`` names the file.
+    Header lines and blank lines are no records.  The first header decides the order of the columns;
+    a file with another header has that line reported as damaged, and so are its lines that don't fit.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("source_file"))
+    first = lines.first()
+    header = first["value"] if first else ",".join(S.RAW_HEADERS.values())
+    names = [S.NORMALISED_TO_OURS.get(n, n) for n in normalized_names(next(csv.reader([header.lstrip("\ufeff")])))]
+    types = {ours: S.RAW_CSV[raw].dataType for ours, raw in S.RAW_HEADERS.items()}
+    missing = [c for c in types if c not in names]
+    if missing:
+        raise ValueError(f"{path} lacks columns {missing}")
+    schema = ", ".join([*(f"`{n}` {types[n].simpleString() if n in types else 'string'}" for n in names), "_damaged string"])
+    options = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_damaged"}
+    records = lines.where((F.col("value") != header) & (F.trim("value") != "")).withColumn(
+        "r", F.from_csv("value", schema, options))
+    good = F.col("r._damaged").isNull()
+    return records.select(*[F.when(good, F.col(f"r.{c}")).alias(c) for c in types], "source_file",
+                          F.when(~good, F.col("value")).alias("damaged_line"))
+
+
 def write_sample_csv(df: DataFrame, path: str) -> str:
     """Write the modelling sample as headed CSV under the raw headers (no index column)."""
     cols = [c for c in EXPORT_COLUMNS if c in df.columns]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from cardsentry.operators import cleaning as C
 from cardsentry.operators import sampling as SA
 from cardsentry.sources import files
@@ -31,6 +33,28 @@ def test_raw_csv_reads_text_columns(spark):
     assert parsed[2].amount is None and parsed[2].hour is None
 
 
+def test_damaged_lines_are_records_of_their_own(spark):
+    folder = tempfile.mkdtemp(prefix="raw-")
+    header, *good = RAW.splitlines()
+    # Made up for the test: a line cut off, one with a field too many, one with text for a number.
+    damaged = ["17,2,2019,6,15,06:2", good[0] + ",extra", good[0].replace("17,2,", "17,two,")]
+    for name, lines in (("a.csv", [header, *good, damaged[0], ""]), ("b.csv", [header, *damaged[1:], good[0]])):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    df = files.read_raw_lines(spark, folder)
+    rows = df.collect()
+    assert sorted((r.source_file, r.damaged_line) for r in rows if r.damaged_line) == sorted(zip(("a.csv", "b.csv", "b.csv"), damaged))
+    assert all(r.user_id is None and r.amount is None for r in rows if r.damaged_line)
+    whole = df.where("damaged_line IS NULL").drop("source_file", "damaged_line")
+    expected = files.read_raw_csv(spark, os.path.join(folder, "a.csv")).where("is_fraud IS NOT NULL")
+    assert sorted(map(str, whole.distinct().collect())) == sorted(map(str, expected.collect()))
+    assert len(rows) == 7 and df.where("damaged_line IS NOT NULL").count() == 3
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("User,Card\n1,2\n")
+    with pytest.raises(ValueError):
+        files.read_raw_lines(spark, os.path.join(folder, "a.csv"))
+
+
 def test_sample_csv_round_trip(spark):
     rows = spark.createDataFrame(
         [(i, 1000 + i, 3, 1, 2016, 5, 9, "10:15", float(i) - 2.5, "Chip Transaction", "-9", "X",
