@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsentry.plans import alerts, evaluation, ingest, modelling, pages, reports, requests, sampling
+from cardsentry.plans import alerts, dashboard, evaluation, history, ingest, modelling, pages, reports, requests, sampling
 
-MODULES = (alerts, reports, evaluation, sampling, ingest, modelling, requests, pages)
+MODULES = (alerts, dashboard, history, reports, evaluation, sampling, ingest, modelling, requests, pages)
 
 
 def jobs() -> dict:
