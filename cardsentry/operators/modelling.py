@@ -1,9 +1,8 @@
 """Training, scoring and inspecting class-weighted boosted-tree fraud models.
 
 Models are Spark ML pipelines: ``FraudFeatures`` (derived inputs), bins for numbers, string
-indexers and one-hot encoders fitted on training rows only, a vector assembler and a
-``GBTClassifier`` whose trees are grown with distributed split statistics.  Class
-balance enters through a weight column.  Rows that repeat (a sample drawn with
+indexers and one-hot encoders fitted on training rows only, a vector assembler and
+boosted trees grown with distributed split statistics.  Class balance enters through a weight column.  Rows that repeat (a sample drawn with
 replacement) are collapsed to one row with a multiplicity, which then multiplies the
 weight; the trees see the same weighted statistics as with the copies, without moving
 them.
@@ -15,16 +14,16 @@ import hashlib
 import json
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators import evaluation as E
 from cardsentry.operators.binning import cut_points
+from cardsentry.operators.boosting import BoostedTrees, boost
 from cardsentry.operators.features import (FEATURE_SETS, FeatureSet, FraudFeatures, assembled, derive_features,
                                            encoder_stages, feature_names, null_inputs)
 from cardsentry.operators.ranking import running_totals, seeded_hash
@@ -32,7 +31,7 @@ from cardsentry.operators.ranking import running_totals, seeded_hash
 
 # Bumped whenever derived inputs, encoders or the training procedure change, so saved
 # models from older code are never picked up as current.
-MODEL_CODE_VERSION = 3
+MODEL_CODE_VERSION = 4
 
 
 @dataclass(frozen=True)
@@ -49,13 +48,11 @@ class BoostConfig:
     max_bins: int = 64
     keep_missing: bool = False
     seed: int = 42
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def key(self) -> str:
         """Identifies a fitted model in a model folder: the settings, plus the version of
         the feature and training code that produced it."""
-        fields = {k: v for k, v in self.__dict__.items() if k != "extra"}
-        body = json.dumps({**fields, "code": MODEL_CODE_VERSION}, sort_keys=True)
+        body = json.dumps({**self.__dict__, "code": MODEL_CODE_VERSION}, sort_keys=True)
         return hashlib.sha1(body.encode()).hexdigest()[:12]
 
 
@@ -113,37 +110,22 @@ def weight_column(weights: dict[int, float], label: str = "is_fraud", mult: str
     return w * F.col(mult).cast("double") if mult else w
 
 
-# Trees take split candidates from a sample of this number squared.  The inputs are binned, so
-# all that matters is that the sample holds every bin.
-SAMPLED_BINS = 1024
-
-
-def build_pipeline(cfg: BoostConfig, cuts: dict[str, list[float]]) -> Pipeline:
-    """Derived inputs, bins, encoders and the boosted trees.  The trees checkpoint their
-    per-row state every 10 rounds (into the session's checkpoint folder), so a lost
-    executor never replays hundreds of rounds of lineage."""
-    fs = FEATURE_SETS[cfg.feature_set]
-    gbt = GBTClassifier(featuresCol="features", labelCol="_label", weightCol="_weight",
-                        maxIter=cfg.max_iter, stepSize=cfg.step_size, maxDepth=cfg.max_depth,
-                        maxBins=max(cfg.max_bins, SAMPLED_BINS), seed=cfg.seed, checkpointInterval=10, **cfg.extra)
-    return Pipeline(stages=[FraudFeatures(), *encoder_stages(fs, cuts), gbt])
-
-
 def usable_rows(rows: DataFrame, fs: FeatureSet) -> DataFrame:
     """Rows whose model inputs are all present."""
     return derive_features(rows).where(~null_inputs(fs))
 
 
-# Rows of a training set that one task handles in each round of boosting.
+# Rows of a training set that one task handles in each round of boosting: as many as it takes to
+# be worth a task, and more where the session has no cores left, up to a limit for its memory.
 ROWS_PER_PARTITION = 50_000
+MOST_ROWS_PER_PARTITION = 1_000_000
 
 
 def fit(rows: DataFrame, cfg: BoostConfig, label: str = "is_fraud", mult: str | None = None) -> PipelineModel:
     """Fit the pipeline on labelled rows (``mult`` counts copies of a row).
 
-    Bin borders come from all rows and rows are dealt out by their content, into as many
-    partitions as their number calls for.  So the same rows give the same model however they
-    arrive, and a larger training set is spread over more tasks.
+    Bin borders come from all rows and the trees from exact sums, so the same rows give the same
+    model however they arrive.  A larger training set is spread over more tasks.
     """
     fs = FEATURE_SETS[cfg.feature_set]
     base = rows.where(F.col(label).isNotNull())
@@ -153,16 +135,26 @@ def fit(rows: DataFrame, cfg: BoostConfig, label: str = "is_fraud", mult: str |
                         F.col(label).cast("double").alias("_label"),
                         weight_column(weights, label, mult).alias("_weight"))
     usable = derive_features(train) if cfg.keep_missing else usable_rows(train, fs)
-    parts = -(-sum(counts.values()) // ROWS_PER_PARTITION)
-    content = F.xxhash64(*train.columns)
-    usable = usable.repartition(parts, content).sortWithinPartitions(content, *train.columns).persist()
+    n, cores = sum(counts.values()), rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(min(-(-n // ROWS_PER_PARTITION), cores), -(-n // MOST_ROWS_PER_PARTITION))
+    usable = usable.repartition(parts).persist()
     try:
         cuts = cut_points(usable, fs.numeric, cfg.max_bins - 1, mult)
-        return build_pipeline(cfg, cuts).fit(usable)
+        encoders = Pipeline(stages=[FraudFeatures(), *encoder_stages(fs, cuts)]).fit(usable)
+        sizes = {f"{c}__idx": len(labels) for c, labels in category_labels(encoders, fs).items()}
+        trees = boost(encoders.transform(usable), [f"{c}__bin" for c in fs.numeric], sizes,
+                      cfg.max_iter, cfg.step_size, cfg.max_depth)
+        return PipelineModel([*encoders.stages, trees])
     finally:
         usable.unpersist()
 
 
+def category_labels(model: PipelineModel, fs: FeatureSet) -> dict[str, list[str]]:
+    """The values of each categorical input that the encoders know, in order."""
+    indexer = [s for s in model.stages if s.__class__.__name__ == "StringIndexerModel"]
+    return {c: list(labels) for c, labels in zip(fs.categorical, indexer[0].labelsArray)} if indexer else {}
+
+
 def fit_many(jobs: Sequence[tuple], max_workers: int = 4) -> list[PipelineModel]:
     """Fit several pipelines at once from driver threads; each fit is a chain of small
     Spark jobs, so running them side by side keeps the executors busy."""
@@ -171,7 +163,7 @@ def fit_many(jobs: Sequence[tuple], max_workers: int = 4) -> list[PipelineModel]
 
 
 def fraud_probability(df: DataFrame) -> DataFrame:
-    return df.withColumn("risk_score", vector_to_array("probability")[1])
+    return df.withColumn("risk_score", F.col("probability"))
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("txn_id",)) -> DataFrame:
@@ -212,30 +204,21 @@ def evaluate(scored: DataFrame, mult: str | None = None, label: str = "is_fraud"
     }
 
 
-def split_counts(spark: SparkSession, model: PipelineModel, model_path: str) -> DataFrame:
-    """Internal split nodes per feature slot, grouped from the saved trees' node table
-    (one row per node of every tree, read back with Spark)."""
+def saved_trees(model: PipelineModel, model_path: str) -> BoostedTrees:
+    """The trees of a saved pipeline, its last stage."""
     n = len(model.stages)
-    i = n - 1
-    stage_dir = f"{str(i).zfill(len(str(n)))}_{model.stages[i].uid}"
-    nodes = spark.read.parquet(f"{model_path.rstrip('/')}/stages/{stage_dir}/data")
-    return (nodes.where(F.col("nodeData.leftChild") >= 0)
-            .select(F.col("nodeData.split.featureIndex").alias("slot")))
+    return BoostedTrees.load(f"{model_path.rstrip('/')}/stages/{str(n - 1).zfill(len(str(n)))}_{model.stages[-1].uid}")
 
 
 def feature_importance(spark: SparkSession, model: PipelineModel, model_path: str, k: int = 15) -> DataFrame:
-    """The k most used input slots by number of tree splits, with their share of the
-    model's total importance.  ``model_path`` is where ``model`` is saved."""
+    """The k most used inputs by number of tree splits, with their share of the
+    model's total gain.  ``model_path`` is where ``model`` is saved."""
     fs = model_inputs(model)
-    indexer = [s for s in model.stages if s.__class__.__name__ == "StringIndexerModel"]
-    labels = {}
-    if indexer:
-        for col, labs in zip(fs.categorical, indexer[0].labelsArray):
-            labels[col] = list(labs)
+    labels = category_labels(model, fs)
     names = feature_names(fs, labels)
-    gains = model.stages[-1].featureImportances.toArray().tolist()
-    slots = spark.createDataFrame([(i, n, float(gains[i]) if i < len(gains) else 0.0) for i, n in enumerate(names)],
-                                  "slot int, feature string, gain double")
-    counts = split_counts(spark, model, model_path).groupBy("slot").agg(F.count(F.lit(1)).cast("bigint").alias("splits"))
-    return (counts.join(slots, "slot").select("feature", "splits", "gain")
-            .orderBy(F.desc("splits"), F.asc("feature")).limit(k))
+    # Where each input begins in the feature vector; a category has a slot for every value.
+    starts = list(accumulate([1] * len(fs.numeric) + [len(labels[c]) for c in fs.categorical], initial=0))
+    splits = [(names[starts[i] + (value if i >= len(fs.numeric) else 0)], gain) for i, value, gain in saved_trees(model, model_path).splits()]
+    used = spark.createDataFrame(splits, "feature string, gain double").groupBy("feature").agg(
+        F.count(F.lit(1)).alias("splits"), (F.sum("gain") / sum(gain for _, gain in splits)).alias("gain"))
+    return used.orderBy(F.desc("splits"), F.asc("feature")).limit(k)

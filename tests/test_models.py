@@ -121,7 +121,7 @@ def test_feature_importance_names_real_inputs(spark):
 def test_scores_do_not_depend_on_how_rows_are_dealt_out(spark, monkeypatch):
     rows = _sample(spark, 12_000)
     a = M.score(M.fit(rows.repartition(9, "amount"), QUICK), rows)
-    monkeypatch.setattr(M, "ROWS_PER_PARTITION", 2000)  # six tasks instead of one
+    monkeypatch.setattr(M, "ROWS_PER_PARTITION", 2000)  # several tasks instead of one
     b = M.score(M.fit(rows.repartition(2), QUICK), rows)
     both = a.join(b.withColumnRenamed("risk_score", "other"), "txn_id")
     assert both.where(F.abs(F.col("risk_score") - F.col("other")) > 1e-9).count() == 0
