@@ -8,8 +8,8 @@ own hour, and a restart carries on where the last run ended.
 
 Each micro-batch writes the new figures of the hours that it changed, into a folder named by
 its batch id; a batch that is replayed after a failure rewrites the same folder.  Hours hold
-sums only and are summed up before the shuffle, so a busy hour is no burden on one task.  For
-many millions of request ids, run the session with the RocksDB state store provider.
+sums only and are summed up before the shuffle, so a busy hour is no burden on one task.  The
+ids lie in RocksDB, so they may outgrow the memory.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.operators import requests as Q
 from cardsentry.session import path_exists
-from cardsentry.streaming.intake import request_stream
+from cardsentry.streaming.intake import request_stream, state_on_disk
 
 COUNTS = ["messages", "requests", "accepted", "rejected"]
 TRAFFIC = "hour_start timestamp, messages bigint, requests bigint, accepted bigint, rejected bigint"
@@ -58,7 +58,8 @@ def run_traffic(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
     writer = (hourly_traffic(request_stream(spark, source, max_files_per_trigger)).writeStream
               .outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
     trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    with state_on_disk(spark):
+        return writer.trigger(**trigger).start()
 
 
 def read_traffic(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -121,3 +121,14 @@ def test_live_traffic_equals_a_batch_count_after_late_files_redeliveries_and_res
     floor = [h.replace(minute=0) for h in hour]
     assert live == [(floor[0], 3, 2, 1, 1), (floor[1], 3, 2, 1, 1), (floor[2], 2, 1, 1, 0)]
     assert live == sorted(map(tuple, T.hourly_traffic(spark.read.parquet(src + "/*")).collect()))
+
+
+def test_ids_seen_by_a_stream_are_kept_on_disk(spark):
+    root, before = tempfile.mkdtemp(prefix="traffic-"), spark.conf.get(I.STATE_STORE)
+    _write(spark, f"{root}/src", [(1, T0, "{}"), (1, T0, "{}"), (2, T0, "{}")], "f")  # made-up requests
+    for start in (T.run_traffic, I.run_intake):
+        query = start(spark, f"{root}/src/*", f"{root}/{start.__name__}", f"{root}/{start.__name__}-state")
+        query.awaitTermination()
+        states = [state for batch in query.recentProgress for state in batch["stateOperators"]]
+        assert states and all("rocksdbPutCount" in state["customMetrics"] for state in states)
+    assert spark.conf.get(I.STATE_STORE) == before
