@@ -156,6 +156,8 @@ def boost(rows: DataFrame, numbers: Sequence[str], categories: dict[str, int], m
     scale = 2.0 ** np.floor(np.log2(LARGEST_SUM / (LARGEST_RESIDUAL * sizes[0])))
     packed = rows.select(*[F.col(c).cast("double") for c in (*columns, label, weight)]).mapInPandas(_packed, "rows binary")
     start = packed.rdd.map(partial(_unpacked, np.min_scalar_type(max(widths)), scale)).persist(StorageLevel.MEMORY_AND_DISK)
+    if start.context.getCheckpointDir():  # else every task is sent all the steps that made the rows
+        start.checkpoint()
     state, previous, trees = start, start, []
     try:
         for i in range(max_iter):

@@ -234,27 +234,11 @@ SAMPLE_MODELS = {"fraud": M.FRAUD_PIPELINE, "serving": M.SERVING_MODEL}
 FEED_MODELS = {"champion": M.CHAMPION, "challenger": M.CHALLENGER}
 
 
-def _together(spark: SparkSession, jobs: list) -> None:
-    """Run load-or-train calls side by side.  A boosted-tree fit on a small sample is a
-    chain of one-task jobs, so concurrent fits use the cores one fit leaves idle."""
-    from concurrent.futures import ThreadPoolExecutor
-    missing = [(path, fn) for path, fn in jobs if not model_exists(spark, path)]
-    if len(missing) < 2:
-        return
-    with ThreadPoolExecutor(max_workers=len(missing)) as pool:
-        for f in [pool.submit(fn) for _, fn in missing]:
-            f.result()
-
-
 def _sample_model(spark: SparkSession, data_dir: str, name: str, path: str | None = None):
-    """Load or train a model on the modelling sample, by default with the other one beside it."""
-    sample = modelling_sample(spark, data_dir)
-    if path is None:
-        content = fingerprint(read_modelling_table(spark, data_dir))
-        paths = {n: model_path(spark, n, content, cfg) for n, cfg in SAMPLE_MODELS.items()}
-        _together(spark, [(paths[n], lambda n=n, cfg=cfg: kept_fit(spark, sample, cfg, paths[n])) for n, cfg in SAMPLE_MODELS.items()])
-        path = paths[name]
-    return *kept_fit(spark, sample, SAMPLE_MODELS[name], path), path
+    """Load or train one model on the modelling sample; the other is left to the jobs that need it."""
+    cfg = SAMPLE_MODELS[name]
+    path = path or model_path(spark, name, fingerprint(read_modelling_table(spark, data_dir)), cfg)
+    return *kept_fit(spark, modelling_sample(spark, data_dir), cfg, path), path
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,16 +358,10 @@ def _train_on_split(spark: SparkSession, data_dir: str, cfg: M.BoostConfig):
 
 
 def feed_model(spark: SparkSession, data_dir: str, name: str) -> tuple[PipelineModel, str]:
-    """The champion or challenger fitted on the train split, trained once if missing
-    (the two are fitted side by side)."""
-    content = fingerprint(read_card_feed(spark, data_dir))
-    paths = {n: model_path(spark, n, content, cfg) for n, cfg in FEED_MODELS.items()}
-
-    def kept(n: str):
-        return load_or_train(spark, paths[n], lambda: _train_on_split(spark, data_dir, FEED_MODELS[n]))
-
-    _together(spark, [(paths[n], lambda n=n: kept(n)) for n in FEED_MODELS])
-    return kept(name)[0], paths[name]
+    """The champion or challenger fitted on the train split, trained once if missing."""
+    cfg = FEED_MODELS[name]
+    path = model_path(spark, name, fingerprint(read_card_feed(spark, data_dir)), cfg)
+    return load_or_train(spark, path, lambda: _train_on_split(spark, data_dir, cfg))[0], path
 
 
 def _score_split(spark: SparkSession, data_dir: str, model: PipelineModel, which: str) -> DataFrame:

@@ -249,3 +249,13 @@ def test_rows_with_missing_inputs_are_quarantined(spark):
     good = modelling.scorable_or_quarantined(spark, model, odd, out)
     assert M.score(model, good).count() == 18
     assert sorted((r.txn_id, r.missing_inputs) for r in spark.read.parquet(out).collect()) == [(3, ["amount"]), (4, ["amount"])]
+
+
+def test_a_job_trains_the_model_it_needs_and_no_other(spark, monkeypatch):
+    fitted, fit = [], M.fit
+    monkeypatch.setattr(modelling, "SAMPLE_MODELS", {"fraud": dataclasses.replace(QUICK, seed=1), "serving": QUICK})
+    monkeypatch.setattr(modelling, "FEED_MODELS", {"champion": QUICK, "challenger": dataclasses.replace(QUICK, seed=1)})
+    monkeypatch.setattr(modelling.M, "fit", lambda rows, cfg, **kw: fitted.append(cfg) or fit(rows, cfg, **kw))
+    modelling.train_serving_model(spark, _sample_folder(spark, 330))
+    modelling.feed_model(spark, _feed_folder(spark), "champion")
+    assert fitted == [QUICK, QUICK]
