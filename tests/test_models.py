@@ -252,7 +252,8 @@ def test_rows_with_missing_inputs_are_quarantined(spark):
 
 
 def test_a_job_trains_the_model_it_needs_and_no_other(spark, monkeypatch):
-    fitted, fit = [], M.fit
+    fitted, fit, models = [], M.fit, tempfile.mkdtemp(prefix="models-")
+    monkeypatch.setattr(modelling, "work_dir", lambda spark, *parts: os.path.join(models, *parts))  # none is saved there yet
     monkeypatch.setattr(modelling, "SAMPLE_MODELS", {"fraud": dataclasses.replace(QUICK, seed=1), "serving": QUICK})
     monkeypatch.setattr(modelling, "FEED_MODELS", {"champion": QUICK, "challenger": dataclasses.replace(QUICK, seed=1)})
     monkeypatch.setattr(modelling.M, "fit", lambda rows, cfg, **kw: fitted.append(cfg) or fit(rows, cfg, **kw))
