@@ -55,13 +55,23 @@ class Rows(NamedTuple):
 
 
 def nodes_of(values: np.ndarray, one_hot: np.ndarray, inputs: np.ndarray, cuts: np.ndarray, depth: int) -> np.ndarray:
-    """The node, counted from the left, in which each row is after ``depth`` splits."""
-    node, row = np.zeros(values.shape[1], np.int64), np.arange(values.shape[1])
-    for level in range(depth):
-        split = node + (2**level - 1)
-        value, cut = values[inputs[split], row], cuts[split]
-        node = 2 * node + np.where(one_hot[inputs[split]], value == cut, value > cut)
-    return node
+    """The node, counted from the left, in which each row is after ``depth`` splits.
+
+    Every split is tested on all rows, as comparing a whole line of small numbers is much
+    faster than looking up each row's own split.
+    """
+    first = 2**depth - 1
+    names = np.arange(2**depth, dtype=np.min_scalar_type(first))
+
+    def reached(node: int) -> np.ndarray:
+        if node >= first:
+            return names[node - first]
+        line, cut = values[inputs[node]], int(cuts[node])
+        goes_right = line == cut if one_hot[inputs[node]] else line > cut
+        left, right = reached(2 * node + 1), reached(2 * node + 2)
+        return left + (right - left) * goes_right
+
+    return np.broadcast_to(reached(0), values.shape[1]).astype(np.int64)
 
 
 def _with_residuals(rows: Rows, total: np.ndarray) -> Rows:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -61,3 +62,22 @@ def test_values_without_a_row_cost_nothing():
     nothing = np.zeros(0, np.int64)
     (_, (places, residuals, weights)), = B._sums(np.array([True]), [1_000_000], (nothing, nothing), 0, few)
     assert (places.tolist(), residuals.tolist(), weights.tolist()) == ([3, 900_000], [2, 1], [2, 1])
+
+
+def test_finding_the_nodes_of_rows_takes_little_memory():
+    """Small numbers stay small on the way down a tree, so that many rows fit into a task."""
+    rnd, n = np.random.default_rng(3), 200_000
+    values = rnd.integers(0, 60, (3, n)).astype(np.uint8)
+    inputs, cuts = rnd.integers(0, 3, 31), rnd.integers(0, 60, 31)
+    cuts[4] = B.NO_SPLIT
+    one_hot = np.array([False, True, False])
+    tracemalloc.start()
+    nodes = B.nodes_of(values, one_hot, inputs, cuts, 5)
+    assert tracemalloc.get_traced_memory()[1] < 20 * n
+    tracemalloc.stop()
+    for row in range(0, n, 5000):
+        node = 0
+        for _ in range(5):
+            value, cut = values[inputs[node], row], cuts[node]
+            node = 2 * node + 1 + int(value == cut if one_hot[inputs[node]] else value > cut)
+        assert nodes[row] == node - 31
