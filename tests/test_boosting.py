@@ -56,6 +56,29 @@ def test_trees_do_not_depend_on_tasks_or_on_where_sums_meet(rows, monkeypatch):
     assert trees(5) == one
 
 
+def test_models_fitted_together_share_jobs_and_are_those_fitted_alone(rows, monkeypatch):
+    some = rows.where("id % 3 > 0").repartition(3)
+    trainings = [B.Training(rows, ["number"], {"shop": 300}, 6, 0.5, 3), B.Training(some, ["number"], {"shop": 300}, 6, 0.5, 2),
+                 B.Training(some, ["number"], {}, 4, 0.1, 3)]
+    context = rows.sparkSession.sparkContext
+
+    def fitted(group, *some_trainings):
+        context.setJobGroup(group, group)
+        try:
+            trees = [model.getOrDefault("trees") for model in B.boost_together(some_trainings)]
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return trees, len(context.statusTracker().getJobIdsForGroup(group))
+
+    alone = [fitted(f"alone {m}", training) for m, training in enumerate(trainings)]
+    together, jobs = fitted("together", *trainings)
+    assert together == [trees for (trees,), _ in alone]
+    assert jobs < 2 * alone[0][1]
+    monkeypatch.setattr(B, "FEW_SUMS", 0)
+    monkeypatch.setattr(B, "TREES_PER_LINEAGE", 3)
+    assert fitted("shuffled", *trainings)[0] == together
+
+
 def test_values_without_a_row_cost_nothing():
     """A task hands on sums of the values that it has, not of all that exist."""
     few = B.Rows(np.array([[3, 900_000, 3]]), np.ones(3), np.ones(3), np.zeros(3), np.ones(3))
